@@ -148,3 +148,74 @@ def prepaid_duplicate_bills(prepaid_bills: DataFrame) -> DataFrame:
     )
 
 
+
+
+# -- reference SQL (DuckDB), each for the report's default parameters --------------------
+
+_READINGS = """reads AS (
+  SELECT DISTINCT meter_id,
+         CAST(try_strptime(CAST(bill_date AS VARCHAR), '%Y%m%d') AS TIMESTAMP) AS read_ts
+  FROM ed_reads
+  WHERE vee_flag = 'V' AND bill_date BETWEEN 20241229 AND 20250104
+    AND meter_id IN (SELECT meter_id FROM prepaid_accounts)
+), marked AS (
+  SELECT meter_id, CAST(read_ts AS DATE) - 1 AS day,
+         EXISTS (SELECT 1 FROM prepaid_bills b
+                 WHERE b.meter_id = reads.meter_id AND b.blissue_dt + INTERVAL 1 DAY = reads.read_ts) AS billed
+  FROM reads WHERE read_ts IS NOT NULL
+)"""
+
+PREPAID_BILLING_RECONCILIATION_SQL = f"""
+WITH {_READINGS}, r AS (
+  SELECT day, count(DISTINCT meter_id) AS read_meters, count(DISTINCT meter_id) FILTER (WHERE billed) AS billed
+  FROM marked GROUP BY day
+), a AS (
+  SELECT CAST(create_date AS DATE) AS day, count(DISTINCT meter_id) AS accounts,
+         count(DISTINCT meter_id) FILTER (WHERE billing_status = 'BS') AS stopped
+  FROM prepaid_accounts GROUP BY 1
+)
+SELECT a.day, a.accounts, a.stopped, a.accounts - a.stopped AS live, r.read_meters, r.billed,
+       r.read_meters - r.billed AS unbilled
+FROM a JOIN r ON r.day = a.day
+ORDER BY a.day
+"""
+
+PREPAID_UNBILLED_METERS_SQL = f"""
+WITH {_READINGS}
+SELECT DISTINCT day, meter_id FROM marked WHERE NOT billed
+"""
+
+PREPAID_ACCOUNTS_BY_CREATION_DAY_SQL = """
+SELECT CAST(create_date AS DATE) AS day, count(DISTINCT meter_id) AS accounts,
+       count(DISTINCT meter_id) FILTER (WHERE billing_status = 'BS') AS stopped,
+       count(DISTINCT meter_id) - count(DISTINCT meter_id) FILTER (WHERE billing_status = 'BS') AS live
+FROM prepaid_accounts WHERE create_date IS NOT NULL
+GROUP BY 1
+"""
+
+PREPAID_INSTALLED_BASE_BY_DAY_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM unnest(generate_series(TIMESTAMP '2024-12-29', TIMESTAMP '2025-01-04', INTERVAL 1 DAY)) t(d)
+)
+SELECT days.day,
+       count(DISTINCT a.meter_id) AS base_meters,
+       count(DISTINCT a.meter_id) FILTER (WHERE a.billing_status = 'BS') AS stopped,
+       count(DISTINCT a.meter_id) - count(DISTINCT a.meter_id) FILTER (WHERE a.billing_status = 'BS') AS live
+FROM days LEFT JOIN prepaid_accounts a ON a.create_date < CAST(days.day + 1 AS TIMESTAMP)
+GROUP BY days.day
+"""
+
+BILLING_STOPPED_METERS_WITH_READS_SQL = """
+SELECT meter_id, count(DISTINCT bill_date) AS read_days
+FROM ed_reads
+WHERE vee_flag = 'V' AND record_status = 1 AND bill_date BETWEEN 20241229 AND 20250104
+  AND meter_id IN (SELECT meter_id FROM prepaid_accounts WHERE billing_status = 'BS')
+GROUP BY meter_id
+"""
+
+PREPAID_DUPLICATE_BILLS_SQL = """
+SELECT meter_id, blissue_dt, count(*) AS bills, list_sort(list(bill_id)) AS bill_ids, sum(bill_amount) AS total_amount
+FROM prepaid_bills
+GROUP BY meter_id, blissue_dt HAVING count(*) >= 2
+"""

@@ -24,3 +24,21 @@ def event_date_mismatches(meter_event_log: DataFrame) -> DataFrame:
         .groupBy("event_date", "event_ts_day_key")
         .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("meter_id").alias("meters"))
     )
+
+
+# -- reference SQL (DuckDB), each for the report's default parameters --------------------
+
+EVENT_METERS_BY_DAY_AND_CODE_SQL = """
+SELECT event_date, event_code, count(*) AS events, count(DISTINCT meter_id) AS meters
+FROM meter_event_log WHERE event_date BETWEEN 20241229 AND 20250104
+GROUP BY ALL
+"""
+
+EVENT_DATE_MISMATCHES_SQL = """
+SELECT event_date, CAST(strftime(event_ts, '%Y%m%d') AS INTEGER) AS event_ts_day_key,
+       count(*) AS events, count(DISTINCT meter_id) AS meters
+FROM meter_event_log
+WHERE event_date IS NOT NULL AND event_ts IS NOT NULL
+  AND event_date <> CAST(strftime(event_ts, '%Y%m%d') AS INTEGER)
+GROUP BY ALL
+"""

@@ -209,10 +209,162 @@ def hierarchy_feeder_of_meter(network_hierarchy: DataFrame) -> DataFrame:
         "element_id", "meter_id", F.col("found_code").alias("feeder_code"), "hops")
 
 
-__all__ = [
-    "active_feeder_meters", "feeder_audit_gaps", "feeder_block_reconciliation",
-    "feeder_daily_reconciliation", "feeder_event_reconciliation", "hierarchy_duplicate_listings",
-    "hierarchy_feeder_of_meter", "nfms_block_backfill", "nfms_delivery_delay",
-    "nfms_missing_block_meters", "nfms_missing_daily_meters", "nfms_missing_event_meters",
-    "nfms_unexpected_meters",
-]
+
+# -- reference SQL (DuckDB), each for the report's default parameters --------------------
+
+_FEEDERS = """fm AS (
+  SELECT DISTINCT meter_id FROM network_hierarchy
+  WHERE element_type = 'F' AND record_status = 1 AND meter_id IS NOT NULL)"""
+
+
+def _reconciliation_sql(source: str, delivered: str, audit_profile: str) -> str:
+    return f"""
+WITH {_FEEDERS},
+src AS ({source}),
+dlv AS ({delivered}),
+aud AS (
+  SELECT CAST(strftime(meter_time, '%Y%m%d') AS INTEGER) AS day_key, count(DISTINCT feeder_code) AS audited_feeders
+  FROM nfms_audit_log WHERE profile_name = '{audit_profile}' GROUP BY 1)
+SELECT src.day_key, src.source_meters, dlv.delivered_meters, aud.audited_feeders
+FROM src LEFT JOIN dlv ON dlv.day_key = src.day_key LEFT JOIN aud ON aud.day_key = src.day_key
+ORDER BY src.day_key DESC
+"""
+
+
+FEEDER_BLOCK_RECONCILIATION_SQL = _reconciliation_sql(
+    """SELECT day_key, count(DISTINCT meter_id) AS source_meters FROM lp_reads
+  WHERE vee_flag = 'V' AND block_no IS NOT NULL AND day_key BETWEEN 20241229 AND 20250104
+    AND meter_id IN (SELECT meter_id FROM fm) GROUP BY day_key""",
+    """SELECT lp_date AS day_key, count(DISTINCT meter_id) AS delivered_meters
+  FROM nfms_feed WHERE profile = 'BLOCK' GROUP BY lp_date""",
+    "BlockLoad",
+)
+
+FEEDER_DAILY_RECONCILIATION_SQL = _reconciliation_sql(
+    """SELECT bill_date AS day_key, count(DISTINCT meter_id) AS source_meters FROM ed_reads
+  WHERE vee_flag = 'V' AND d_type = 1 AND bill_date BETWEEN 20241229 AND 20250104
+    AND meter_id IN (SELECT meter_id FROM fm) GROUP BY bill_date""",
+    """SELECT lp_date AS day_key, count(DISTINCT meter_id) AS delivered_meters
+  FROM nfms_feed WHERE profile = 'DAILY' GROUP BY lp_date""",
+    "DailyProfile",
+)
+
+FEEDER_EVENT_RECONCILIATION_SQL = _reconciliation_sql(
+    """SELECT event_date AS day_key, count(DISTINCT meter_id) AS source_meters FROM meter_event_log
+  WHERE event_date BETWEEN 20241229 AND 20250104 AND meter_id IN (SELECT meter_id FROM fm) GROUP BY event_date""",
+    """SELECT CAST(strftime(meter_time, '%Y%m%d') AS INTEGER) AS day_key, count(DISTINCT meter_id) AS delivered_meters
+  FROM nfms_feed WHERE profile = 'EVENT' GROUP BY 1""",
+    "DeviceEvent",
+)
+
+NFMS_MISSING_BLOCK_METERS_SQL = f"""
+WITH {_FEEDERS}
+SELECT DISTINCT r.day_key, r.meter_id FROM lp_reads r
+WHERE r.vee_flag = 'V' AND r.block_no IS NOT NULL AND r.day_key BETWEEN 20241229 AND 20250104
+  AND r.meter_id IN (SELECT meter_id FROM fm)
+  AND NOT EXISTS (SELECT 1 FROM nfms_feed n
+                  WHERE n.profile = 'BLOCK' AND n.meter_id = r.meter_id AND n.lp_date = r.day_key)
+"""
+
+NFMS_MISSING_DAILY_METERS_SQL = f"""
+WITH {_FEEDERS}
+SELECT DISTINCT r.bill_date AS day_key, r.meter_id FROM ed_reads r
+WHERE r.vee_flag = 'V' AND r.d_type = 1 AND r.bill_date BETWEEN 20241229 AND 20250104
+  AND r.meter_id IN (SELECT meter_id FROM fm)
+  AND NOT EXISTS (SELECT 1 FROM nfms_feed n
+                  WHERE n.profile = 'DAILY' AND n.meter_id = r.meter_id AND n.lp_date = r.bill_date)
+"""
+
+NFMS_MISSING_EVENT_METERS_SQL = f"""
+WITH {_FEEDERS}
+SELECT DISTINCT e.event_date AS day_key, e.meter_id FROM meter_event_log e
+WHERE e.event_date BETWEEN 20241229 AND 20250104 AND e.meter_id IN (SELECT meter_id FROM fm)
+  AND NOT EXISTS (SELECT 1 FROM nfms_feed n
+                  WHERE n.profile = 'EVENT' AND n.meter_id = e.meter_id
+                    AND CAST(strftime(n.meter_time, '%Y%m%d') AS INTEGER) = e.event_date)
+"""
+
+NFMS_UNEXPECTED_METERS_SQL = f"""
+WITH {_FEEDERS}, keyed AS (
+  SELECT CASE WHEN profile IN ('BLOCK', 'DAILY') THEN lp_date
+              WHEN profile = 'EVENT' THEN CAST(strftime(meter_time, '%Y%m%d') AS INTEGER) END AS day_key,
+         profile, meter_id
+  FROM nfms_feed)
+SELECT day_key, profile, meter_id, count(*) AS delivered_rows
+FROM keyed
+WHERE day_key BETWEEN 20241229 AND 20250104 AND meter_id NOT IN (SELECT meter_id FROM fm)
+GROUP BY ALL
+"""
+
+FEEDER_AUDIT_GAPS_SQL = """
+WITH f AS (
+  SELECT DISTINCT element_code AS feeder_code FROM network_hierarchy
+  WHERE element_type = 'F' AND record_status = 1
+), days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM unnest(generate_series(TIMESTAMP '2024-12-29', TIMESTAMP '2025-01-04', INTERVAL 1 DAY)) t(d)
+), p AS (SELECT unnest(['BlockLoad', 'DailyProfile', 'DeviceEvent']) AS profile_name)
+SELECT days.day, p.profile_name, f.feeder_code
+FROM days, p, f
+WHERE NOT EXISTS (
+  SELECT 1 FROM nfms_audit_log a
+  WHERE a.feeder_code = f.feeder_code AND a.profile_name = p.profile_name AND CAST(a.meter_time AS DATE) = days.day)
+"""
+
+NFMS_BLOCK_BACKFILL_SQL = f"""
+WITH {_FEEDERS}
+SELECT DISTINCT r.meter_id, r.day_key, r.block_no FROM lp_reads r
+WHERE r.vee_flag = 'V' AND r.block_no IS NOT NULL AND r.day_key BETWEEN 20241229 AND 20250104
+  AND r.meter_id IN (SELECT meter_id FROM fm)
+  AND NOT EXISTS (SELECT 1 FROM nfms_feed n
+                  WHERE n.profile = 'BLOCK' AND n.meter_id = r.meter_id
+                    AND n.lp_date = r.day_key AND n.block_no = r.block_no)
+"""
+
+NFMS_DELIVERY_DELAY_SQL = """
+WITH delays AS (
+  SELECT CAST(meter_time AS DATE) AS day, profile,
+         date_diff('microsecond', meter_time, loaded_ts) / 3600000000.0 AS hours
+  FROM nfms_feed
+  WHERE loaded_ts IS NOT NULL AND CAST(meter_time AS DATE) BETWEEN DATE '2024-12-29' AND DATE '2025-01-04'
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day, profile ORDER BY hours) AS rn,
+         count(*) OVER (PARTITION BY day, profile) AS n
+  FROM delays
+)
+SELECT day, profile, any_value(n) AS delivered_rows,
+       min(hours) FILTER (WHERE rn = (n + 1) // 2) AS p50_hours, max(hours) AS max_hours
+FROM ranked GROUP BY day, profile
+"""
+
+ACTIVE_FEEDER_METERS_SQL = """
+SELECT meter_id, list_sort(list(DISTINCT element_code)) AS feeder_codes, count(*) AS listings
+FROM network_hierarchy
+WHERE element_type = 'F' AND record_status = 1 AND meter_id IS NOT NULL
+GROUP BY meter_id
+"""
+
+HIERARCHY_DUPLICATE_LISTINGS_SQL = """
+SELECT meter_id, count(*) AS listings, count(*) FILTER (WHERE record_status = 1) AS active_listings,
+       list_sort(list(DISTINCT element_type)) AS element_types
+FROM network_hierarchy WHERE meter_id IS NOT NULL
+GROUP BY meter_id HAVING count(*) >= 2
+"""
+
+HIERARCHY_FEEDER_OF_METER_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT element_code AS code, min(element_type) AS node_type, min(parent_code) AS parent
+  FROM network_hierarchy WHERE record_status = 1 GROUP BY element_code
+), walk AS (
+  SELECT code AS start, code AS cur, node_type AS t, parent, 0 AS hops, [code] AS seen FROM nodes
+  UNION ALL
+  SELECT w.start, n.code, n.node_type, n.parent, w.hops + 1, list_append(w.seen, n.code)
+  FROM walk w JOIN nodes n ON n.code = w.parent
+  WHERE w.t NOT IN ('F', 'S') AND NOT list_contains(w.seen, n.code)
+), found AS (
+  SELECT start, min(cur) AS feeder_code, min(hops) AS hops FROM walk WHERE t = 'F' GROUP BY start
+)
+SELECT h.element_id, h.meter_id, f.feeder_code, CAST(f.hops AS INTEGER) AS hops
+FROM network_hierarchy h LEFT JOIN found f ON f.start = h.element_code
+WHERE h.record_status = 1 AND h.meter_id IS NOT NULL
+"""

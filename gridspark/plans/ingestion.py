@@ -245,3 +245,170 @@ def malformed_meter_ids(ingest_log: DataFrame) -> DataFrame:
     bad = (F.col("meter_id") != F.trim("meter_id")) | (F.col("meter_id") != F.upper("meter_id"))
     return counts.where(bad).select(
         "meter_id", F.upper(F.trim("meter_id")).alias("canonical_id"), "receipts")
+
+
+# -- reference SQL (DuckDB), each for the report's default parameters --------------------
+# They restate the rules plainly (filter, pair, rank, count) so that the plans
+# above, which reduce and reorder work for scale, can be checked against them.
+
+STAGED_METER_COUNTS_SQL = """
+SELECT CAST(meter_time AS DATE) AS day, hes_vendor_name AS vendor_name, profile,
+       count(DISTINCT meter_id) AS meters
+FROM ingest_log
+WHERE stage = 'MDMS' AND status = 'Success' AND status_message = 'Successfully Completed'
+  AND profile IN ('LP', 'ED')
+  AND meter_time BETWEEN TIMESTAMP '2024-12-29 00:00:00' AND TIMESTAMP '2025-01-04 23:59:59'
+GROUP BY ALL
+ORDER BY day, vendor_name NULLS LAST, profile
+"""
+
+STAGED_FILE_COUNTS_SQL = """
+SELECT CAST(meter_time AS DATE) AS day, hes_vendor_name AS vendor_name, profile,
+       count(DISTINCT file_name) AS files
+FROM ingest_log
+WHERE stage = 'MDMS' AND status = 'Success' AND status_message = 'Successfully Completed'
+  AND CAST(meter_time AS DATE) BETWEEN DATE '2024-12-29' AND DATE '2025-01-04'
+GROUP BY ALL
+"""
+
+HEADEND_PROFILE_COUNTS_SQL = """
+SELECT DATE '2025-01-01' AS day,
+       count(DISTINCT meter_id) FILTER (WHERE profile = 'ED') AS daily_meters,
+       count(DISTINCT meter_id) FILTER (WHERE profile = 'LP') AS block_meters,
+       count(DISTINCT meter_id) FILTER (WHERE profile = 'INSTANT') AS instant_meters,
+       count(DISTINCT meter_id) FILTER (WHERE profile = 'EOB') AS billing_meters
+FROM ingest_log
+WHERE stage = 'HES' AND status = 'Success'
+  AND meter_time BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-01-01 23:59:59'
+"""
+
+HEADEND_PROFILE_COUNTS_RANGE_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM unnest(generate_series(TIMESTAMP '2024-12-29', TIMESTAMP '2025-01-04', INTERVAL 1 DAY)) t(d)
+), ok AS (
+  SELECT CAST(meter_time AS DATE) AS day, profile, meter_id
+  FROM ingest_log WHERE stage = 'HES' AND status = 'Success'
+)
+SELECT days.day,
+       count(DISTINCT ok.meter_id) FILTER (WHERE ok.profile = 'ED') AS daily_meters,
+       count(DISTINCT ok.meter_id) FILTER (WHERE ok.profile = 'LP') AS block_meters,
+       count(DISTINCT ok.meter_id) FILTER (WHERE ok.profile = 'INSTANT') AS instant_meters,
+       count(DISTINCT ok.meter_id) FILTER (WHERE ok.profile = 'EOB') AS billing_meters
+FROM days LEFT JOIN ok ON ok.day = days.day
+GROUP BY days.day
+"""
+
+INGESTION_STAGE_FUNNEL_SQL = """
+WITH grid AS (
+  SELECT CAST(d AS DATE) AS day, p AS profile
+  FROM unnest(generate_series(TIMESTAMP '2024-12-29', TIMESTAMP '2025-01-04', INTERVAL 1 DAY)) t(d),
+       unnest(['LP', 'ED']) s(p)
+), logged AS (
+  SELECT CAST(meter_time AS DATE) AS day, profile, meter_id,
+         (stage = 'HES' AND status = 'Success') AS at_headend,
+         (stage = 'MDMS' AND status = 'Success' AND status_message = 'Successfully Completed') AS staged
+  FROM ingest_log
+), accepted AS (
+  SELECT day_key AS k, 'LP' AS profile, meter_id FROM lp_reads WHERE vee_flag = 'V' AND record_status = 1
+  UNION ALL
+  SELECT bill_date, 'ED', meter_id FROM ed_reads WHERE vee_flag = 'V' AND record_status = 1
+)
+SELECT g.day, g.profile,
+  (SELECT count(DISTINCT meter_id) FROM logged l WHERE l.day = g.day AND l.profile = g.profile AND l.at_headend) AS hes_meters,
+  (SELECT count(DISTINCT meter_id) FROM logged l WHERE l.day = g.day AND l.profile = g.profile AND l.staged) AS staged_meters,
+  (SELECT count(DISTINCT meter_id) FROM accepted a
+    WHERE a.k = CAST(strftime(g.day, '%Y%m%d') AS INTEGER) AND a.profile = g.profile) AS accepted_meters
+FROM grid g
+"""
+
+HES_TO_MDMS_MISSING_METERS_SQL = """
+SELECT DISTINCT CAST(h.meter_time AS DATE) AS day, h.profile, h.meter_id
+FROM ingest_log h
+WHERE h.stage = 'HES' AND h.status = 'Success' AND h.profile IN ('LP', 'ED') AND h.meter_id IS NOT NULL
+  AND CAST(h.meter_time AS DATE) BETWEEN DATE '2024-12-29' AND DATE '2025-01-04'
+  AND NOT EXISTS (
+    SELECT 1 FROM ingest_log m
+    WHERE m.stage = 'MDMS' AND m.status = 'Success' AND m.status_message = 'Successfully Completed'
+      AND m.meter_id = h.meter_id AND m.profile = h.profile
+      AND CAST(m.meter_time AS DATE) = CAST(h.meter_time AS DATE))
+"""
+
+STAGE_FAILURE_REASONS_SQL = """
+SELECT CAST(meter_time AS DATE) AS day, profile, status, status_message,
+       count(*) AS log_rows, count(DISTINCT meter_id) AS meters
+FROM ingest_log
+WHERE stage = 'MDMS' AND CAST(meter_time AS DATE) BETWEEN DATE '2024-12-29' AND DATE '2025-01-04'
+  AND NOT (coalesce(status = 'Success', false) AND coalesce(status_message = 'Successfully Completed', false))
+GROUP BY ALL
+"""
+
+HEADEND_FAILURE_BREAKDOWN_SQL = """
+SELECT CAST(meter_time AS DATE) AS day, profile, status,
+       count(*) AS log_rows, count(DISTINCT meter_id) AS meters
+FROM ingest_log
+WHERE stage = 'HES' AND CAST(meter_time AS DATE) BETWEEN DATE '2024-12-29' AND DATE '2025-01-04'
+  AND status IS DISTINCT FROM 'Success'
+GROUP BY ALL
+"""
+
+BILLING_MONTH_END_CAPTURE_SQL = """
+WITH registered AS (
+  SELECT DISTINCT v.vendor_name, m.meter_id
+  FROM meter_master m JOIN hes_vendor v ON v.vendor_id = m.vendor_id
+  WHERE m.meter_id IS NOT NULL
+)
+SELECT vendor_name, count(DISTINCT meter_id) AS registered_meters,
+       count(DISTINCT meter_id) FILTER (WHERE EXISTS (
+         SELECT 1 FROM ingest_log i
+         WHERE i.meter_id = r.meter_id AND i.stage = 'HES' AND i.profile = 'EOB' AND i.status = 'Success'
+           AND CAST(i.meter_time AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-01-02')) AS captured_meters
+FROM registered r
+GROUP BY vendor_name
+"""
+
+INGEST_LATENCY_BY_VENDOR_SQL = """
+WITH names AS (
+  SELECT DISTINCT m.meter_id, v.vendor_name
+  FROM meter_master m JOIN hes_vendor v ON v.vendor_id = m.vendor_id
+), delays AS (
+  SELECT n.vendor_name, i.profile,
+         date_diff('microsecond', i.meter_time, i.logged_ts) / 60000000.0 AS minutes
+  FROM ingest_log i JOIN names n ON n.meter_id = i.meter_id
+  WHERE i.stage = 'HES' AND i.status = 'Success' AND i.logged_ts IS NOT NULL
+    AND CAST(i.meter_time AS DATE) BETWEEN DATE '2024-12-29' AND DATE '2025-01-04'
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY vendor_name, profile ORDER BY minutes) AS rn,
+         count(*) OVER (PARTITION BY vendor_name, profile) AS n
+  FROM delays
+)
+SELECT vendor_name, profile, any_value(n) AS files,
+       min(minutes) FILTER (WHERE rn = (n * 50 + 99) // 100) AS p50_minutes,
+       min(minutes) FILTER (WHERE rn = (n * 90 + 99) // 100) AS p90_minutes
+FROM ranked
+GROUP BY vendor_name, profile
+"""
+
+STAGING_VENDOR_MISMATCH_SQL = """
+WITH names AS (
+  SELECT DISTINCT m.meter_id, v.vendor_name
+  FROM meter_master m JOIN hes_vendor v ON v.vendor_id = m.vendor_id
+), staged AS (
+  SELECT meter_id, hes_vendor_name
+  FROM ingest_log
+  WHERE stage = 'MDMS' AND CAST(meter_time AS DATE) BETWEEN DATE '2024-12-29' AND DATE '2025-01-04'
+    AND meter_id IN (SELECT meter_id FROM names)
+)
+SELECT n.vendor_name AS registry_vendor, s.hes_vendor_name AS staged_vendor, count(*) AS mismatched_rows
+FROM staged s JOIN names n ON n.meter_id = s.meter_id
+WHERE s.hes_vendor_name IS NULL
+   OR NOT EXISTS (SELECT 1 FROM names x WHERE x.meter_id = s.meter_id AND x.vendor_name = s.hes_vendor_name)
+GROUP BY ALL
+"""
+
+MALFORMED_METER_IDS_SQL = """
+SELECT meter_id, upper(trim(meter_id)) AS canonical_id, count(*) AS receipts
+FROM ingest_log
+WHERE meter_id IS NOT NULL AND (meter_id <> trim(meter_id) OR meter_id <> upper(meter_id))
+GROUP BY meter_id
+"""

@@ -102,3 +102,36 @@ def claim_pending_jobs(spark, vee_job_queue: DataFrame, claims_path: str) -> Dat
     batch.select("job_id", "profile", "file_name", F.current_timestamp().alias("claimed_at")).write.mode(
         "append").parquet(claims_path)
     return batch
+
+
+# -- reference SQL (DuckDB), each for the report's default parameters --------------------
+
+PENDING_BLOCK_JOBS_SQL = "SELECT * FROM vee_job_queue WHERE profile = 'LP' AND record_status = 1"
+PENDING_DAILY_JOBS_SQL = "SELECT * FROM vee_job_queue WHERE profile = 'ED' AND record_status = 1"
+PENDING_BILLING_JOBS_SQL = "SELECT * FROM vee_job_queue WHERE profile = 'EOB' AND record_status = 1"
+
+PENDING_JOB_BACKLOG_SQL = """
+SELECT profile, count(DISTINCT job_id) AS pending_jobs, min(created_ts) AS oldest_created_ts,
+       count(DISTINCT job_id) FILTER (WHERE created_ts < TIMESTAMP '2025-01-11 00:00:00') AS stale_jobs
+FROM vee_job_queue WHERE record_status = 1
+GROUP BY profile
+"""
+
+FAILED_JOBS_BY_ERROR_SQL = """
+SELECT profile, error_text, count(DISTINCT job_id) AS jobs, max(attempts) AS max_attempts,
+       max(updated_ts) AS latest_ts
+FROM vee_job_queue WHERE record_status = 2
+GROUP BY ALL
+"""
+
+RESUME_PENDING_VEE_JOBS_SQL = """
+WITH firsts AS (
+  SELECT job_id, profile, file_name, created_ts,
+         row_number() OVER (PARTITION BY job_id
+                            ORDER BY created_ts NULLS LAST, profile NULLS FIRST, file_name NULLS FIRST) AS rn
+  FROM vee_job_queue WHERE record_status = 1
+)
+SELECT job_id, profile, file_name, created_ts,
+       CAST(row_number() OVER (ORDER BY created_ts NULLS LAST, job_id) AS INTEGER) AS queue_position
+FROM firsts WHERE rn = 1
+"""

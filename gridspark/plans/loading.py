@@ -263,3 +263,38 @@ def append_missing(
     return fresh
 
 
+
+
+# -- reference SQL (DuckDB): the accepted rows of each loader -------------------------------
+
+def _real_key(col: str) -> str:
+    return f"strftime(try_strptime(CAST({col} AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST({col} AS VARCHAR)"
+
+
+LOAD_INGEST_LOG_SQL = """
+SELECT *, CAST(meter_time AS DATE) AS day FROM ingest_log
+WHERE meter_id IS NOT NULL AND meter_time IS NOT NULL
+"""
+
+LOAD_BLOCK_READS_SQL = f"""
+SELECT * FROM lp_reads
+WHERE day_key IS NOT NULL AND {_real_key('day_key')} AND (block_no IS NULL OR block_no BETWEEN 0 AND 47)
+"""
+
+LOAD_DAILY_READS_SQL = f"""
+SELECT * FROM ed_reads WHERE bill_date IS NOT NULL AND {_real_key('bill_date')}
+"""
+
+LOAD_NFMS_FEED_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN profile IN ('BLOCK', 'DAILY') THEN lp_date
+                 WHEN profile = 'EVENT' THEN CAST(strftime(meter_time, '%Y%m%d') AS INTEGER) END AS day_key
+  FROM nfms_feed)
+WHERE meter_id IS NOT NULL AND day_key IS NOT NULL AND {_real_key('day_key')}
+"""
+
+LOAD_METER_EVENTS_SQL = f"""
+SELECT * FROM meter_event_log WHERE meter_id IS NOT NULL AND event_date IS NOT NULL AND {_real_key('event_date')}
+"""
+
+INCREMENTAL_BILL_EXTRACT_SQL = "SELECT * FROM prepaid_bills WHERE bill_id IS NOT NULL"

@@ -364,3 +364,211 @@ def meter_silence_runs(meter_master: DataFrame, ed_reads: DataFrame, start, end)
         "meter_id", key_to_date("bill_date").alias("day"))
     return longest_absence(meters, present, "meter_id", start, end, "longest_silence_days", "silence_start")
 
+
+
+# -- reference SQL (DuckDB), each for the report's default parameters --------------------
+# Plain restatements of the rules: pair every reading with every registry row,
+# rank, then count.  The plans above reach the same answer with less data moved.
+
+_FLAG_RANK = "CASE vee_flag WHEN 'V' THEN 0 WHEN 'I' THEN 1 ELSE 2 END"
+
+BEST_BLOCK_READS_SQL = f"""
+SELECT meter_id, day_key, block_no, vee_flag, received_ts, kwh_import
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY meter_id, day_key, block_no
+    ORDER BY {_FLAG_RANK}, received_ts NULLS LAST, kwh_import NULLS FIRST) AS rn
+  FROM lp_reads WHERE record_status = 1 AND day_key IS NOT NULL)
+WHERE rn = 1
+"""
+
+BEST_DAILY_READS_SQL = f"""
+SELECT meter_id, bill_date, vee_flag, received_ts, d_type, kwh_cum
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY meter_id, bill_date
+    ORDER BY {_FLAG_RANK}, received_ts NULLS LAST, d_type NULLS FIRST, kwh_cum NULLS FIRST) AS rn
+  FROM ed_reads WHERE record_status = 1)
+WHERE rn = 1
+"""
+
+
+def _validity_sql(table: str, key: str, where: str, partition: str, order: bool) -> str:
+    block = ", r.block_no" if table == "lp_reads" else ""
+    return f"""
+WITH paired AS (
+  SELECT r.{key} AS day_key, r.meter_id{block}, r.vee_flag, r.received_ts, v.vendor_name
+  FROM {table} r
+  JOIN meter_master m ON m.meter_id = r.meter_id
+  JOIN hes_vendor v ON v.vendor_id = m.vendor_id
+  WHERE r.record_status = 1 AND {where}
+), kept AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY {partition}
+    ORDER BY {_FLAG_RANK}, received_ts NULLS LAST, vendor_name NULLS LAST) AS rn
+  FROM paired
+)
+SELECT CAST(day_key AS INTEGER) AS day_key, vendor_name, count(DISTINCT meter_id) AS meters,
+       count(*) FILTER (WHERE vee_flag = 'V') AS valid, count(*) FILTER (WHERE vee_flag = 'I') AS invalid
+FROM kept WHERE rn = 1
+GROUP BY day_key, vendor_name
+{"ORDER BY vendor_name NULLS LAST" if order else ""}
+"""
+
+
+BLOCK_VALIDITY_BY_VENDOR_SQL = _validity_sql(
+    "lp_reads", "day_key", "r.day_key = 20250101", "meter_id, block_no", True)
+BLOCK_VALIDITY_BY_VENDOR_RANGE_SQL = _validity_sql(
+    "lp_reads", "day_key", "r.day_key BETWEEN 20241229 AND 20250104", "day_key, meter_id, block_no", False)
+DAILY_VALIDITY_BY_VENDOR_SQL = _validity_sql(
+    "ed_reads", "bill_date", "r.bill_date = 20250101", "meter_id", True)
+DAILY_VALIDITY_BY_VENDOR_RANGE_SQL = _validity_sql(
+    "ed_reads", "bill_date", "r.bill_date BETWEEN 20241229 AND 20250104", "day_key, meter_id", False)
+
+_NAMES = """names AS (
+  SELECT DISTINCT m.meter_id, v.vendor_name
+  FROM meter_master m JOIN hes_vendor v ON v.vendor_id = m.vendor_id)"""
+
+BLOCK_COMPLETENESS_BY_VENDOR_SQL = f"""
+WITH {_NAMES}, present AS (
+  SELECT day_key, meter_id, count(DISTINCT block_no) FILTER (WHERE block_no BETWEEN 0 AND 47) AS blocks
+  FROM lp_reads
+  WHERE vee_flag = 'V' AND record_status = 1 AND day_key BETWEEN 20241229 AND 20250104
+  GROUP BY day_key, meter_id)
+SELECT p.day_key, n.vendor_name, count(*) AS meters,
+       count(*) FILTER (WHERE p.blocks = 48) AS complete_meters,
+       count(*) FILTER (WHERE p.blocks < 48) AS incomplete_meters
+FROM present p JOIN names n ON n.meter_id = p.meter_id
+GROUP BY ALL
+"""
+
+METER_MISSING_BLOCKS_SQL = """
+SELECT meter_id, day_key, CAST(blocks AS INTEGER) AS blocks_present, CAST(48 - blocks AS INTEGER) AS blocks_missing
+FROM (
+  SELECT meter_id, day_key, count(DISTINCT block_no) FILTER (WHERE block_no BETWEEN 0 AND 47) AS blocks
+  FROM lp_reads
+  WHERE vee_flag = 'V' AND record_status = 1 AND day_key BETWEEN 20241229 AND 20250104
+  GROUP BY meter_id, day_key)
+WHERE blocks < 48
+"""
+
+VENDOR_DAILY_SCORECARD_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT m.meter_id, v.vendor_name, m.installed_ts
+  FROM meter_master m JOIN hes_vendor v ON v.vendor_id = m.vendor_id
+  WHERE m.meter_id IS NOT NULL
+), {_NAMES}, days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM unnest(generate_series(TIMESTAMP '2024-12-29', TIMESTAMP '2025-01-04', INTERVAL 1 DAY)) t(d)
+), grid AS (
+  SELECT days.day, CAST(strftime(days.day, '%Y%m%d') AS INTEGER) AS day_key, v.vendor_name
+  FROM days, (SELECT DISTINCT vendor_name FROM pairs) v
+), lp AS (
+  SELECT day_key, meter_id, count(DISTINCT block_no) FILTER (WHERE block_no BETWEEN 0 AND 47) AS blocks
+  FROM lp_reads WHERE vee_flag = 'V' AND record_status = 1 GROUP BY day_key, meter_id
+), ed AS (
+  SELECT DISTINCT bill_date AS day_key, meter_id FROM ed_reads WHERE vee_flag = 'V' AND record_status = 1
+)
+SELECT g.day_key, g.vendor_name,
+  (SELECT count(DISTINCT p.meter_id) FROM pairs p
+    WHERE p.vendor_name = g.vendor_name AND p.installed_ts < CAST(g.day + 1 AS TIMESTAMP)) AS registered_meters,
+  (SELECT count(*) FROM lp JOIN names n USING (meter_id)
+    WHERE lp.day_key = g.day_key AND n.vendor_name = g.vendor_name) AS reporting_meters,
+  (SELECT count(*) FROM lp JOIN names n USING (meter_id)
+    WHERE lp.day_key = g.day_key AND n.vendor_name = g.vendor_name AND lp.blocks = 48) AS complete_meters,
+  (SELECT count(*) FROM ed JOIN names n USING (meter_id)
+    WHERE ed.day_key = g.day_key AND n.vendor_name = g.vendor_name) AS daily_read_meters
+FROM grid g
+"""
+
+LATE_BLOCK_READS_BY_VENDOR_SQL = f"""
+WITH {_NAMES}, rows AS (
+  SELECT meter_id, day_key,
+         received_ts > CAST(strptime(CAST(day_key AS VARCHAR), '%Y%m%d') AS TIMESTAMP)
+                       + to_minutes(CAST((block_no + 1) * 30 AS BIGINT)) + INTERVAL 24 HOUR AS late
+  FROM lp_reads
+  WHERE day_key BETWEEN 20241229 AND 20250104 AND block_no BETWEEN 0 AND 47 AND received_ts IS NOT NULL
+)
+SELECT r.day_key, n.vendor_name, count(*) AS read_rows, count(*) FILTER (WHERE r.late) AS late_rows
+FROM rows r JOIN names n ON n.meter_id = r.meter_id
+GROUP BY ALL
+"""
+
+DUPLICATE_BLOCK_READS_SQL = """
+SELECT day_key, count(*) AS read_rows, count(DISTINCT (meter_id, block_no)) AS block_keys,
+       count(*) - count(DISTINCT (meter_id, block_no)) AS extra_rows
+FROM lp_reads
+WHERE day_key BETWEEN 20241229 AND 20250104
+GROUP BY day_key
+"""
+
+TOP_RESENDING_METERS_SQL = """
+WITH per_meter AS (
+  SELECT meter_id, count(*) AS read_rows, count(*) - count(DISTINCT (day_key, block_no)) AS extra_rows
+  FROM lp_reads WHERE day_key BETWEEN 20241229 AND 20250104
+  GROUP BY meter_id
+)
+SELECT CAST(row_number() OVER (ORDER BY extra_rows DESC, meter_id) AS INTEGER) AS rank,
+       meter_id, read_rows, extra_rows
+FROM per_meter
+ORDER BY extra_rows DESC, meter_id
+LIMIT 10
+"""
+
+IMPLAUSIBLE_BLOCK_ENERGY_SQL = """
+SELECT day_key, vee_flag, count(*) AS read_rows,
+       count(*) FILTER (WHERE kwh_import IS NULL) AS null_energy,
+       count(*) FILTER (WHERE kwh_import < 0) AS negative_energy,
+       count(*) FILTER (WHERE kwh_import >= 10000) AS extreme_energy
+FROM lp_reads WHERE day_key BETWEEN 20241229 AND 20250104
+GROUP BY ALL
+"""
+
+METER_ACTIVITY_SUMMARY_SQL = """
+SELECT meter_id, min(day_key) AS first_day_key, max(day_key) AS last_day_key,
+       count(DISTINCT day_key) FILTER (WHERE vee_flag = 'V' AND record_status = 1) AS accepted_days,
+       count(*) AS read_rows
+FROM lp_reads WHERE day_key IS NOT NULL
+GROUP BY meter_id
+"""
+
+SILENT_REGISTERED_METERS_SQL = """
+SELECT DISTINCT meter_id FROM meter_master m
+WHERE meter_id IS NOT NULL AND installed_ts < TIMESTAMP '2025-01-02 00:00:00'
+  AND NOT EXISTS (SELECT 1 FROM lp_reads r WHERE r.meter_id = m.meter_id AND r.day_key = 20250101)
+"""
+
+UNREGISTERED_METER_READS_SQL = """
+SELECT meter_id, count(*) AS read_rows, min(day_key) AS first_day_key, max(day_key) AS last_day_key
+FROM lp_reads r
+WHERE day_key BETWEEN 20241229 AND 20250104
+  AND NOT EXISTS (SELECT 1 FROM meter_master m WHERE m.meter_id = r.meter_id)
+GROUP BY meter_id
+"""
+
+METER_SILENCE_RUNS_SQL = """
+WITH meters AS (SELECT DISTINCT meter_id FROM meter_master WHERE meter_id IS NOT NULL),
+days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM unnest(generate_series(TIMESTAMP '2024-12-22', TIMESTAMP '2025-01-11', INTERVAL 1 DAY)) t(d)
+), silent AS (
+  SELECT m.meter_id, d.day
+  FROM meters m, days d
+  WHERE NOT EXISTS (
+    SELECT 1 FROM ed_reads e
+    WHERE e.meter_id = m.meter_id AND e.vee_flag = 'V' AND e.record_status = 1
+      AND e.bill_date = CAST(strftime(d.day, '%Y%m%d') AS INTEGER))
+), islands AS (
+  SELECT meter_id, day,
+         day - CAST(row_number() OVER (PARTITION BY meter_id ORDER BY day) AS INTEGER) AS grp
+  FROM silent
+), runs AS (
+  SELECT meter_id, min(day) AS run_start, count(*) AS len FROM islands GROUP BY meter_id, grp
+), best AS (
+  SELECT meter_id, run_start, len,
+         row_number() OVER (PARTITION BY meter_id ORDER BY len DESC, run_start) AS rn
+  FROM runs
+)
+SELECT m.meter_id, CAST(coalesce(b.len, 0) AS INTEGER) AS longest_silence_days, b.run_start AS silence_start
+FROM meters m LEFT JOIN best b ON b.meter_id = m.meter_id AND b.rn = 1
+"""

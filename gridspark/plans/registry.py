@@ -28,3 +28,23 @@ def meters_with_multiple_vendors(meter_master: DataFrame) -> DataFrame:
              F.count(F.lit(1)).alias("registrations"))
         .where(F.size("vendor_ids") >= 2)
     )
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------------------
+
+METER_REGISTRY_CURRENT_SQL = """
+SELECT meter_id, vendor_id, meter_kind, installed_ts, updated_ts
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY meter_id
+    ORDER BY updated_ts DESC NULLS LAST, vendor_id NULLS LAST, meter_kind NULLS FIRST, installed_ts NULLS FIRST) AS rn
+  FROM meter_master)
+WHERE rn = 1
+"""
+
+METERS_WITH_MULTIPLE_VENDORS_SQL = """
+SELECT meter_id, list_sort(list(DISTINCT vendor_id) FILTER (WHERE vendor_id IS NOT NULL)) AS vendor_ids,
+       count(*) AS registrations
+FROM meter_master
+GROUP BY meter_id HAVING count(DISTINCT vendor_id) >= 2
+"""

@@ -56,7 +56,7 @@ def _read_result(spark: SparkSession, target: str, schema: T.StructType) -> Data
     from gridspark.plans.loading import _existing
 
     df = _existing(spark, target, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+    return df.select(*schema.fieldNames()) if df is not None else spark.createDataFrame([], schema)
 
 
 def start_headend_meter_counts(spark: SparkSession, root: str, target: str, checkpoint: str,
@@ -135,3 +135,34 @@ def feeder_block_reconciliation_table(spark: SparkSession, root: str, target: st
     return _read_result(spark, target, RECONCILIATION).orderBy(F.desc("day_key"))
 
 
+
+
+# -- reference SQL (DuckDB): what each kept table holds once everything has arrived ----------
+
+STREAM_HEADEND_METER_COUNTS_SQL = """
+SELECT CAST(meter_time AS DATE) AS day, profile, count(DISTINCT meter_id) AS meters
+FROM ingest_log
+WHERE stage = 'HES' AND status = 'Success' AND meter_time IS NOT NULL
+GROUP BY ALL
+"""
+
+STREAM_FEEDER_BLOCK_RECONCILIATION_SQL = """
+WITH fm AS (
+  SELECT DISTINCT meter_id FROM network_hierarchy
+  WHERE element_type = 'F' AND record_status = 1 AND meter_id IS NOT NULL
+), src AS (
+  SELECT day_key, count(DISTINCT meter_id) AS source_meters FROM lp_reads
+  WHERE vee_flag = 'V' AND block_no IS NOT NULL AND day_key IS NOT NULL
+    AND meter_id IN (SELECT meter_id FROM fm)
+  GROUP BY day_key
+), dlv AS (
+  SELECT lp_date AS day_key, count(DISTINCT meter_id) AS delivered_meters
+  FROM nfms_feed WHERE profile = 'BLOCK' GROUP BY lp_date
+), aud AS (
+  SELECT CAST(strftime(meter_time, '%Y%m%d') AS INTEGER) AS day_key, count(DISTINCT feeder_code) AS audited_feeders
+  FROM nfms_audit_log WHERE profile_name = 'BlockLoad' GROUP BY 1
+)
+SELECT src.day_key, src.source_meters, dlv.delivered_meters, aud.audited_feeders
+FROM src LEFT JOIN dlv ON dlv.day_key = src.day_key LEFT JOIN aud ON aud.day_key = src.day_key
+ORDER BY src.day_key DESC
+"""
