@@ -35,10 +35,8 @@ def first_vendor_name(meter_master: DataFrame, hes_vendor: DataFrame) -> DataFra
     name is always this one.
     """
     pairs = registry_vendor_pairs(meter_master, hes_vendor)
-    return pairs.groupBy("meter_id").agg(
-        F.min_by("vendor_name", F.struct(F.col("vendor_name").isNull(), F.col("vendor_name")))
-        .alias("vendor_name")
-    )
+    # min() skips NULLs, which is exactly "NULLs last".
+    return pairs.groupBy("meter_id").agg(F.min("vendor_name").alias("vendor_name"))
 
 
 def registry_vendor_sets(meter_master: DataFrame, hes_vendor: DataFrame) -> DataFrame:
