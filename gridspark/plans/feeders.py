@@ -161,6 +161,27 @@ def nfms_block_backfill(lp_reads, network_hierarchy, nfms_feed, start, end) -> D
     return candidates.join(delivered, ["meter_id", "day_key", "block_no"], "left_anti")
 
 
+def send_block_backfill(spark, lp_reads, network_hierarchy, nfms_feed, start, end, outbox: str) -> DataFrame:
+    """Append the missing feeder blocks to the downstream ``outbox`` table, once.
+
+    Blocks already delivered, or already sent by an earlier run, are left
+    out, so a rerun after success sends nothing.  The rows are shaped like
+    downstream block rows: ``meter_time`` is the block start and
+    ``loaded_ts`` the time of sending.  Returns the rows sent by this run.
+    """
+    from gridspark import schemas
+    from gridspark.functions.dates import key_to_date
+    from gridspark.plans.loading import append_missing
+
+    missing = nfms_block_backfill(lp_reads, network_hierarchy, nfms_feed, start, end)
+    start_of_block = F.timestamp_add("MINUTE", F.col("block_no") * 30, key_to_date("day_key").cast("timestamp_ntz"))
+    rows = missing.select(
+        "meter_id", F.lit("BLOCK").alias("profile"), F.col("day_key").alias("lp_date"), "block_no",
+        start_of_block.alias("meter_time"), F.localtimestamp().alias("loaded_ts"),
+    )
+    return append_missing(spark, rows, outbox, ["meter_id", "lp_date", "block_no"], schemas.NFMS_FEED)
+
+
 def nfms_delivery_delay(nfms_feed: DataFrame, start, end) -> DataFrame:
     """Per day of meter time and profile: rows delivered, exact median and maximum hours to load."""
     rows = nfms_feed.where(F.col("loaded_ts").isNotNull() & on_days("meter_time", start, end)).select(
