@@ -361,6 +361,24 @@ def table_storage_breakdown(spark, root) -> DataFrame:
     return storage.table_storage_breakdown(spark, root)
 
 
+def vee_validate_reads(spark, root) -> DataFrame:
+    """Validate, estimate and edit readings into accepted and rejected tables; return both."""
+    from gridspark.plans import vee
+    from gridspark.session import cut_lineage
+
+    lake = _lake(spark, root)
+    validated = cut_lineage(vee.vee_validate_reads(lake.lp_reads, lake.ed_reads))
+    accepted = _out(spark, "vee_accepted", root, "lp_reads")
+    rejected = _out(spark, "vee_rejected", root, "lp_reads")
+    vee.write_vee_tables(validated, accepted, rejected)
+    stored = validated.schema
+    return (
+        spark.read.schema(stored).parquet(accepted)
+        .unionByName(spark.read.schema(stored).parquet(rejected))
+        .select(*vee.OUTPUT)
+    )
+
+
 # -- loaders ---------------------------------------------------------------------------------
 
 def _load(spark, root, table, fn) -> DataFrame:
