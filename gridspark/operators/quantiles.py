@@ -28,6 +28,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridspark.operators.joins import broadcast_if_small
 from gridspark.session import cut_lineage
 
 
@@ -79,7 +80,9 @@ def exact_lower_quantiles(
             F.col("_b")[2 * i].alias("lo"),
             F.col("_b")[2 * i + 1].alias("hi"),
         ))
-    stats = stats.select(*g, "_n", F.array(*per_fraction).alias("_f"))
+    # One row per group, pinned so the sketch pass runs once; broadcasting it
+    # keeps every value where it is instead of shuffling each group to one task.
+    stats = broadcast_if_small(cut_lineage(stats.select(*g, "_n", F.array(*per_fraction).alias("_f"))))
 
     # One entry per (row, fraction) for rows below or inside that fraction's band;
     # rows below carry a NULL value so that they collapse into a single count.

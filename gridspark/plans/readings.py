@@ -318,11 +318,14 @@ def approx_daily_reporting_meters(
 ) -> DataFrame:
     """Estimated distinct meters with accepted blocks per day and vendor (HyperLogLog++).
 
-    Only fixed-size sketches cross the shuffle, so long ranges cost little
-    more than a scan.  With a 1% relative standard deviation, a 5% error is
-    five standard deviations away.
+    Readings are first cut to one row per meter-day, then counted per day and
+    vendor with a mergeable sketch, so only fixed-size sketches cross the
+    final shuffle.  With a 1% relative standard deviation, a 5% error is five
+    standard deviations away.
     """
-    rows = lp_reads.where(_accepted_active() & day_keys_between("day_key", start, end)).select("day_key", "meter_id")
+    # One row per meter-day first: replays collapse map-side before the vendor join.
+    rows = lp_reads.where(_accepted_active() & day_keys_between("day_key", start, end)).select(
+        "day_key", "meter_id").distinct()
     return (
         rows.join(registry_vendor_pairs(meter_master, hes_vendor), "meter_id")
         .groupBy("day_key", "vendor_name")
