@@ -210,12 +210,17 @@ def merge_best_reads(
     from gridspark.session import cut_lineage
 
     current = _existing(spark, target, schema)
-    candidates = best_fn(new_rows)
+    candidates = cut_lineage(best_fn(new_rows).select(*schema.fieldNames()))
     if current is not None:
-        days = candidates.select(day_col).distinct()
-        touched = current.join(days, day_col, "left_semi")
-        candidates = _rank_again(candidates.unionByName(touched), best_fn, day_col)
-    merged = cut_lineage(candidates.select(*schema.fieldNames()))
+        # The touched days are few (bounded by the calendar, not by the rows), so
+        # they go into a literal filter that prunes the stored partitions.
+        days = [r[0] for r in candidates.select(day_col).distinct().collect()]
+        keep = F.col(day_col).isin([d for d in days if d is not None])
+        if None in days:
+            keep = keep | F.col(day_col).isNull()
+        touched = current.where(keep)
+        candidates = cut_lineage(_rank_again(candidates.unionByName(touched), best_fn, day_col))
+    merged = candidates.select(*schema.fieldNames())
     _write(merged, target, [day_col])
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 

@@ -53,15 +53,18 @@ def validate_block_reads(lp_reads: DataFrame) -> DataFrame:
     """Per meter-day: every block 0-47 accepted, estimated or rejected (plus odd blocks, rejected)."""
     best = best_block_reads(lp_reads.where(key_to_date("day_key").isNotNull()))
     checked = best.select("meter_id", "day_key", "block_no", "kwh_import", _block_reason().alias("reason"))
-    odd = checked.where(~F.col("block_no").between(0, BLOCKS - 1) | F.col("block_no").isNull())
-    in_day = checked.where(F.col("block_no").between(0, BLOCKS - 1))
 
     # Every block of each meter-day that reported anything, generated per meter-day.
+    # A full outer join keeps the odd blocks too, so the readings are ranked once.
     days = checked.select("meter_id", "day_key").distinct()
     grid = days.select("meter_id", "day_key", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block_no"))
-    full = grid.join(in_day, ["meter_id", "day_key", "block_no"], "left")
-    full = full.withColumn("reason", F.when(F.col("kwh_import").isNull() & F.col("reason").isNull(),
-                                             F.lit("block not received")).otherwise(F.col("reason")))
+    full = grid.join(checked, ["meter_id", "day_key", "block_no"], "full_outer")
+    in_day = F.col("block_no").between(0, BLOCKS - 1)
+    full = full.withColumn(
+        "reason",
+        F.when(F.col("reason").isNull() & F.col("kwh_import").isNull(), F.lit("block not received"))
+        .otherwise(F.col("reason")),
+    )
     good = F.col("reason").isNull()
     ok_value = F.when(good, F.col("kwh_import"))
     ok_block = F.when(good, F.col("block_no"))
@@ -76,18 +79,14 @@ def validate_block_reads(lp_reads: DataFrame) -> DataFrame:
         F.first(ok_block, ignorenulls=True).over(after).alias("b1"),
     )
     interpolated = F.col("v0") + (F.col("v1") - F.col("v0")) * (F.col("block_no") - F.col("b0")) / (F.col("b1") - F.col("b0"))
-    estimate = F.when(F.col("v0").isNotNull() & F.col("v1").isNotNull(), interpolated).otherwise(
-        F.coalesce(F.col("v0"), F.col("v1")))
-    edited = sides.select(
+    estimate = F.when(in_day, F.when(F.col("v0").isNotNull() & F.col("v1").isNotNull(), interpolated).otherwise(
+        F.coalesce(F.col("v0"), F.col("v1"))))
+    return sides.select(
         F.lit("LP").alias("profile"), "meter_id", "day_key", "block_no",
-        F.when(good, F.col("kwh_import")).otherwise(estimate).alias("value"),
+        F.when(good, F.col("kwh_import")).when(in_day, estimate).otherwise(F.col("kwh_import")).alias("value"),
         F.when(good, "V").when(estimate.isNotNull(), "E").otherwise("I").alias("vee_flag"),
         "reason",
     )
-    rejected_odd = odd.select(
-        F.lit("LP").alias("profile"), "meter_id", "day_key", "block_no",
-        F.col("kwh_import").alias("value"), F.lit("I").alias("vee_flag"), "reason")
-    return edited.unionByName(rejected_odd)
 
 
 def validate_daily_reads(ed_reads: DataFrame) -> DataFrame:

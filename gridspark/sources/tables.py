@@ -47,10 +47,11 @@ def check_schema(stored: T.StructType, declared: T.StructType) -> None:
 def read_table_strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` only if its stored types equal ``schema``.
 
-    The check reads file footers only.  A file written with other types fails
-    the job instead of being silently widened or coerced.
+    The check reads the footers of every file (schema merging fails on files
+    that disagree).  A file written with other types fails the job instead of
+    being silently widened or coerced.
     """
-    check_schema(spark.read.parquet(path).schema, schema)
+    check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -111,3 +111,20 @@ def test_registry_upsert_is_idempotent(spark, scratch_dir):
     second = rows(loading.upsert_latest(spark, mm.unionAll(mm), target, registry.meter_registry_current,
                                         schemas.METER_MASTER).collect())
     assert first == second == rows(registry.meter_registry_current(mm).collect())
+
+
+def test_daily_merge_keeps_the_null_day_group(spark, scratch_dir):
+    t = dt.datetime(2025, 1, 1, 1)
+    first = spark.createDataFrame([("A", None, 1, 1.0, "I", 1, t), ("B", 20250101, 1, 1.0, "V", 1, t)], schemas.ED_READS)
+    second = spark.createDataFrame([("A", None, 1, 2.0, "V", 1, t), ("C", None, 1, 3.0, "I", 1, t)], schemas.ED_READS)
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("meter_id", T.StringType()), T.StructField("bill_date", T.IntegerType()),
+        T.StructField("vee_flag", T.StringType()), T.StructField("received_ts", T.TimestampNTZType()),
+        T.StructField("d_type", T.IntegerType()), T.StructField("kwh_cum", T.DoubleType()),
+    ])
+    target = os.path.join(scratch_dir, "daily")
+    loading.merge_best_reads(spark, first, target, readings.best_daily_reads, "bill_date", schema)
+    out = loading.merge_best_reads(spark, second, target, readings.best_daily_reads, "bill_date", schema)
+    assert rows(out.collect()) == rows(readings.best_daily_reads(first.unionByName(second)).collect())
