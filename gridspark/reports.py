@@ -307,6 +307,29 @@ def incremental_bill_extract(spark, root, ids_per_batch=1_000_000) -> DataFrame:
     return loading.incremental_bill_extract(spark, _lake(spark, root).prepaid_bills, target, ids_per_batch)
 
 
+# -- energy accounting -------------------------------------------------------------------
+
+def feeder_energy_balance(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
+    from gridspark.plans import energy
+
+    lake = _lake(spark, root)
+    return energy.feeder_energy_balance(lake.lp_reads, lake.network_hierarchy, start, end)
+
+
+def register_vs_block_energy(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
+    from gridspark.plans import energy
+
+    lake = _lake(spark, root)
+    return energy.register_vs_block_energy(lake.lp_reads, lake.ed_reads, start, end)
+
+
+def meter_kind_coverage(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
+    from gridspark.plans import energy
+
+    lake = _lake(spark, root)
+    return energy.meter_kind_coverage(lake.meter_master, lake.lp_reads, start, end)
+
+
 # -- jobs, registry, events, storage ------------------------------------------------------
 
 def pending_block_jobs(spark, root) -> DataFrame:

@@ -201,3 +201,21 @@ def test_silence_runs_with_no_readings_cover_the_whole_range(spark, lake):
     got = {r.meter_id: (r.longest_silence_days, r.silence_start)
            for r in reports.meter_silence_runs(spark, lake, D, D + dt.timedelta(days=2)).collect()}
     assert got == {"A": (3, D), "B": (0, None)}
+
+
+def test_feeder_energy_balance_walks_to_the_feeder(spark, lake):
+    feeders(spark, lake, [
+        (1, "S", "S1", None, None, 1, None), (2, "F", "F1", "S1", "FM", 1, None),
+        (3, "T", "T1", "F1", "TM", 1, None), (4, "C", "C1", "T1", "CM", 1, None),
+        (5, "C", "C2", "T1", "CX", 0, None),   # retired: not placed
+    ])
+    write_table(spark, lake, "lp_reads", [
+        lp("FM", D, 0, "V", ts(D, 1), kwh=10.0), lp("FM", D, 1, "V", ts(D, 1), kwh=12.0),
+        lp("TM", D, 0, "V", ts(D, 1), kwh=9.0), lp("TM", D, 0, "V", ts(D, 2), kwh=99.0),
+        lp("CM", D, 0, "V", ts(D, 1), kwh=2.0), lp("CM", D, 1, "V", ts(D, 1), kwh=-1.0),
+        lp("CX", D, 0, "V", ts(D, 1), kwh=5.0),
+    ])
+    from gridspark import reports as r
+
+    got = [tuple(x) for x in r.feeder_energy_balance(spark, lake, D, D).collect()]
+    assert got == [("F1", key(D), 22.0, 9.0, 2.0, 1, 1, 13.0, 59.091)]

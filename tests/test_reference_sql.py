@@ -7,12 +7,12 @@ before shuffling and joining.  Both must give the same rows.
 import pytest
 
 from gridspark import reports
-from gridspark.plans import billing, events, feeders, ingestion, jobs, loading, readings, registry
+from gridspark.plans import billing, energy, events, feeders, ingestion, jobs, loading, readings, registry
 from gridspark.streaming import jobs as streams
 from tests.conftest import data_dir
 from tests.helpers import assert_same_as_sql, duck_views
 
-MODULES = [billing, events, feeders, ingestion, jobs, loading, readings, registry, streams]
+MODULES = [billing, energy, events, feeders, ingestion, jobs, loading, readings, registry, streams]
 
 
 def _cases():
