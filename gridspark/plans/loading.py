@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,11 +65,17 @@ def load_with_quarantine(
     """Load ``source`` into ``target``; rows failing a rule go to ``quarantine``."""
     b = batch or batch_id(source)
     raw = read_table_strict(spark, source, schema)
-    checked = raw.select("*", quarantine_reason(rules).alias("reason"))
-    accepted = checked.where(F.col("reason") == "").drop("reason").select("*", *derived)
-    rejected = checked.where(F.col("reason") != "")
-    _write(accepted.withColumn(BATCH, F.lit(b)), target, [*partition_by, BATCH])
-    _write(rejected.withColumn(BATCH, F.lit(b)), quarantine, [BATCH])
+    # Both writes read the checked rows: keep them (memory, spilling to disk)
+    # for the two writes instead of decoding the source twice.  A lost block
+    # is recomputed from the source.
+    checked = raw.select("*", quarantine_reason(rules).alias("reason")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = checked.where(F.col("reason") == "").drop("reason").select("*", *derived)
+        rejected = checked.where(F.col("reason") != "")
+        _write(accepted.withColumn(BATCH, F.lit(b)), target, [*partition_by, BATCH])
+        _write(rejected.withColumn(BATCH, F.lit(b)), quarantine, [BATCH])
+    finally:
+        checked.unpersist()
     stored = T.StructType(list(accepted.schema.fields) + [T.StructField(BATCH, T.StringType())])
     return (
         spark.read.schema(stored).parquet(target)

@@ -386,14 +386,18 @@ def table_storage_breakdown(spark, root) -> DataFrame:
 
 def vee_validate_reads(spark, root) -> DataFrame:
     """Validate, estimate and edit readings into accepted and rejected tables; return both."""
+    from pyspark import StorageLevel
+
     from gridspark.plans import vee
-    from gridspark.session import cut_lineage
 
     lake = _lake(spark, root)
-    validated = cut_lineage(vee.vee_validate_reads(lake.lp_reads, lake.ed_reads))
+    validated = vee.vee_validate_reads(lake.lp_reads, lake.ed_reads).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = _out(spark, "vee_accepted", root, "lp_reads")
     rejected = _out(spark, "vee_rejected", root, "lp_reads")
-    vee.write_vee_tables(validated, accepted, rejected)
+    try:
+        vee.write_vee_tables(validated, accepted, rejected)
+    finally:
+        validated.unpersist()
     stored = validated.schema
     return (
         spark.read.schema(stored).parquet(accepted)
