@@ -9,10 +9,12 @@ the day *before* ``bill_date``, the day being billed.
 from __future__ import annotations
 
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.dates import as_date, calendar, day_keys_between, key_to_date
+from gridspark.functions.dates import as_date, calendar, day_keys_between, key_to_date, on_days
 
 STOPPED = "BS"
 
@@ -30,11 +32,17 @@ def _prepaid_readings(prepaid_accounts: DataFrame, ed_reads: DataFrame, start, e
     return reads.join(accounts, "meter_id", "left_semi")
 
 
-def _bill_keys(prepaid_bills: DataFrame) -> DataFrame:
-    """Distinct ``(meter_id, read_day)`` a bill covers: issue time plus one day, at midnight."""
+def _bill_keys(prepaid_bills: DataFrame, start, end) -> DataFrame:
+    """Distinct ``(meter_id, read_day)`` a bill covers: issue time plus one day, at midnight.
+
+    Only bills issued the day before a reading day in range can match, so the
+    scan is limited to those issue days (a range the Parquet reader can use).
+    """
+    s, e = as_date(start), as_date(end)
     covered = F.timestamp_add("DAY", F.lit(1), F.col("blissue_dt"))
+    issued = on_days("blissue_dt", s - dt.timedelta(days=1), e - dt.timedelta(days=1))
     return (
-        prepaid_bills.where(F.col("blissue_dt").isNotNull())
+        prepaid_bills.where(F.col("blissue_dt").isNotNull() & issued)
         .select("meter_id", covered.alias("covers"))
         .where(F.col("covers") == F.to_date("covers").cast("timestamp_ntz"))
         .select("meter_id", F.to_date("covers").alias("read_day"))
@@ -44,7 +52,7 @@ def _bill_keys(prepaid_bills: DataFrame) -> DataFrame:
 
 def _billed_readings(prepaid_accounts, ed_reads, prepaid_bills, start, end) -> DataFrame:
     reads = _prepaid_readings(prepaid_accounts, ed_reads, start, end)
-    bills = _bill_keys(prepaid_bills).withColumn("billed", F.lit(True))
+    bills = _bill_keys(prepaid_bills, start, end).withColumn("billed", F.lit(True))
     return reads.join(bills, ["meter_id", "read_day"], "left").select(
         "meter_id", F.date_sub("read_day", 1).alias("day"), F.coalesce("billed", F.lit(False)).alias("billed"))
 

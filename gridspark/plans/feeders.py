@@ -156,7 +156,8 @@ def nfms_block_backfill(lp_reads, network_hierarchy, nfms_feed, start, end) -> D
         .join(feeder_meters(network_hierarchy), "meter_id", "left_semi")
         .distinct()
     )
-    delivered = nfms_feed.where(F.col("profile") == "BLOCK").select(
+    # Only downstream rows of the range's days can match a candidate.
+    delivered = nfms_feed.where((F.col("profile") == "BLOCK") & day_keys_between("lp_date", start, end)).select(
         "meter_id", F.col("lp_date").alias("day_key"), "block_no")
     return candidates.join(delivered, ["meter_id", "day_key", "block_no"], "left_anti")
 
