@@ -1,10 +1,10 @@
 """Keep one row per key: the first by a given order.
 
-This is a top-1-per-group, written as a hash aggregation of ``min(struct)``
-rather than ``row_number()`` over a window.  Partial aggregation runs before
-the shuffle, so a key that holds a large share of all rows (a head-end that
-replays its data) is reduced to one row per map task instead of being sorted
-in a single reducer.
+This is a top-1-per-group, written as an aggregation of ``min(struct)``
+rather than ``row_number()`` over a window.  Spark runs it as a sort-based
+aggregate with a partial aggregation before the shuffle, so a key that holds
+a large share of all rows (a head-end that replays its data) is reduced to
+one row per map task instead of arriving whole at a single reducer.
 """
 
 from __future__ import annotations
@@ -21,12 +21,6 @@ def asc_nulls_last(col: Column | str) -> list[Column]:
     return [c.isNull(), c]
 
 
-def desc_nulls_last(col: Column | str) -> list[Column]:
-    """Order terms sorting a numeric ``col`` descending, NULLs last."""
-    c = F.col(col) if isinstance(col, str) else col
-    return [c.isNull(), -c]
-
-
 def desc_time_nulls_last(col: Column | str) -> list[Column]:
     """Order terms sorting a timestamp ``col`` latest first, NULLs last."""
     c = F.col(col) if isinstance(col, str) else col

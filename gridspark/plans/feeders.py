@@ -122,8 +122,13 @@ def nfms_day_key() -> Column:
 
 def nfms_unexpected_meters(nfms_feed: DataFrame, network_hierarchy: DataFrame, start, end) -> DataFrame:
     """Delivered meters that are not active feeder meters, with their row counts per day and profile."""
-    rows = nfms_feed.select(nfms_day_key().alias("day_key"), "profile", "meter_id").where(
-        day_keys_between("day_key", start, end))
+    # The same test as "day key in range", written per profile so that the
+    # Parquet reader can skip on lp_date and meter_time.
+    in_range = (
+        (F.col("profile").isin("BLOCK", "DAILY") & day_keys_between("lp_date", start, end))
+        | ((F.col("profile") == "EVENT") & on_days("meter_time", start, end))
+    )
+    rows = nfms_feed.where(in_range).select(nfms_day_key().alias("day_key"), "profile", "meter_id")
     counted = rows.groupBy("day_key", "profile", "meter_id").agg(F.count(F.lit(1)).alias("delivered_rows"))
     return counted.join(feeder_meters(network_hierarchy), "meter_id", "left_anti").select(
         "day_key", "profile", "meter_id", "delivered_rows")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.dates import as_date, day_key, day_keys_between, key_of, key_to_date
 from gridspark.operators.best import asc_nulls_last, best_per_key
-from gridspark.operators.quantiles import exact_lower_quantiles
 from gridspark.operators.vendors import first_vendor_name, registry_vendor_pairs
 
 BLOCKS_PER_DAY = 48
