@@ -191,10 +191,11 @@ def vendor_daily_scorecard(
         .select(day_key("day").alias("day_key"), "vendor_name", "registered_meters")
     )
 
+    names = registry_vendor_pairs(meter_master, hes_vendor)
     lp = _blocks_present(lp_reads, s, e)
     by_meter_lp = lp.select("day_key", "meter_id", (F.col("blocks_present") == BLOCKS_PER_DAY).alias("complete"))
     lp_counts = (
-        by_meter_lp.join(registry_vendor_pairs(meter_master, hes_vendor), "meter_id")
+        by_meter_lp.join(names, "meter_id")
         .groupBy("day_key", "vendor_name")
         .agg(F.count(F.lit(1)).alias("reporting_meters"), F.count_if("complete").alias("complete_meters"))
     )
@@ -203,7 +204,7 @@ def vendor_daily_scorecard(
         .select(F.col("bill_date").alias("day_key"), "meter_id").distinct()
     )
     ed_counts = (
-        ed.join(registry_vendor_pairs(meter_master, hes_vendor), "meter_id")
+        ed.join(names, "meter_id")
         .groupBy("day_key", "vendor_name").agg(F.count(F.lit(1)).alias("daily_read_meters"))
     )
     out = registered.join(lp_counts, ["day_key", "vendor_name"], "left").join(ed_counts, ["day_key", "vendor_name"], "left")

@@ -31,6 +31,9 @@ from gridspark.plans.loading import merge_best_reads
 from gridspark.plans.readings import best_block_reads
 from gridspark.streaming.sources import stream_table
 
+# Files taken per micro-batch: a backlog is worked off in bounded batches.
+FILES_PER_TRIGGER = 1000
+
 HEADEND_COUNTS = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("profile", T.StringType()),
     T.StructField("meters", T.LongType()),
@@ -62,7 +65,7 @@ def _read_result(spark: SparkSession, target: str, schema: T.StructType) -> Data
 def start_headend_meter_counts(spark: SparkSession, root: str, target: str, checkpoint: str,
                                once: bool = True) -> StreamingQuery:
     """Start the stream; ``once`` processes what has arrived and stops."""
-    receipts = stream_table(spark, root, "ingest_log", files_per_trigger=1)
+    receipts = stream_table(spark, root, "ingest_log", files_per_trigger=FILES_PER_TRIGGER)
     keys = receipts.where(
         (F.col("stage") == "HES") & (F.col("status") == "Success") & F.col("meter_time").isNotNull()
     ).select(F.to_date("meter_time").alias("day"), "profile", "meter_id").dropDuplicates(["day", "profile", "meter_id"])
@@ -81,7 +84,7 @@ def headend_meter_counts(spark: SparkSession, root: str, target: str, checkpoint
 
 def start_best_block_reads(spark: SparkSession, root: str, target: str, checkpoint: str,
                            once: bool = True) -> StreamingQuery:
-    readings = stream_table(spark, root, "lp_reads", files_per_trigger=1)
+    readings = stream_table(spark, root, "lp_reads", files_per_trigger=FILES_PER_TRIGGER)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         merge_best_reads(batch.sparkSession, batch, target, best_block_reads, "day_key", BEST_BLOCKS)
@@ -98,9 +101,9 @@ def best_block_reads_table(spark: SparkSession, root: str, target: str, checkpoi
 
 def start_feeder_block_reconciliation(spark: SparkSession, root: str, target: str, checkpoint: str,
                                       hierarchy: DataFrame, once: bool = True) -> StreamingQuery:
-    lp = stream_table(spark, root, "lp_reads", files_per_trigger=1)
-    feed = stream_table(spark, root, "nfms_feed", files_per_trigger=1)
-    audit = stream_table(spark, root, "nfms_audit_log", files_per_trigger=1)
+    lp = stream_table(spark, root, "lp_reads", files_per_trigger=FILES_PER_TRIGGER)
+    feed = stream_table(spark, root, "nfms_feed", files_per_trigger=FILES_PER_TRIGGER)
+    audit = stream_table(spark, root, "nfms_audit_log", files_per_trigger=FILES_PER_TRIGGER)
     source = (
         lp.where((F.col("vee_flag") == "V") & F.col("block_no").isNotNull() & F.col("day_key").isNotNull())
         .join(feeder_meters(hierarchy), "meter_id", "left_semi")
