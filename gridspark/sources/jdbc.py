@@ -17,7 +17,8 @@ def split_bounds(spark: SparkSession, url: str, table: str, column: str, propert
     """Least and greatest value of ``column``, computed by the database."""
     q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b"
     row = spark.read.jdbc(url, q, properties=properties).first()
-    return row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"]
+    # Databases differ in the case of unquoted aliases; read by position.
+    return row[0], row[1]
 
 
 def read_jdbc_parallel(
