@@ -1,4 +1,7 @@
-"""Hand-worked cases on tiny lakes, covering what the sample tables lack."""
+"""Hand-worked cases on tiny lakes, covering what the sample tables lack.
+
+All meters, readings, bills and hierarchies here are made up for the tests.
+"""
 
 import datetime as dt
 

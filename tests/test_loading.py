@@ -31,6 +31,7 @@ def test_block_loader_splits_every_row_and_reruns_cleanly(spark, scratch_dir):
 
 def test_two_batches_share_day_partitions_without_clobbering(spark, scratch_dir):
     t = dt.datetime(2025, 1, 1, 1)
+    # Made-up readings; 20250230 is an impossible date on purpose.
     a, b = os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "b")
     write_table(spark, a, "ed_reads", [("M1", 20250101, 1, 1.0, "V", 1, t)])
     write_table(spark, b, "ed_reads", [("M2", 20250101, 1, 1.0, "V", 1, t), ("M3", 20250230, 1, 1.0, "V", 1, t)])
@@ -45,6 +46,7 @@ def test_two_batches_share_day_partitions_without_clobbering(spark, scratch_dir)
 
 def test_loader_refuses_a_file_with_other_types(spark, scratch_dir):
     path = os.path.join(scratch_dir, "events.parquet")
+    # A deliberately mistyped file, made up for the test: event_date stored as text.
     spark.createDataFrame([("M1", "20250101")], "meter_id string, event_date string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         loading.load_meter_events(spark, path, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q"))

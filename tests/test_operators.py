@@ -1,4 +1,7 @@
-"""Building blocks checked against brute-force Python versions on small inputs."""
+"""Building blocks checked against brute-force Python versions on small inputs.
+
+Inputs are made up for the tests.
+"""
 
 import datetime as dt
 import random

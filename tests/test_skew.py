@@ -1,4 +1,7 @@
-"""One meter owning a third of all readings: answers stay right and the hot key shrinks map-side."""
+"""One meter owning a third of all readings: answers stay right and the hot key shrinks map-side.
+
+The readings are made up for the test.
+"""
 
 import datetime as dt
 import random

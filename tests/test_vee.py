@@ -1,4 +1,7 @@
-"""Validation, estimation and editing on hand-made readings and on the sample tables."""
+"""Validation, estimation and editing on hand-made readings and on the sample tables.
+
+The hand-made readings (including the absurd values) are made up for the tests.
+"""
 
 import datetime as dt
 
