@@ -167,6 +167,36 @@ def nfms_block_backfill(lp_reads, network_hierarchy, nfms_feed, start, end) -> D
     return candidates.join(delivered, ["meter_id", "day_key", "block_no"], "left_anti")
 
 
+def nfms_block_coverage(lp_reads, network_hierarchy, nfms_feed, start, end) -> DataFrame:
+    """Per feeder meter and day: accepted blocks at the source and how many of them arrived downstream.
+
+    Both sides are cut to distinct ``(day, meter, block)`` keys (blocks 0-47)
+    before they meet, so repeats on either side change nothing.
+    """
+    block = F.col("block_no").between(0, 47)
+    source = (
+        lp_reads.where((F.col("vee_flag") == "V") & block & day_keys_between("day_key", start, end))
+        .select("day_key", "meter_id", "block_no")
+        .join(feeder_meters(network_hierarchy), "meter_id", "left_semi")
+        .distinct()
+    )
+    delivered = (
+        nfms_feed.where((F.col("profile") == "BLOCK") & block & day_keys_between("lp_date", start, end))
+        .select(F.col("lp_date").alias("day_key"), "meter_id", "block_no", F.lit(True).alias("arrived"))
+        .distinct()
+    )
+    per_meter = (
+        source.join(delivered, ["day_key", "meter_id", "block_no"], "left")
+        .groupBy("day_key", "meter_id")
+        .agg(F.count(F.lit(1)).alias("source_blocks"), F.count("arrived").alias("delivered_blocks"))
+    )
+    return per_meter.select(
+        "day_key", "meter_id", "source_blocks", "delivered_blocks",
+        (F.col("source_blocks") - F.col("delivered_blocks")).alias("missing_blocks"),
+        F.round(F.col("delivered_blocks") * 100.0 / F.col("source_blocks"), 2).alias("coverage_pct"),
+    )
+
+
 def send_block_backfill(spark, lp_reads, network_hierarchy, nfms_feed, start, end, outbox: str) -> DataFrame:
     """Append the missing feeder blocks to the downstream ``outbox`` table, once.
 
@@ -395,3 +425,19 @@ SELECT h.element_id, h.meter_id, f.feeder_code, CAST(f.hops AS INTEGER) AS hops
 FROM network_hierarchy h LEFT JOIN found f ON f.start = h.element_code
 WHERE h.record_status = 1 AND h.meter_id IS NOT NULL
 """
+
+NFMS_BLOCK_COVERAGE_SQL = f"""
+WITH {_FEEDERS}, src AS (
+  SELECT DISTINCT day_key, meter_id, block_no FROM lp_reads
+  WHERE vee_flag = 'V' AND block_no BETWEEN 0 AND 47 AND day_key BETWEEN 20241229 AND 20250104
+    AND meter_id IN (SELECT meter_id FROM fm)
+), dlv AS (
+  SELECT DISTINCT lp_date AS day_key, meter_id, block_no FROM nfms_feed
+  WHERE profile = 'BLOCK' AND block_no BETWEEN 0 AND 47
+)
+SELECT s.day_key, s.meter_id, count(*) AS source_blocks, count(d.block_no) AS delivered_blocks,
+       count(*) - count(d.block_no) AS missing_blocks,
+       round(count(d.block_no) * 100.0 / count(*), 2) AS coverage_pct
+FROM src s LEFT JOIN dlv d ON d.day_key = s.day_key AND d.meter_id = s.meter_id AND d.block_no = s.block_no
+GROUP BY s.day_key, s.meter_id
+"""

@@ -256,6 +256,11 @@ def nfms_block_backfill(spark, root, start=WEEK_START, end=WEEK_END) -> DataFram
     return feeders.nfms_block_backfill(lake.lp_reads, lake.network_hierarchy, lake.nfms_feed, start, end)
 
 
+def nfms_block_coverage(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
+    lake = _lake(spark, root)
+    return feeders.nfms_block_coverage(lake.lp_reads, lake.network_hierarchy, lake.nfms_feed, start, end)
+
+
 def nfms_delivery_delay(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     return feeders.nfms_delivery_delay(_lake(spark, root).nfms_feed, start, end)
 
