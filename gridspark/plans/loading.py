@@ -43,8 +43,15 @@ def quarantine_reason(rules: Sequence[tuple[Column, str]]) -> Column:
 
 
 def _write(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the written partitions of ``path`` with ``df``.
+
+    The rebalance hint gathers each partition's rows before the write (AQE
+    splits a large partition and merges small ones to the advisory size), so
+    the table gets a few files per partition instead of one per task and
+    partition.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -120,6 +120,7 @@ def write_vee_tables(validated: DataFrame, accepted_path: str, rejected_path: st
     for flags, path in [(["V", "E"], accepted_path), (["I"], rejected_path)]:
         (
             validated.where(F.col("vee_flag").isin(flags))
+            .hint("rebalance", "profile", "day_key")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("profile", "day_key").parquet(path)
         )
