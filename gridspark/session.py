@@ -10,8 +10,6 @@ from the session:
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,11 +42,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def warehouse_path(spark: SparkSession, table: str) -> str:
     """Folder of a lake table below ``spark.sql.warehouse.dir``."""
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
