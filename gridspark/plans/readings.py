@@ -333,6 +333,33 @@ def approx_daily_reporting_meters(
     )
 
 
+def reporting_meter_sketches(
+    lp_reads: DataFrame, meter_master: DataFrame, hes_vendor: DataFrame, start, end, lg_k: int = 14
+) -> DataFrame:
+    """Per day and vendor: a mergeable HyperLogLog sketch of the meters with accepted blocks.
+
+    Stored once per day, the sketches answer distinct-meter questions over any
+    longer range (a week, a quarter) by union, without reading the readings
+    again: see ``meters_over_range``.  ``lg_k`` 14 gives about 0.8% error.
+    """
+    rows = lp_reads.where(_accepted_active() & day_keys_between("day_key", start, end)).select(
+        "day_key", "meter_id").distinct()
+    return (
+        rows.join(registry_vendor_pairs(meter_master, hes_vendor), "meter_id")
+        .groupBy("day_key", "vendor_name")
+        .agg(F.hll_sketch_agg("meter_id", lg_k).alias("sketch"))
+    )
+
+
+def meters_over_range(sketches: DataFrame, start, end) -> DataFrame:
+    """Estimated distinct meters per vendor over the days of ``[start, end]``, from day sketches."""
+    return (
+        sketches.where(day_keys_between("day_key", start, end))
+        .groupBy("vendor_name")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("meters_estimate"))
+    )
+
+
 def approx_arrival_latency_quantiles(
     lp_reads: DataFrame, meter_master: DataFrame, hes_vendor: DataFrame, start, end, accuracy: int = 10_000
 ) -> DataFrame:

@@ -99,3 +99,21 @@ def test_approximate_latency_ranks_within_one_percent(spark):
             hi = sum(1 for x in xs if x <= q)
             target = p * len(xs)
             assert lo - 0.01 * len(xs) <= target <= hi + 0.01 * len(xs)
+
+
+def test_day_sketches_answer_a_range_within_two_percent(spark):
+    from gridspark.plans import readings
+
+    root = data_dir("sf0.1")
+    lp, mm, hv = (read_table(spark, root, n) for n in ["lp_reads", "meter_master", "hes_vendor"])
+    sketches = readings.reporting_meter_sketches(lp, mm, hv, "2024-12-22", "2025-01-11")
+    got = {r.vendor_name: r.meters_estimate for r in readings.meters_over_range(sketches, "2024-12-29", "2025-01-04").collect()}
+    exact = {r.vendor_name: r.n for r in spark.sql(
+        """SELECT v.vendor_name, count(DISTINCT r.meter_id) AS n
+           FROM {lp} r JOIN (SELECT DISTINCT m.meter_id, h.vendor_name FROM {mm} m JOIN {hv} h
+                             ON h.vendor_id = m.vendor_id) v ON v.meter_id = r.meter_id
+           WHERE r.vee_flag = 'V' AND r.record_status = 1 AND r.day_key BETWEEN 20241229 AND 20250104
+           GROUP BY 1""", lp=lp, mm=mm, hv=hv).collect()}
+    assert set(got) == set(exact)
+    for vendor, n in exact.items():
+        assert abs(got[vendor] - n) <= 0.02 * n + 1
