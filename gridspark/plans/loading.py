@@ -168,6 +168,12 @@ def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         raise
 
 
+BATCH_LOG = T.StructType([
+    T.StructField("key_batch", T.LongType()), T.StructField("key_end", T.LongType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
 def incremental_extract(
     spark: SparkSession,
     source: DataFrame,
@@ -177,25 +183,42 @@ def incremental_extract(
 ) -> DataFrame:
     """Append ``source`` rows to ``target`` in batches of increasing ``key``, resuming after a stop.
 
-    The mark is the highest key already in ``target``: durable because it is
-    read from the committed table itself.  Each batch covers a fixed key range
-    and is written as its own partition with dynamic overwrite, so a batch
-    interrupted and rerun replaces its partial output instead of duplicating it.
+    Each batch covers a fixed key range and is written as its own partition
+    (``key_batch``, the range start) with dynamic overwrite.  Only after the
+    write commits is the batch appended to a small log beside the table
+    (``<target>_batches``); that log is the durable mark.  A restart resumes
+    after the last logged batch and rewrites, in place, a batch whose write
+    was cut short.  Readers see only logged batches, so a half-written batch
+    is never read and no row is lost or read twice.
     """
     stored = T.StructType(list(source.schema.fields) + [T.StructField("key_batch", T.LongType())])
-    current = _existing(spark, target, stored)
-    mark = current.agg(F.max(key)).first()[0] if current is not None else None
-    pending = source if mark is None else source.where(F.col(key) > F.lit(mark))
+    log_path = target.rstrip("/") + "_batches"
+    log = _existing(spark, log_path, BATCH_LOG)
+    mark = log.agg(F.max("key_end")).first()[0] if log is not None else None
+    pending = source if mark is None else source.where(F.col(key) >= F.lit(mark))
     lo, hi = pending.agg(F.min(key), F.max(key)).first()
     if lo is not None:
         start = lo
         while start <= hi:
-            stop = start + ids_per_batch
+            # Keys only grow, so the last batch ends just past the highest key
+            # seen: later rows start a new batch instead of being skipped.
+            stop = min(start + ids_per_batch, hi + 1)
             batch = pending.where((F.col(key) >= start) & (F.col(key) < stop)).withColumn(
                 "key_batch", F.lit(start).cast("long"))
             _write(batch, target, ["key_batch"])
+            written = spark.read.schema(stored).parquet(target).where(F.col("key_batch") == start).count()
+            spark.createDataFrame([(start, stop, written)], BATCH_LOG).write.mode("append").parquet(log_path)
             start = stop
-    return spark.read.schema(stored).parquet(target).select(*source.columns)
+    return read_extract(spark, target, stored).select(*source.columns)
+
+
+def read_extract(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The rows of an incremental extract that belong to logged (completed) batches."""
+    log = _existing(spark, target.rstrip("/") + "_batches", BATCH_LOG)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    done = F.broadcast(log.select("key_batch").distinct())
+    return spark.read.schema(schema).parquet(target).join(done, "key_batch", "left_semi")
 
 
 def incremental_bill_extract(spark, prepaid_bills: DataFrame, target: str, ids_per_batch: int = 1_000_000) -> DataFrame:

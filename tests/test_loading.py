@@ -130,3 +130,18 @@ def test_daily_merge_keeps_the_null_day_group(spark, scratch_dir):
     loading.merge_best_reads(spark, first, target, readings.best_daily_reads, "bill_date", schema)
     out = loading.merge_best_reads(spark, second, target, readings.best_daily_reads, "bill_date", schema)
     assert rows(out.collect()) == rows(readings.best_daily_reads(first.unionByName(second)).collect())
+
+
+def test_extract_rewrites_a_batch_whose_write_was_cut_short(spark, scratch_dir):
+    bills = read_table(spark, data_dir("sf0.01"), "prepaid_bills")
+    target = os.path.join(scratch_dir, "bills")
+    loading.incremental_bill_extract(spark, bills.where(F.col("bill_id") < 101), target, ids_per_batch=50)
+    # A stop in the middle of committing the next batch: some of its rows are on
+    # disk (not a prefix of the range) but the batch was never logged.
+    from gridspark.plans.loading import _write
+
+    partial = bills.where(F.col("bill_id").isin(101, 105, 140)).withColumn("key_batch", F.lit(101).cast("long"))
+    _write(partial, target, ["key_batch"])
+    assert loading.read_extract(spark, target, partial.schema).count() == 100
+    done = loading.incremental_bill_extract(spark, bills, target, ids_per_batch=50)
+    assert rows(done.collect()) == rows(bills.collect())
