@@ -87,51 +87,38 @@ def claim_pending_jobs(spark, vee_job_queue: DataFrame, claims_path: str) -> Dat
     """Claim every pending job not yet claimed, recording the claims at ``claims_path``.
 
     The claims table is the queue's marker: one row per claimed job with the
-    claim time.  A rerun after a stop reads it first, so no job is claimed
-    twice.  Returns the newly claimed jobs with their queue positions.
+    claim time, written under its claim run.  Only after that write commits is
+    the run appended to a log beside it (``<claims_path>_runs``); claims of
+    unlogged runs (a stop while writing) do not count, so those jobs are
+    claimed again by the next run and none is lost.  A rerun reads the logged
+    claims first, so no job is claimed twice.  Returns the newly claimed jobs
+    with their queue positions.
     """
+    import uuid
+
+    from pyspark.sql import types as T
+
+    from gridspark.plans.loading import _existing
     from gridspark.session import cut_lineage
 
-    try:
-        claimed = spark.read.parquet(claims_path).select("job_id")
-    except Exception as exc:  # no claims yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        claimed = None
+    runs_path = claims_path.rstrip("/") + "_runs"
+    runs_schema = T.StructType([T.StructField("claim_run", T.StringType())])
+    claims_schema = T.StructType([
+        T.StructField("job_id", T.LongType()), T.StructField("profile", T.StringType()),
+        T.StructField("file_name", T.StringType()), T.StructField("claimed_at", T.TimestampType()),
+        T.StructField("claim_run", T.StringType()),
+    ])
+    runs = _existing(spark, runs_path, runs_schema)
+    claims = _existing(spark, claims_path, claims_schema)
+    claimed = None
+    if runs is not None and claims is not None:
+        claimed = claims.join(F.broadcast(runs.distinct()), "claim_run", "left_semi").select("job_id")
     batch = cut_lineage(resume_pending_vee_jobs(vee_job_queue, claimed))
-    batch.select("job_id", "profile", "file_name", F.current_timestamp().alias("claimed_at")).write.mode(
-        "append").parquet(claims_path)
+    run = uuid.uuid4().hex
+    (
+        batch.select("job_id", "profile", "file_name", F.current_timestamp().alias("claimed_at"),
+                     F.lit(run).alias("claim_run"))
+        .write.mode("append").partitionBy("claim_run").parquet(claims_path)
+    )
+    spark.createDataFrame([(run,)], runs_schema).write.mode("append").parquet(runs_path)
     return batch
-
-
-# -- reference SQL (DuckDB), each for the report's default parameters --------------------
-
-PENDING_BLOCK_JOBS_SQL = "SELECT * FROM vee_job_queue WHERE profile = 'LP' AND record_status = 1"
-PENDING_DAILY_JOBS_SQL = "SELECT * FROM vee_job_queue WHERE profile = 'ED' AND record_status = 1"
-PENDING_BILLING_JOBS_SQL = "SELECT * FROM vee_job_queue WHERE profile = 'EOB' AND record_status = 1"
-
-PENDING_JOB_BACKLOG_SQL = """
-SELECT profile, count(DISTINCT job_id) AS pending_jobs, min(created_ts) AS oldest_created_ts,
-       count(DISTINCT job_id) FILTER (WHERE created_ts < TIMESTAMP '2025-01-11 00:00:00') AS stale_jobs
-FROM vee_job_queue WHERE record_status = 1
-GROUP BY profile
-"""
-
-FAILED_JOBS_BY_ERROR_SQL = """
-SELECT profile, error_text, count(DISTINCT job_id) AS jobs, max(attempts) AS max_attempts,
-       max(updated_ts) AS latest_ts
-FROM vee_job_queue WHERE record_status = 2
-GROUP BY ALL
-"""
-
-RESUME_PENDING_VEE_JOBS_SQL = """
-WITH firsts AS (
-  SELECT job_id, profile, file_name, created_ts,
-         row_number() OVER (PARTITION BY job_id
-                            ORDER BY created_ts NULLS LAST, profile NULLS FIRST, file_name NULLS FIRST) AS rn
-  FROM vee_job_queue WHERE record_status = 1
-)
-SELECT job_id, profile, file_name, created_ts,
-       CAST(row_number() OVER (ORDER BY created_ts NULLS LAST, job_id) AS INTEGER) AS queue_position
-FROM firsts WHERE rn = 1
-"""

@@ -82,6 +82,17 @@ def test_claims_hand_out_each_pending_job_once(spark, scratch_dir):
     assert spark.read.parquet(claims).count() == pending
 
 
+def test_claims_of_an_unfinished_run_do_not_count(spark, scratch_dir):
+    queue = read_table(spark, data_dir("sf0.01"), "vee_job_queue")
+    claims = os.path.join(scratch_dir, "claims")
+    # A run that stopped while writing its claims: rows on disk, run never logged.
+    spark.createDataFrame([(1, "LP", "f", None, "stopped-run")],
+                          "job_id long, profile string, file_name string, claimed_at timestamp, claim_run string"
+                          ).write.partitionBy("claim_run").parquet(claims)
+    pending = queue.where(F.col("record_status") == 1).select("job_id").distinct().count()
+    assert jobs.claim_pending_jobs(spark, queue, claims).count() == pending
+
+
 def test_backfill_rerun_sends_nothing(spark, scratch_dir):
     root = data_dir("sf0.01")
     lp, nh, feed = (read_table(spark, root, n) for n in ["lp_reads", "network_hierarchy", "nfms_feed"])
