@@ -213,6 +213,26 @@ def ingest_latency_by_vendor(
     )
 
 
+def headend_latency_trend(
+    ingest_log: DataFrame, meter_master: DataFrame, hes_vendor: DataFrame, start, end
+) -> DataFrame:
+    """Per vendor, profile and day: receipts and the exact median minutes to head-end receipt.
+
+    The daily series of ``ingest_latency_by_vendor``: a vendor whose delivery
+    slows down shows as a rising median.
+    """
+    rows = ingest_log.where(
+        _headend_ok() & F.col("logged_ts").isNotNull() & on_days("meter_time", start, end)
+    ).select(
+        "meter_id", "profile", F.to_date("meter_time").alias("day"),
+        (F.timestamp_diff("MICROSECOND", "meter_time", "logged_ts") / F.lit(60_000_000.0)).alias("minutes"),
+    )
+    with_vendor = rows.join(registry_vendor_pairs(meter_master, hes_vendor), "meter_id")
+    return exact_lower_quantiles(
+        with_vendor, ["vendor_name", "profile", "day"], "minutes", {"p50_minutes": (50, 100)}, count_name="files",
+    )
+
+
 def staging_vendor_mismatch(
     ingest_log: DataFrame, meter_master: DataFrame, hes_vendor: DataFrame, start, end
 ) -> DataFrame:
@@ -412,3 +432,24 @@ FROM ingest_log
 WHERE meter_id IS NOT NULL AND (meter_id <> trim(meter_id) OR meter_id <> upper(meter_id))
 GROUP BY meter_id
 """
+
+HEADEND_LATENCY_TREND_SQL = """
+WITH names AS (
+  SELECT DISTINCT m.meter_id, v.vendor_name
+  FROM meter_master m JOIN hes_vendor v ON v.vendor_id = m.vendor_id
+), delays AS (
+  SELECT n.vendor_name, i.profile, CAST(i.meter_time AS DATE) AS day,
+         date_diff('microsecond', i.meter_time, i.logged_ts) / 60000000.0 AS minutes
+  FROM ingest_log i JOIN names n ON n.meter_id = i.meter_id
+  WHERE i.stage = 'HES' AND i.status = 'Success' AND i.logged_ts IS NOT NULL
+    AND CAST(i.meter_time AS DATE) BETWEEN DATE '2024-12-29' AND DATE '2025-01-04'
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY vendor_name, profile, day ORDER BY minutes) AS rn,
+         count(*) OVER (PARTITION BY vendor_name, profile, day) AS n
+  FROM delays
+)
+SELECT vendor_name, profile, day, any_value(n) AS files,
+       min(minutes) FILTER (WHERE rn = (n * 50 + 99) // 100) AS p50_minutes
+FROM ranked
+GROUP BY vendor_name, profile, day
+"""

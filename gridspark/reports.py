@@ -92,6 +92,11 @@ def ingest_latency_by_vendor(spark, root, start=WEEK_START, end=WEEK_END) -> Dat
     return ingestion.ingest_latency_by_vendor(lake.ingest_log, lake.meter_master, lake.hes_vendor, start, end)
 
 
+def headend_latency_trend(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
+    lake = _lake(spark, root)
+    return ingestion.headend_latency_trend(lake.ingest_log, lake.meter_master, lake.hes_vendor, start, end)
+
+
 def staging_vendor_mismatch(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
     return ingestion.staging_vendor_mismatch(lake.ingest_log, lake.meter_master, lake.hes_vendor, start, end)
