@@ -11,10 +11,14 @@ Layout:
 * ``gridspark.sources``     -- table, file-listing, JDBC and SQL readers
 * ``gridspark.functions``   -- column expressions (day keys, day bounds, size labels)
 * ``gridspark.operators``   -- reusable building blocks (best row per key,
-  vendor attachment, feeder lists, exact quantiles, run lengths, hierarchy walk)
-* ``gridspark.plans``       -- the reports, grouped by subject
+  vendor attachment, feeder lists, size-checked broadcasts, exact quantiles,
+  global positions, absence runs, hierarchy walk)
+* ``gridspark.plans``       -- the reports, grouped by subject (ingestion,
+  readings, feeders, billing, energy, jobs, registry, events, storage,
+  loading, vee)
 * ``gridspark.streaming``   -- Structured Streaming versions of three reports
-* ``gridspark.reports``     -- every report as a callable of ``(spark, root)``
+* ``gridspark.reports``     -- every report as a callable of ``(spark, root)``,
+  and ``run_report`` to run one by name
 """
 
 __version__ = "0.1.0"
