@@ -1,13 +1,17 @@
 """gridspark: smart-meter operations reporting on Apache Spark.
 
 Every report is a plain function from input DataFrames (plus parameters) to a
-lazy DataFrame.  Nothing is computed until the caller runs an action, so
-Catalyst sees the whole plan: filters reach the Parquet scan, columns are
-pruned, and joins and aggregations are planned for the data at hand.
+DataFrame built from Spark's own operators, so Catalyst sees the whole plan:
+filters reach the Parquet scan, columns are pruned, and joins and
+aggregations are planned for the data at hand.  Most reports stay lazy; a few
+run small jobs while their plan is built (row counts that decide a broadcast,
+the hierarchy walk's rounds, pinned intermediates), and writers write when
+called.
 
 Layout:
 
 * ``gridspark.schemas``     -- declared schemas of the twelve operational tables
+* ``gridspark.session``     -- checkpoint and warehouse locations read from the session
 * ``gridspark.sources``     -- table, file-listing, JDBC and SQL readers
 * ``gridspark.functions``   -- column expressions (day keys, day bounds, size labels)
 * ``gridspark.operators``   -- reusable building blocks (best row per key,
