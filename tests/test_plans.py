@@ -7,11 +7,13 @@ import pytest
 from gridspark import reports
 from tests.conftest import data_dir
 
+# Reports that write tables or run jobs while their plan is built.
 WRITERS = {
     "load_ingest_log", "load_block_reads", "load_daily_reads", "load_nfms_feed", "load_meter_events",
     "incremental_bill_extract", "meter_registry_current", "best_block_reads", "best_daily_reads",
     "stream_headend_meter_counts", "stream_best_block_reads", "stream_feeder_block_reconciliation",
     "hierarchy_feeder_of_meter", "resume_pending_vee_jobs", "ingest_latency_by_vendor", "nfms_delivery_delay",
+    "vee_validate_reads", "headend_latency_trend", "feeder_energy_balance",
 }
 READERS = sorted(
     name for name, fn in vars(reports).items()
