@@ -67,15 +67,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0]: starts[-1]], starts - starts[0]
 
 
-def prefix_sums(raw: np.ndarray) -> np.ndarray:
-    """Sums from which ``span_hashes`` reads any stretch; one entry more than bytes."""
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[raw] * powers(BASE, len(raw)), out=sums[1:])
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hashes`` reads any stretch of bytes, or of the hashes of words; one entry more than values."""
+    if values.dtype == np.uint8:
+        values = BYTE_VALUES[values]
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(BASE, len(values)), out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hashes of the bytes from each start to before each end."""
+    """Hashes of what lies from each start to before each end."""
     return mix((sums[end] - sums[start]) * powers(INVERSE, len(sums))[start])
 
 
@@ -88,3 +90,11 @@ def word_spans(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     space = IS_SPACE[raw]
     edge = np.flatnonzero(np.diff(space, prepend=True, append=True))
     return edge[::2], edge[1::2]
+
+
+def lowered(raw: np.ndarray) -> np.ndarray:
+    """Small letters in place of the capitals of western languages (UTF-8)."""
+    capital = (raw >= 65) & (raw <= 90)
+    # In UTF-8 the accented ones are 195 and a second byte from 128 to 158 (151 is a sign).
+    capital[1:] |= (raw[:-1] == 195) & (raw[1:] >= 128) & (raw[1:] <= 158) & (raw[1:] != 151)
+    return raw + capital.astype(np.uint8) * np.uint8(32)
