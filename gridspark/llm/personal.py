@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: In the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -273,7 +274,7 @@ def find_spans(docs: DataFrame, field: Field | None) -> DataFrame:
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, kind)], [*batch.schema.names, "spans"])
 
-    return kept.mapInArrow(with_spans, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema) + f", spans {SPANS}")
+    return kept.mapInArrow(with_spans, StructType([*kept.schema, *StructType.fromDDL(f"spans {SPANS}")]))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -287,6 +288,14 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
+def mask(docs: DataFrame) -> DataFrame:
+    """``docs`` with all personal data in ``text`` replaced by its kind; ``n_chars``, if there, follows the new text."""
+    found = find_spans(docs.select(F.struct("*").alias("row"), "text"), train_from(labelled_snippets(docs)))
+    found = found.select("row", masked(F.col("text"), F.col("spans")).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+
+
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of all spans, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -133,6 +133,11 @@ def judge(measured: DataFrame) -> DataFrame:
         "kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5)).drop(*names)
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """``docs`` without those judged bad."""
+    return judge(measure(docs)).where("kept").select("row.*")
+
+
 def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts, base verdict and final verdict of every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

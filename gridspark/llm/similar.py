@@ -209,24 +209,38 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, n: int = WORD
         "key", F.coalesce("root", "key").alias("root"), "links")
 
 
-def classes(docs: DataFrame, **options) -> DataFrame:
-    """``doc_id``, ``class_id`` (the least id among copies and similar documents) and ``n_links`` for every document.
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``row`` (all columns as they were), ``doc_id``, ``text`` and a ``key`` that only equal texts share.
 
-    ``n_links`` counts the different texts that a document is similar to, ``n_copies``
-    the documents with its very text, itself included.
+    A text without words gets a key of its own for every id.
     """
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    links = cut_lineage(similar_texts(keyed, **options))
-    ids = keyed.select("doc_id", F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col("key")).alias("key"))
-    by_text = ids.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
-    by_text = cut_lineage(by_text.join(links, "key", "left").withColumn("root", F.coalesce("root", "key")))
-    by_class = by_text.groupBy("root").agg(F.min("first").alias("class_id"))
-    by_text = by_text.join(by_class, "root").select("key", "class_id", "links", "n_copies")
-    return ids.join(by_text, "key", "left").select(
-        "doc_id", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.struct("*").alias("row"), "doc_id", text.alias("text"), F.when(
+        text.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(text)).otherwise(F.xxhash64("doc_id", text, F.lit(1))).alias("key"))
+
+
+def text_classes(keyed: DataFrame, **options) -> DataFrame:
+    """For each ``key``: ``class_id`` (the least id among copies and similar documents), ``n_links``, ``n_copies``.
+
+    ``n_links`` counts the different texts that this one is similar to, ``n_copies``
+    the documents with this very text.
+    """
+    links = cut_lineage(similar_texts(keyed.select("key", "text"), **options))
+    texts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
+    texts = cut_lineage(texts.join(links, "key", "left").withColumn("root", F.coalesce("root", "key")))
+    return texts.join(texts.groupBy("root").agg(F.min("first").alias("class_id")), "root").select(
+        "key", "first", "class_id", F.coalesce("links", F.lit(0)).alias("n_links"), "n_copies")
+
+
+def one_of_each(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with a single document, that with the least id, of all that are copies or similar."""
+    keyed = with_keys(docs)
+    best = text_classes(keyed, **options).where(F.col("first").eqNullSafe(F.col("class_id"))).select("key", "first")
+    kept = keyed.join(best, "key").where(F.col("doc_id").eqNullSafe(F.col("first")))
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def join_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class and number of links of every document, by five-word n-grams and a similarity of 0.8."""
-    return classes(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    keyed = with_keys(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")).drop("row")
+    return keyed.select("doc_id", "key").join(text_classes(keyed), "key").select("doc_id", "class_id", "n_links", "n_copies")
