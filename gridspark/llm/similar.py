@@ -33,10 +33,12 @@ from gridspark.session import cut_lineage
 SIMILARITY = 0.8
 WORDS = 5
 #: Chance to find a pair that is just similar enough.
-RECALL = 0.99
+RECALL = 0.999
 #: Times that a large bucket is split, and the size from which it is large.
-SPLITS = 2
-LARGE = 256
+SPLITS = 1
+LARGE = 1024
+#: Texts of a cluster whose full sets a task holds at a time.
+TOGETHER = 256
 #: Bytes of a sketch, each the low bits of one smallest hash.
 SKETCH = 64
 #: Bits that tell n-grams of one text apart.
@@ -186,7 +188,7 @@ def full_links(clustered: DataFrame, similarity: float, n: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out)], ["key", "root", "links"])
 
-    return in_blocks(clustered, "cluster", "key", LARGE).mapInArrow(compare, "key long, root long, links long")
+    return in_blocks(clustered, "cluster", "key", TOGETHER).mapInArrow(compare, "key long, root long, links long")
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, n: int = WORDS, recall: float = RECALL) -> DataFrame:
