@@ -134,7 +134,7 @@ def repeated_runs(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Data
 
     Of rows that agree in all their windows, each is reported.
     """
-    rows = cut_lineage(anchored(docs, width, gram))
+    rows = anchored(docs, width, gram)  # found twice: that is cheaper than to keep a row for every stretch of text
     shared = rows.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     rows = cut_lineage(rows.join(shared, "anchor"))
     kinds = rows.groupBy("anchor", "whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "start")).alias("first"))
