@@ -17,11 +17,12 @@ def format_bytes(n: Column | str) -> Column:
     MB, GB, TB and PB (base 1024) whose half-up rounded value is below 10240
     is used; the last unit takes whatever remains.
     """
-    c = (F.col(n) if isinstance(n, str) else n).cast("decimal(38,0)")
+    c = (F.col(n) if isinstance(n, str) else n).cast("decimal(20,0)")
     label = None
     for power in range(len(UNITS), 0, -1):
         divisor = 1024 ** power
-        value = F.floor((c * 2 + F.lit(divisor)) / F.lit(2 * divisor)).cast("long")
+        # Whole-number division: a decimal quotient is itself rounded and can reach the next unit.
+        value = F.call_function("div", c * 2 + F.lit(divisor), F.lit(2 * divisor).cast("decimal(20,0)"))
         text = F.concat(value.cast("string"), F.lit(" " + UNITS[power - 1]))
         label = text if label is None else F.when(value < LIMIT, text).otherwise(label)
     return F.when(c < LIMIT, F.concat(c.cast("long").cast("string"), F.lit(" bytes"))).otherwise(label)

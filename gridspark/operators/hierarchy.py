@@ -20,11 +20,26 @@ from gridspark.session import cut_lineage
 PENDING, FOUND, DEAD = 0, 1, 2
 
 
+def feeder_above(active: DataFrame) -> DataFrame:
+    """Each active row with a meter, its ``feeder_code`` and the ``hops`` to it.
+
+    Every row starts from its own parent, since rows may share a code; codes on the
+    way that have several rows follow the least parent.
+    """
+    nodes = active.groupBy(F.col("element_code").alias("code")).agg(
+        F.min("element_type").alias("node_type"), F.min("parent_code").alias("parent"))
+    above = resolve_upward(nodes).select(F.col("code").alias("parent_code"), "found_code", F.col("hops").alias("above"))
+    own, top = F.col("element_type") == "F", F.col("element_type") == "S"
+    return active.where(F.col("meter_id").isNotNull()).join(above, "parent_code", "left").select(
+        "element_id", "meter_id", "element_type",
+        F.when(own, F.col("element_code")).when(~top, F.col("found_code")).alias("feeder_code"),
+        F.when(own, F.lit(0)).when(~top, F.col("above") + 1).cast("int").alias("hops"))
+
+
 def resolve_upward(
     nodes: DataFrame,
     target_type: str = "F",
     stop_type: str = "S",
-    max_rounds: int = 64,
 ) -> DataFrame:
     """For each node ``(code, node_type, parent)``: the first ``target_type`` node at or above it.
 
@@ -42,9 +57,7 @@ def resolve_upward(
     )
     state = cut_lineage(state)
     pending = state.where(F.col("status") == PENDING).count()
-    rounds = 0
-    while pending > 0 and rounds < max_rounds:
-        rounds += 1
+    while pending > 0:
         t = state.select(
             F.col("code").alias("t_code"), F.col("status").alias("t_status"),
             F.col("found_code").alias("t_found"), F.col("hops").alias("t_hops"),

@@ -25,5 +25,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
     if max_rows is None:
         max_rows = int(df.sparkSession.conf.get(MAX_ROWS_KEY, str(DEFAULT_MAX_ROWS)))
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.dates import as_date, day_key, day_keys_between, key_to_date
-from gridspark.operators.hierarchy import resolve_upward
+from gridspark.operators.hierarchy import feeder_above
 from gridspark.operators.joins import broadcast_if_small
 from gridspark.plans.readings import best_block_reads, best_daily_reads
 from gridspark.plans.registry import meter_registry_current
@@ -49,16 +49,8 @@ def _accepted_block_energy(lp_reads: DataFrame, start, end) -> DataFrame:
 
 def metered_elements_by_feeder(network_hierarchy: DataFrame) -> DataFrame:
     """Distinct ``(meter_id, element_type, feeder_code)`` of active metered elements under a feeder."""
-    active = network_hierarchy.where(F.col("record_status") == 1)
-    nodes = active.groupBy(F.col("element_code").alias("code")).agg(
-        F.min("element_type").alias("node_type"), F.min("parent_code").alias("parent"))
-    resolved = resolve_upward(nodes).where(F.col("found_code").isNotNull())
-    metered = active.where(F.col("meter_id").isNotNull()).select("meter_id", "element_type", "element_code")
-    return (
-        metered.join(resolved, metered["element_code"] == resolved["code"])
-        .select("meter_id", "element_type", F.col("found_code").alias("feeder_code"))
-        .distinct()
-    )
+    placed = feeder_above(network_hierarchy.where(F.col("record_status") == 1))
+    return placed.where(F.col("feeder_code").isNotNull()).select("meter_id", "element_type", "feeder_code").distinct()
 
 
 def feeder_energy_balance(lp_reads: DataFrame, network_hierarchy: DataFrame, start, end) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.dates import as_date, day_key, day_keys_between, on_days
 from gridspark.operators.feeders import active_feeder_codes, feeder_meters
-from gridspark.operators.hierarchy import resolve_upward
+from gridspark.operators.hierarchy import feeder_above
 from gridspark.operators.quantiles import exact_lower_quantiles
 
 AUDIT_PROFILES = ["BlockLoad", "DailyProfile", "DeviceEvent"]
@@ -257,14 +257,7 @@ def hierarchy_duplicate_listings(network_hierarchy: DataFrame) -> DataFrame:
 
 def hierarchy_feeder_of_meter(network_hierarchy: DataFrame) -> DataFrame:
     """Each active metered element with the feeder above it and the links walked to reach it."""
-    active = network_hierarchy.where(F.col("record_status") == 1)
-    nodes = active.groupBy(F.col("element_code").alias("code")).agg(
-        F.min("element_type").alias("node_type"), F.min("parent_code").alias("parent"))
-    resolved = resolve_upward(nodes)
-    metered = active.where(F.col("meter_id").isNotNull()).select("element_id", "meter_id", "element_code")
-    return metered.join(resolved, metered["element_code"] == resolved["code"], "left").select(
-        "element_id", "meter_id", F.col("found_code").alias("feeder_code"), "hops")
-
+    return feeder_above(network_hierarchy.where(F.col("record_status") == 1)).drop("element_type")
 
 
 # -- reference SQL (DuckDB), each for the report's default parameters --------------------

@@ -6,11 +6,9 @@ Every loader
   types differ (``read_table_strict``);
 * splits the rows into accepted ones and a quarantine, each quarantined row
   carrying its reason, so that accepted plus quarantined equals the input;
-* writes both partitioned, with dynamic partition overwrite and a
-  ``load_batch`` partition below the business partitions.  A rerun or a
-  restart of the same batch replaces exactly what that batch wrote before,
-  so no row is ever written twice, while rows other batches wrote to the
-  same day stay untouched.
+* writes both as a new run that counts once it is logged
+  (``gridspark.sources.kept``).  A rerun of the same source replaces all that
+  it wrote before, while rows from other sources stay untouched.
 
 The loaders return the accepted rows as stored, read back from the table.
 """
@@ -20,17 +18,15 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark import schemas
 from gridspark.functions.dates import key_to_date
+from gridspark.sources.kept import log_run, read_kept, read_run, replace_table, write_run
 from gridspark.sources.tables import read_table_strict
 
-BATCH = "load_batch"
-
 
 def batch_id(source: str) -> str:
     """A stable batch name for a source path: the same source always maps to it."""
@@ -70,33 +66,22 @@ def load_with_quarantine(
     batch: str | None = None,
 ) -> DataFrame:
     """Load ``source`` into ``target``; rows failing a rule go to ``quarantine``."""
-    b = batch or batch_id(source)
-    raw = read_table_strict(spark, source, schema)
-    # Both writes read the checked rows: keep them (memory, spilling to disk)
-    # for the two writes instead of decoding the source twice.  A lost block
-    # is recomputed from the source.
-    checked = raw.select("*", quarantine_reason(rules).alias("reason")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = checked.where(F.col("reason") == "").drop("reason").select("*", *derived)
-        rejected = checked.where(F.col("reason") != "")
-        _write(accepted.withColumn(BATCH, F.lit(b)), target, [*partition_by, BATCH])
-        _write(rejected.withColumn(BATCH, F.lit(b)), quarantine, [BATCH])
-    finally:
-        checked.unpersist()
-    stored = T.StructType(list(accepted.schema.fields) + [T.StructField(BATCH, T.StringType())])
-    return (
-        spark.read.schema(stored).parquet(target)
-        .where(F.col(BATCH) == b)
-        .select(*accepted.columns)
-    )
+    raw = read_table_strict(spark, source, schema).select("*", quarantine_reason(rules).alias("reason"))
+    accepted = raw.where(F.col("reason") == "").drop("reason").select("*", *derived)
+    name = batch or batch_id(source)
+    # Both runs are written before either counts.
+    rejected_run = write_run(raw.where(F.col("reason") != ""), quarantine)
+    run = write_run(accepted, target, partition_by)
+    log_run(spark, quarantine, rejected_run, name)
+    log_run(spark, target, run, name)
+    return read_run(spark, target, accepted.schema, run)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str, schema: T.StructType, source: str | None = None) -> DataFrame:
     """The quarantined rows (optionally of one source) with their reasons."""
-    stored = T.StructType(list(schema.fields) + [T.StructField("reason", T.StringType()),
-                                                 T.StructField(BATCH, T.StringType())])
-    df = spark.read.schema(stored).parquet(quarantine)
-    return df.where(F.col(BATCH) == batch_id(source)) if source else df
+    stored = T.StructType(list(schema.fields) + [T.StructField("reason", T.StringType())])
+    found = read_kept(spark, quarantine, stored, batch_id(source) if source else None)
+    return spark.createDataFrame([], stored) if found is None else found
 
 
 def load_ingest_log(spark, source: str, target: str, quarantine: str) -> DataFrame:
@@ -279,15 +264,9 @@ def upsert_latest(
     schema: T.StructType,
 ) -> DataFrame:
     """Upsert rows into a table keeping one current row per key (``latest_fn`` decides which)."""
-    from gridspark.session import cut_lineage
-
-    current = _existing(spark, target, schema)
+    current = read_kept(spark, target, schema)
     rows = updates.select(*schema.fieldNames())
-    if current is not None:
-        rows = rows.unionByName(current)
-    merged = cut_lineage(latest_fn(rows))
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    return replace_table(latest_fn(rows if current is None else rows.unionByName(current)), target)
 
 
 def append_missing(
@@ -305,8 +284,6 @@ def append_missing(
     return fresh
 
 
-
-
 # -- reference SQL (DuckDB): the accepted rows of each loader -------------------------------
 
 def _real_key(col: str) -> str:

@@ -318,14 +318,12 @@ def approx_daily_reporting_meters(
 ) -> DataFrame:
     """Estimated distinct meters with accepted blocks per day and vendor (HyperLogLog++).
 
-    Readings are first cut to one row per meter-day, then counted per day and
-    vendor with a mergeable sketch, so only fixed-size sketches cross the
-    final shuffle.  With a 1% relative standard deviation, a 5% error is five
+    Readings go straight into a mergeable sketch for each day and vendor, so only
+    fixed-size sketches cross the shuffle, however often a meter repeats.  With a 1% relative standard deviation, a 5% error is five
     standard deviations away.
     """
-    # One row per meter-day first: replays collapse map-side before the vendor join.
     rows = lp_reads.where(_accepted_active() & day_keys_between("day_key", start, end)).select(
-        "day_key", "meter_id").distinct()
+        "day_key", "meter_id")
     return (
         rows.join(registry_vendor_pairs(meter_master, hes_vendor), "meter_id")
         .groupBy("day_key", "vendor_name")
@@ -343,7 +341,7 @@ def reporting_meter_sketches(
     again: see ``meters_over_range``.  ``lg_k`` 14 gives about 0.8% error.
     """
     rows = lp_reads.where(_accepted_active() & day_keys_between("day_key", start, end)).select(
-        "day_key", "meter_id").distinct()
+        "day_key", "meter_id")
     return (
         rows.join(registry_vendor_pairs(meter_master, hes_vendor), "meter_id")
         .groupBy("day_key", "vendor_name")

@@ -1,42 +1,25 @@
-"""Storage use of the lake, from a parallel file listing (no file is opened)."""
+"""Storage use of the lake, from the file system's own sums (no file is opened)."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.sizes import format_bytes
-from gridspark.sources.files import list_files
-
-
-def _path_part(root: str) -> str:
-    path = root.rstrip("/")
-    if "://" in path:
-        return "/" + path.split("://", 1)[1].split("/", 1)[1]
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return os.path.abspath(path)
+from gridspark.sources.files import folder_sizes
 
 
 def storage_footprint(spark: SparkSession, root: str) -> DataFrame:
     """Total bytes of every file below ``root`` as one readable label."""
-    total = list_files(spark, root).agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
+    total = folder_sizes(spark, root).agg(F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
     return total.select(format_bytes("bytes").alias("size_label"))
 
 
 def table_storage_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Files, bytes and a size label per table (a top-level file or folder) below ``root``."""
-    files = list_files(spark, root)
-    # Listed paths are fully qualified URIs; match on the root's path part.
-    marker = F.lit(_path_part(root))
-    tail = F.split(F.col("path"), F.concat(F.lit("\\Q"), marker, F.lit("/\\E"))).getItem(1)
-    top = F.split(tail, "/").getItem(0)
-    name = F.lower(F.regexp_replace(top, r"\.[^.]*$", ""))
+    name = F.lower(F.regexp_replace("name", r"(?<=.)\.[^.]*$", ""))
     return (
-        files.select(name.alias("table_name"), "length")
-        .groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+        folder_sizes(spark, root).where("files > 0").groupBy(name.alias("table_name"))
+        .agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
         .withColumn("size_label", format_bytes("bytes"))
     )

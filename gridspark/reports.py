@@ -15,10 +15,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.plans import billing, events, feeders, ingestion, jobs, loading, readings, registry, storage
 from gridspark.session import checkpoint_root, warehouse_path
+from gridspark.sources.kept import replace_table
 from gridspark.sources.tables import Lake, table_path
 
 WEEK_START = dt.date(2024, 12, 29)
@@ -114,7 +116,7 @@ def best_block_reads(spark, root) -> DataFrame:
     target = _out(spark, "best_block_reads", root, "lp_reads")
     from gridspark.streaming.jobs import BEST_BLOCKS
 
-    return loading.merge_best_reads(spark, lake.lp_reads, target, readings.best_block_reads, "day_key", BEST_BLOCKS)
+    return replace_table(readings.best_block_reads(lake.lp_reads).select(*BEST_BLOCKS.fieldNames()), target, ["day_key"])
 
 
 def best_daily_reads(spark, root) -> DataFrame:
@@ -128,7 +130,7 @@ def best_daily_reads(spark, root) -> DataFrame:
         T.StructField("vee_flag", T.StringType()), T.StructField("received_ts", T.TimestampNTZType()),
         T.StructField("d_type", T.IntegerType()), T.StructField("kwh_cum", T.DoubleType()),
     ])
-    return loading.merge_best_reads(spark, lake.ed_reads, target, readings.best_daily_reads, "bill_date", schema)
+    return replace_table(readings.best_daily_reads(lake.ed_reads).select(*schema.fieldNames()), target, ["bill_date"])
 
 
 def block_validity_by_vendor(spark, root, day=REPORT_DAY) -> DataFrame:
@@ -257,8 +259,11 @@ def feeder_audit_gaps(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
 
 
 def nfms_block_backfill(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
+    """Send the feeder blocks that the downstream feed lacks, each once; returns those sent."""
     lake = _lake(spark, root)
-    return feeders.nfms_block_backfill(lake.lp_reads, lake.network_hierarchy, lake.nfms_feed, start, end)
+    sent = feeders.send_block_backfill(
+        spark, lake.lp_reads, lake.network_hierarchy, lake.nfms_feed, start, end, _out(spark, "nfms_outbox", root, "nfms_feed"))
+    return sent.select("meter_id", F.col("lp_date").alias("day_key"), "block_no")
 
 
 def nfms_block_coverage(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
@@ -363,8 +368,8 @@ def failed_jobs_by_error(spark, root) -> DataFrame:
 
 
 def resume_pending_vee_jobs(spark, root) -> DataFrame:
-    """The resume list (read only); ``jobs.claim_pending_jobs`` records claims."""
-    return jobs.resume_pending_vee_jobs(_lake(spark, root).vee_job_queue)
+    """Claim every pending job that no earlier run has claimed, oldest first."""
+    return jobs.claim_pending_jobs(spark, _lake(spark, root).vee_job_queue, _out(spark, "vee_claims", root, "vee_job_queue"))
 
 
 def meter_registry_current(spark, root) -> DataFrame:
@@ -395,25 +400,11 @@ def table_storage_breakdown(spark, root) -> DataFrame:
 
 
 def vee_validate_reads(spark, root) -> DataFrame:
-    """Validate, estimate and edit readings into accepted and rejected tables; return both."""
-    from pyspark import StorageLevel
-
+    """Validate, estimate and edit readings into accepted and rejected ones; return both."""
     from gridspark.plans import vee
 
     lake = _lake(spark, root)
-    validated = vee.vee_validate_reads(lake.lp_reads, lake.ed_reads).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = _out(spark, "vee_accepted", root, "lp_reads")
-    rejected = _out(spark, "vee_rejected", root, "lp_reads")
-    try:
-        vee.write_vee_tables(validated, accepted, rejected)
-    finally:
-        validated.unpersist()
-    stored = validated.schema
-    return (
-        spark.read.schema(stored).parquet(accepted)
-        .unionByName(spark.read.schema(stored).parquet(rejected))
-        .select(*vee.OUTPUT)
-    )
+    return vee.write_validated(vee.vee_validate_reads(lake.lp_reads, lake.ed_reads), _out(spark, "vee", root, "lp_reads"))
 
 
 # -- loaders ---------------------------------------------------------------------------------

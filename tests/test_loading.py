@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.plans import feeders, jobs, loading, readings, registry
+from gridspark.sources.kept import log_run, read_kept, write_run
 from gridspark.sources.tables import SchemaMismatch, read_table
 from tests.conftest import data_dir
 from tests.helpers import rows, write_table
@@ -25,7 +26,7 @@ def test_block_loader_splits_every_row_and_reruns_cleanly(spark, scratch_dir):
     assert rejected.where(F.col("day_key").isNull()).count() == rejected.count()
     again = loading.load_block_reads(spark, source, target, quarantine)
     assert again.count() == accepted
-    assert spark.read.parquet(target).count() == accepted
+    assert read_kept(spark, target, first.schema).count() == accepted
     assert os.path.isdir(os.path.join(target, "day_key=20000101"))
 
 
@@ -38,9 +39,9 @@ def test_two_batches_share_day_partitions_without_clobbering(spark, scratch_dir)
     target, quarantine = os.path.join(scratch_dir, "ed"), os.path.join(scratch_dir, "ed_q")
     for root in [a, b, a]:
         loading.load_daily_reads(spark, os.path.join(root, "ed_reads.parquet"), target, quarantine)
-    stored = sorted(r.meter_id for r in spark.read.parquet(target).collect())
+    stored = sorted(r.meter_id for r in read_kept(spark, target, schemas.ED_READS).collect())
     assert stored == ["M1", "M2"]
-    reasons = [r.reason for r in spark.read.parquet(quarantine).collect()]
+    reasons = [r.reason for r in loading.read_quarantine(spark, quarantine, schemas.ED_READS).collect()]
     assert reasons == ["bill_date is not a calendar date"]
 
 
@@ -156,3 +157,49 @@ def test_extract_rewrites_a_batch_whose_write_was_cut_short(spark, scratch_dir):
     assert loading.read_extract(spark, target, partial.schema).count() == 100
     done = loading.incremental_bill_extract(spark, bills, target, ids_per_batch=50)
     assert rows(done.collect()) == rows(bills.collect())
+
+
+def test_a_corrected_file_replaces_all_that_it_loaded_before(spark, scratch_dir):
+    # Made-up readings: the first file has a bad day and one more day than its correction.
+    t = dt.datetime(2025, 1, 1, 1)
+    source, target, quarantine = (os.path.join(scratch_dir, n) for n in ["lp_reads.parquet", "lp", "lp_q"])
+    for loaded in [[("M", 20250101, 1, 1.0, "V", 1, t), ("M", 20250102, 1, 1.0, "V", 1, t), ("M", None, 1, 1.0, "V", 1, t)],
+                   [("M", 20250101, 1, 2.0, "V", 1, t)]]:
+        write_table(spark, scratch_dir, "lp_reads", loaded)
+        loading.load_block_reads(spark, source, target, quarantine)
+    assert [r.kwh_import for r in read_kept(spark, target, schemas.LP_READS).collect()] == [2.0]
+    assert loading.read_quarantine(spark, quarantine, schemas.LP_READS).count() == 0
+
+
+def test_a_run_that_stopped_before_its_log_entry_changes_nothing(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "kept")
+    old, new = spark.createDataFrame([(1,)], "a int"), spark.createDataFrame([(2,)], "a int")
+    log_run(spark, target, write_run(old, target))
+    run = write_run(new, target)
+    assert [r.a for r in read_kept(spark, target, old.schema).collect()] == [1]
+    log_run(spark, target, run)
+    assert [r.a for r in read_kept(spark, target, old.schema).collect()] == [2]
+
+
+def test_reports_write_what_they_report_once(spark, scratch_dir):
+    from gridspark import reports
+
+    t = dt.datetime(2025, 1, 1)
+    write_table(spark, scratch_dir, "vee_job_queue", [(1, "LP", "f", 1, t, None, 0, None), (2, "ED", "g", 0, t, None, 0, None)])
+    write_table(spark, scratch_dir, "lp_reads", [("F1", 20250101, 3, 1.0, "V", 1, t)])
+    write_table(spark, scratch_dir, "network_hierarchy", [(1, "F", "F-1", None, "F1", 1, t)])
+    write_table(spark, scratch_dir, "nfms_feed", [])
+    assert [tuple(r)[:2] for r in reports.resume_pending_vee_jobs(spark, scratch_dir).collect()] == [(1, "LP")]
+    assert reports.resume_pending_vee_jobs(spark, scratch_dir).count() == 0
+    assert [tuple(r) for r in reports.nfms_block_backfill(spark, scratch_dir).collect()] == [("F1", 20250101, 3)]
+    assert reports.nfms_block_backfill(spark, scratch_dir).count() == 0
+
+
+def test_a_reading_set_to_inactive_leaves_the_kept_table(spark, scratch_dir):
+    from gridspark import reports
+
+    t = dt.datetime(2025, 1, 1)
+    for status in [1, 0]:
+        write_table(spark, scratch_dir, "lp_reads", [("M", 20250101, 1, 1.0, "V", 1, t), ("M", 20250101, 2, 1.0, "V", status, t)])
+        found = reports.best_block_reads(spark, scratch_dir).count()
+    assert found == 1

@@ -131,3 +131,13 @@ def test_resolve_upward_on_a_long_chain_takes_few_rounds(spark):
         T.StructField("code", T.StringType()), T.StructField("node_type", T.StringType()),
         T.StructField("parent", T.StringType())]))).collect()}
     assert all(got[f"N{i}"] == i for i in range(n))
+
+
+def test_rows_that_share_a_code_keep_their_own_parents(spark):
+    from gridspark.plans.feeders import hierarchy_feeder_of_meter
+
+    rows = [(1, "F", "F1", None, None, 1, None), (2, "F", "F2", None, None, 1, None),
+            (3, "T", "T1", "F1", "A", 1, None), (4, "T", "T1", "F2", "B", 1, None)]
+    table = spark.createDataFrame(rows, "element_id long, element_type string, element_code string, parent_code string, "
+                                        "meter_id string, record_status int, updated_ts timestamp_ntz")
+    assert {r.meter_id: (r.feeder_code, r.hops) for r in hierarchy_feeder_of_meter(table).collect()} == {"A": ("F1", 1), "B": ("F2", 1)}

@@ -62,3 +62,17 @@ def _label(n: int) -> str:
         value = (2 * n + 1024 ** power) // (2 * 1024 ** power)
         if value < 10240 or unit == "PB":
             return f"{value} {unit}"
+
+
+def test_hidden_and_empty_files_count(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from gridspark.functions.sizes import format_bytes
+
+    (tmp_path / "t.parquet").mkdir()
+    for name, size in [("part-0", 1000), ("_SUCCESS", 0), (".hidden", 250), ("_log", 300)]:
+        (tmp_path / "t.parquet" / name).write_bytes(b"x" * size)
+    row = reports.table_storage_breakdown(spark, str(tmp_path)).first()
+    assert (row.table_name, row.files, row.bytes) == ("t", 4, 1550)
+    label = spark.range(1).select(format_bytes(F.lit(22_011_707_391)).alias("label")).first().label
+    assert label == "20 GB"

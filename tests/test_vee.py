@@ -42,7 +42,20 @@ def test_register_never_runs_backwards(spark):
 
 def test_every_reported_meter_day_gets_all_48_blocks(spark):
     lp = read_table(spark, data_dir("sf0.001"), "lp_reads")
-    out = validate_block_reads(lp).where(F.col("block_no").between(0, 47))
+    out = validate_block_reads(lp).where(F.col("block_no").between(0, 47) & ~F.col("reason").eqNullSafe("no calendar day"))
     per_day = out.groupBy("meter_id", "day_key").count()
     assert per_day.where(F.col("count") != 48).count() == 0
     assert out.where((F.col("vee_flag") == "V") & F.col("reason").isNotNull()).count() == 0
+
+
+def test_upstream_rejections_and_undated_readings_are_not_accepted(spark):
+    rows = [("M", 20250101, 1, 1.0, "V", 1, T0), ("M", 20250101, 2, 7.0, "I", 1, T0), ("M", None, 3, 1.0, "V", 1, T0)]
+    got = {(r.day_key, r.block_no): (r.value, r.vee_flag, r.reason)
+           for r in validate_block_reads(spark.createDataFrame(rows, schemas.LP_READS)).collect()}
+    assert got[(20250101, 2)] == (1.0, "E", "rejected upstream") and got[(None, 3)] == (1.0, "I", "no calendar day")
+
+
+def test_one_high_register_does_not_reject_the_later_ones(spark):
+    rows = [("M", 20250101 + i, 1, value, "V", 1, T0) for i, value in enumerate([10.0, 9999.0, 11.0, 12.0])]
+    got = [r.reason for r in validate_daily_reads(spark.createDataFrame(rows, schemas.ED_READS)).orderBy("day_key").collect()]
+    assert got == [None, "register above the next one", None, None]
