@@ -238,7 +238,7 @@ def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with a single document, that with the least id, of all that are copies or similar."""
     keyed = with_keys(docs)
     best = text_classes(keyed, **options).where(F.col("first").eqNullSafe(F.col("class_id"))).select("key", "first")
-    kept = keyed.join(best, "key").where(F.col("doc_id").eqNullSafe(F.col("first")))
+    kept = keyed.drop("text").join(best, "key").where(F.col("doc_id").eqNullSafe(F.col("first")))
     return kept.dropDuplicates(["key"]).select("row.*")
 
 
