@@ -6,7 +6,7 @@ accepted, ``I`` rejected.  Both tables hold re-sent and repeated readings; a
 reading is *active* when ``record_status`` is 1.
 
 Deduplication keeps, per key, the accepted reading before a rejected one and
-then the earliest arrival.  It is a hash aggregation, not a sort of each key
+then the earliest arrival.  It is an aggregation, not a ranking of each key's rows
 (``gridspark.operators.best``), so a meter that replays its data is reduced on
 the map side.
 """
