@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm.tokens import TokenIds, default_ranks
+from gridspark.llm.tokens import END_MARK, TokenIds, default_ranks
 from gridspark.session import cut_lineage
 
 CAPACITY = 2048
@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, ranks_file: str | No
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = TokenIds(ranks_file or default_ranks())
+        ids_of = TokenIds(ranks_file or default_ranks(), marks=END_MARK)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -17,6 +17,10 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
 
+#: The mark between documents that the vocabulary knows as a single token.
+END_MARK = {"<|endoftext|>": 50256}
+
+
 class _NotAlone(Exception):
     """A part of a text that cannot be tokenised without its neighbours."""
 
@@ -28,15 +32,18 @@ class TokenIds(dict):
     before every single space between two other characters, and the ids of each part
     are kept for its next use.  A text with longer white space around a space is
     tokenised in one go.  The table is emptied when full; that costs time only.
+
+    ``marks`` are strings with an id of their own, wherever they stand in a text.
     """
 
-    def __init__(self, ranks_file: str, most: int = 300_000):
+    def __init__(self, ranks_file: str, most: int = 300_000, marks: dict[str, int] | None = None):
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.most = most
+        self.marks = list((marks or {}).items())
 
     def whole(self, text: str) -> bytes:
         return np.array(self.coder.encode_ordinary(text), "<u4").tobytes()
@@ -50,6 +57,9 @@ class TokenIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        for mark, number in self.marks:
+            if mark in text:
+                return np.uint32(number).astype("<u4").tobytes().join(map(self.of, text.split(mark)))
         first, *rest = text.split(" ")
         if rest and (not first or first[-1].isspace()):
             return self.whole(text)
