@@ -16,6 +16,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -98,3 +101,19 @@ def lowered(raw: np.ndarray) -> np.ndarray:
     # In UTF-8 the accented ones are 195 and a second byte from 128 to 158 (151 is a sign).
     capital[1:] |= (raw[:-1] == 195) & (raw[1:] >= 128) & (raw[1:] <= 158) & (raw[1:] != 151)
     return raw + capital.astype(np.uint8) * np.uint8(32)
+
+
+def shrunk(docs: DataFrame, column: str = "text") -> DataFrame:
+    """``docs`` with the texts of a column compressed (null: empty), for texts that a join has to move.
+
+    A text of a few thousand bytes takes about two thirds of the room that it takes in
+    Spark's own shuffle files; ``zstandard.ZstdDecompressor`` gives its bytes back.
+    """
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            texts = pa.array([pack((text.as_py() or "").encode()) for text in batch.column(column)], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index(column), column, texts)
+
+    return docs.mapInArrow(compress, StructType([StructField(f.name, BinaryType()) if f.name == column else f for f in docs.schema]))

@@ -24,11 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.llm.groups import whole_groups
-from gridspark.llm.text import mix, prefix_sums, slices, span_hashes, text_bytes
+from gridspark.llm.text import mix, prefix_sums, shrunk, slices, span_hashes, text_bytes
 from gridspark.session import cut_lineage
 
 WIDTH = 200
@@ -81,6 +82,23 @@ def anchored(docs: DataFrame, width: int, gram: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(find, "key long, start int, n int, anchor long, whole long")
 
 
+def with_pieces(texts: DataFrame, width: int) -> DataFrame:
+    """A row with its bytes (``piece``) for each of the ``runs`` of windows in compressed texts."""
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for key, text, runs in zip(batch.column("key"), batch.column("text"), batch.column("runs")):
+                raw, found = unpack(text.as_py()), runs.values
+                starts, n = found.field("start").to_pylist(), found.field("n").to_pylist()
+                yield pa.RecordBatch.from_arrays([
+                    pa.repeat(key, len(starts)), *(found.field(name) for name in ("start", "n", "anchor", "kinds")),
+                    pa.array([raw[a: a + m + width - 1] for a, m in zip(starts, n)], pa.binary())],
+                    ["key", "start", "n", "anchor", "kinds", "piece"])
+
+    return texts.select("key", "text", "runs").mapInArrow(take, "key long, start int, n int, anchor long, kinds long, piece binary")
+
+
 def window_hashes(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all windows of rows with their bytes (``piece``), the row of each and its place there."""
     pieces = rows.column("piece").to_pylist()
@@ -143,11 +161,7 @@ def repeated_runs(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Data
     # One row of each kind is enough to compare the others with.
     edges = rows.where((F.col("kinds") > 1) & F.struct("key", "start").eqNullSafe(F.col("first"))).groupBy("key").agg(
         F.collect_set(F.struct("start", "n", "anchor", "kinds")).alias("runs"))
-    piece = F.explode(F.transform("runs", lambda r: F.struct(
-        r["anchor"].alias("anchor"), r["kinds"].alias("kinds"), r["start"].alias("start"), r["n"].alias("n"),
-        F.substring(F.col("text").cast("binary"), r["start"] + 1, r["n"] + width - 1).alias("piece"))))
-    texts = docs.select("key", "text").join(edges, "key").dropDuplicates(["key"])
-    edges = cut_lineage(texts.select("key", piece.alias("run")).select("key", "run.*"))
+    edges = cut_lineage(with_pieces(shrunk(docs.select("key", "text")).join(edges, "key").dropDuplicates(["key"]), width))
     return rows.where("times > 1").select("key", "start", "n").unionByName(compared(edges, width)).distinct()
 
 
@@ -157,10 +171,11 @@ def remove_repeated(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Da
     runs = repeated_runs(keyed, width, gram).groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
             for text, found in zip(batch.column("text"), batch.column("runs")):
-                raw = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+                raw = np.frombuffer(unpack(text.as_py()), np.uint8)
                 depth = np.zeros(len(raw) + 1, np.int32)
                 if found.is_valid:
                     start = found.values.field("start").to_numpy()
@@ -174,7 +189,7 @@ def remove_repeated(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Da
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return keyed.join(runs, "key", "left").select("doc_id", "text", "runs").mapInArrow(
+    return shrunk(keyed).join(runs, "key", "left").select("doc_id", "text", "runs").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
