@@ -23,11 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.llm.groups import components, in_blocks, roots, whole_groups
-from gridspark.llm.text import BASE, mix, prefix_sums, slices, span_hashes, text_bytes, word_spans
+from gridspark.llm.text import BASE, mix, prefix_sums, shrunk, slices, span_hashes, text_bytes, word_spans
 from gridspark.session import cut_lineage
 
 SIMILARITY = 0.8
@@ -168,15 +169,17 @@ def shared_counts(text: np.ndarray, gram: np.ndarray, n: int) -> np.ndarray:
 def full_links(clustered: DataFrame, similarity: float, n: int) -> DataFrame:
     """For each text of a cluster the number of similar ones (``links``) and one text (``root``) it is connected with.
 
-    A text has a row for each pair of blocks; the links in them add up.
+    The texts come compressed.  One has a row for each pair of blocks; the links in them add up.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for table, starts in whole_groups(batches, ["cluster", "low", "high"]):
             keys, blocks = table.column("key").to_numpy(), table.column("block").to_numpy()
             out = []
             for a, b, low, high in zip(starts, starts[1:], table.column("low").to_numpy()[starts[:-1]], table.column("high").to_numpy()[starts[:-1]]):
-                text, gram = gram_sets(table.column("text").slice(a, b - a).combine_chunks(), n)
+                texts = pa.array([unpack(t.as_py()) for t in table.column("text").slice(a, b - a)], pa.large_binary())
+                text, gram = gram_sets(texts.cast(pa.large_string()), n)
                 size = np.bincount(text, minlength=b - a)
                 shared = shared_counts(text, gram, b - a)
                 alike = shared >= similarity * (size[:, None] + size - shared) - 1e-3
@@ -203,7 +206,7 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, n: int = WORD
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / SKETCH)
     clusters = components(sketch_links(members, least))
     members = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
-    clustered = docs.select("key", "text").join(members.select(F.col("node").alias("key"), F.col("root").alias("cluster")), "key")
+    clustered = shrunk(docs.select("key", "text")).join(members.select(F.col("node").alias("key"), F.col("root").alias("cluster")), "key")
     found = cut_lineage(full_links(clustered.dropDuplicates(["key"]), similarity, n).where("links > 0"))
     joined = components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
     return found.groupBy("key").agg(F.sum("links").alias("links")).join(

@@ -239,3 +239,9 @@ def test_empty_tables(spark, docs):
 
 def test_batches_without_text():
     assert similar.gram_sets(pa.array([None, ""], pa.string()))[0].size == 0
+
+
+def test_the_end_mark_in_a_text_is_a_single_token():
+    ids = TokenIds(default_ranks(), marks={"<|endoftext|>": 50256})
+    apart = np.concatenate([np.frombuffer(ids.of(t), "<u4") for t in ("one two ", " three")])
+    assert np.frombuffer(ids.of("one two <|endoftext|> three"), "<u4").tolist() == [*apart[:-1], 50256, apart[-1]]
