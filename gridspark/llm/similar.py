@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.llm.groups import components, in_blocks, roots, whole_groups
-from gridspark.llm.text import BASE, mix, prefix_sums, shrunk, slices, span_hashes, text_bytes, word_spans
+from gridspark.llm.text import BASE, mix, prefix_sums, restored, shrunk, slices, span_hashes, text_bytes, word_spans
 from gridspark.session import cut_lineage
 
 SIMILARITY = 0.8
@@ -241,8 +241,10 @@ def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with a single document, that with the least id, of all that are copies or similar."""
     keyed = with_keys(docs)
     best = text_classes(keyed, **options).where(F.col("first").eqNullSafe(F.col("class_id"))).select("key", "first")
-    kept = keyed.drop("text").join(best, "key").where(F.col("doc_id").eqNullSafe(F.col("first")))
-    return kept.dropDuplicates(["key"]).select("row.*")
+    rows = shrunk(keyed.select("key", "doc_id", F.col("row.text").alias("text"), F.col("row").dropFields("text").alias("row")))
+    kept = rows.join(best, "key").where(F.col("doc_id").eqNullSafe(F.col("first"))).dropDuplicates(["key"])
+    return restored(kept.select("row", "text")).select(
+        *((F.col("text") if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def join_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

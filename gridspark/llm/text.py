@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -104,16 +104,33 @@ def lowered(raw: np.ndarray) -> np.ndarray:
 
 
 def shrunk(docs: DataFrame, column: str = "text") -> DataFrame:
-    """``docs`` with the texts of a column compressed (null: empty), for texts that a join has to move.
+    """``docs`` with the texts of a column compressed, for texts that a join has to move; nulls stay.
 
     A text of a few thousand bytes takes about two thirds of the room that it takes in
-    Spark's own shuffle files; ``zstandard.ZstdDecompressor`` gives its bytes back.
+    Spark's own shuffle files.  ``restored`` gives the texts back.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor().compress
         for batch in batches:
-            texts = pa.array([pack((text.as_py() or "").encode()) for text in batch.column(column)], pa.binary())
+            texts = pa.array([pack(text.as_py().encode()) if text.is_valid else None for text in batch.column(column)], pa.binary())
             yield batch.set_column(batch.schema.get_field_index(column), column, texts)
 
-    return docs.mapInArrow(compress, StructType([StructField(f.name, BinaryType()) if f.name == column else f for f in docs.schema]))
+    return docs.mapInArrow(compress, retyped(docs, column, BinaryType()))
+
+
+def restored(docs: DataFrame, column: str = "text") -> DataFrame:
+    """``docs`` with the texts of a column as they were before ``shrunk``."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            texts = pa.array([unpack(text.as_py()).decode() if text.is_valid else None for text in batch.column(column)], pa.string())
+            yield batch.set_column(batch.schema.get_field_index(column), column, texts)
+
+    return docs.mapInArrow(expand, retyped(docs, column, StringType()))
+
+
+def retyped(docs: DataFrame, column: str, kind: DataType) -> StructType:
+    """The schema of ``docs`` with another type for one column."""
+    return StructType([StructField(f.name, kind) if f.name == column else f for f in docs.schema])
