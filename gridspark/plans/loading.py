@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from gridspark import schemas
 from gridspark.functions.dates import key_to_date
-from gridspark.sources.kept import log_run, read_kept, read_run, replace_table, write_run
+from gridspark.sources.kept import log_run, read_days, read_kept, read_run, replace_days, replace_table, write_run
 from gridspark.sources.tables import read_table_strict
 
 
@@ -168,7 +168,7 @@ def incremental_extract(
 ) -> DataFrame:
     """Append ``source`` rows to ``target`` in batches of increasing ``key``, resuming after a stop.
 
-    Each batch covers a fixed key range and is written as its own partition
+    Each batch begins at the next key there is, covers a range of keys and is written as its own partition
     (``key_batch``, the range start) with dynamic overwrite.  Only after the
     write commits is the batch appended to a small log beside the table
     (``<target>_batches``); that log is the durable mark.  A restart resumes
@@ -184,7 +184,7 @@ def incremental_extract(
     lo, hi = pending.agg(F.min(key), F.max(key)).first()
     if lo is not None:
         start = lo
-        while start <= hi:
+        while start is not None:
             # Keys only grow, so the last batch ends just past the highest key
             # seen: later rows start a new batch instead of being skipped.
             stop = min(start + ids_per_batch, hi + 1)
@@ -193,7 +193,7 @@ def incremental_extract(
             _write(batch, target, ["key_batch"])
             written = spark.read.schema(stored).parquet(target).where(F.col("key_batch") == start).count()
             spark.createDataFrame([(start, stop, written)], BATCH_LOG).write.mode("append").parquet(log_path)
-            start = stop
+            start = pending.where(F.col(key) >= stop).agg(F.min(key)).first()[0]
     return read_extract(spark, target, stored).select(*source.columns)
 
 
@@ -224,14 +224,15 @@ def merge_best_reads(
     """Merge readings into a deduplicated table partitioned by ``day_col``.
 
     Only the days present in ``new_rows`` are touched: their stored winners
-    and the new rows are ranked together and the day partitions replaced.
+    and the new rows are ranked together and written as a new run, which
+    counts for these days once it is logged.  A stop before that loses nothing.
     Keeping the best of winners equals ranking everything at once, so the
     table always equals a full recompute, whatever order rows arrive in and
     however often a batch is applied.
     """
     from gridspark.session import cut_lineage
 
-    current = _existing(spark, target, schema)
+    current = read_days(spark, target, schema, day_col)
     candidates = cut_lineage(best_fn(new_rows).select(*schema.fieldNames()))
     if current is not None:
         # The touched days are few (bounded by the calendar, not by the rows), so
@@ -242,9 +243,8 @@ def merge_best_reads(
             keep = keep | F.col(day_col).isNull()
         touched = current.where(keep)
         candidates = cut_lineage(_rank_again(candidates.unionByName(touched), best_fn, day_col))
-    merged = candidates.select(*schema.fieldNames())
-    _write(merged, target, [day_col])
-    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    replace_days(candidates.select(*schema.fieldNames()), target, day_col)
+    return read_days(spark, target, schema, day_col)
 
 
 def _rank_again(rows: DataFrame, best_fn, day_col: str) -> DataFrame:

@@ -6,6 +6,9 @@ take the last logged run of each batch.  So a repeated run replaces everything t
 earlier runs of its batch wrote, also on days for which it has no rows, and a run that
 stops before its entry changes nothing.  Files of replaced runs are left to the
 housekeeping of the storage.
+
+A table that is kept current day by day has a batch for each day: a run then holds all
+rows of the days that it touches, and counts for those days until a later run does.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +45,29 @@ def log_run(spark: SparkSession, path: str, run: str, batch: str = WHOLE_TABLE)
     entry.write.mode("append").parquet(_log_path(path))
 
 
+def _day_batch(day_col: str) -> Column:
+    return F.coalesce(F.col(day_col).cast("string"), F.lit("none"))
+
+
+def replace_days(df: DataFrame, path: str, day_col: str) -> None:
+    """Replace the days of ``df`` (a table already written or checkpointed) in the table at ``path``."""
+    run = write_run(df, path, [day_col])
+    days = df.select(_day_batch(day_col).alias(BATCH)).distinct()
+    # A single file, so that all days of the run count from the same moment.
+    days.select(BATCH, F.lit(run).alias(RUN), F.current_timestamp().alias("logged_at")).coalesce(1).write.mode(
+        "append").parquet(_log_path(path))
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType, day_col: str) -> DataFrame | None:
+    """Rows of the run that counts for their day; None before the first run."""
+    runs = current_runs(spark, path)
+    if runs is None:
+        return None
+    stored = T.StructType([*schema.fields, T.StructField(RUN, T.StringType())])
+    rows = spark.read.schema(stored).parquet(path).withColumn(BATCH, _day_batch(day_col))
+    return rows.join(runs, [BATCH, RUN], "left_semi").select(*schema.fieldNames())
+
+
 def current_runs(spark: SparkSession, path: str) -> DataFrame | None:
     """The run that counts for each batch; None before the first run."""
     try:

@@ -29,6 +29,7 @@ from gridspark.functions.dates import day_key
 from gridspark.operators.feeders import feeder_meters
 from gridspark.plans.loading import merge_best_reads
 from gridspark.plans.readings import best_block_reads
+from gridspark.sources.kept import read_days
 from gridspark.streaming.sources import stream_table
 
 # Files taken per micro-batch: a backlog is worked off in bounded batches.
@@ -96,7 +97,8 @@ def start_best_block_reads(spark: SparkSession, root: str, target: str, checkpoi
 
 def best_block_reads_table(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
     start_best_block_reads(spark, root, target, checkpoint).awaitTermination()
-    return _read_result(spark, target, BEST_BLOCKS)
+    kept = read_days(spark, target, BEST_BLOCKS, "day_key")
+    return kept if kept is not None else spark.createDataFrame([], BEST_BLOCKS)
 
 
 def start_feeder_block_reconciliation(spark: SparkSession, root: str, target: str, checkpoint: str,

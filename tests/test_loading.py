@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.plans import feeders, jobs, loading, readings, registry
-from gridspark.sources.kept import log_run, read_kept, write_run
+from gridspark.sources.kept import log_run, read_days, read_kept, replace_days, write_run
 from gridspark.sources.tables import SchemaMismatch, read_table
 from tests.conftest import data_dir
 from tests.helpers import rows, write_table
@@ -203,3 +203,25 @@ def test_a_reading_set_to_inactive_leaves_the_kept_table(spark, scratch_dir):
         write_table(spark, scratch_dir, "lp_reads", [("M", 20250101, 1, 1.0, "V", 1, t), ("M", 20250101, 2, 1.0, "V", status, t)])
         found = reports.best_block_reads(spark, scratch_dir).count()
     assert found == 1
+
+
+def test_extract_skips_ranges_without_ids(spark, scratch_dir):
+    # Two made-up rows, twenty million ids apart.
+    source = spark.createDataFrame([(1, "a"), (20_000_000, "b")], "id long, name string")
+    target = os.path.join(scratch_dir, "extract")
+    assert rows(loading.incremental_extract(spark, source, "id", target).collect()) == rows(source.collect())
+    assert spark.read.parquet(target + "_batches").count() == 2
+
+
+def test_a_merge_that_stops_before_its_log_entry_changes_nothing(spark, scratch_dir):
+    # Made-up readings on two days; only the second day is touched again.
+    t = dt.datetime(2025, 1, 1, 1)
+    columns = "meter_id string, day_key int, block_no int, vee_flag string, received_ts timestamp_ntz, kwh_import double"
+    target = os.path.join(scratch_dir, "best")
+    old = spark.createDataFrame([("M", 20250101, 1, "V", t, 1.0), ("M", 20250102, 1, "V", t, 2.0)], columns)
+    new = spark.createDataFrame([("M", 20250102, 1, "V", t, 3.0)], columns)
+    replace_days(old, target, "day_key")
+    write_run(new, target, ["day_key"])
+    assert rows(read_days(spark, target, old.schema, "day_key").collect()) == rows(old.collect())
+    replace_days(new, target, "day_key")
+    assert sorted(r.kwh_import for r in read_days(spark, target, old.schema, "day_key").collect()) == [1.0, 3.0]
