@@ -33,7 +33,7 @@ MONTH_END_END = dt.date(2025, 1, 2)
 BACKLOG_AS_OF = dt.datetime(2025, 1, 12, 0, 0, 0)
 
 # Bump when a stream's query changes shape, so old checkpoints are not reused.
-STREAM_VERSION = "v1"
+STREAM_VERSION = "v2"
 
 
 def _lake(spark: SparkSession, root: str) -> Lake:

@@ -1,7 +1,8 @@
 """Reading the operational tables.
 
 A table named ``t`` lives at ``<root>/t.parquet``, either a single Parquet
-file or a folder of them.  Tables are read with their declared schema
+file or a folder of them, or at ``<root>/t`` as the loaders write it: by day, so
+that reports on a few days read only these.  Tables are read with their declared schema
 (``gridspark.schemas``), so no schema inference runs and every report sees
 the same column types whatever the files were written with.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gridspark import schemas
+from gridspark.sources.kept import read_kept
 
 
 class SchemaMismatch(ValueError):
@@ -23,7 +25,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
+    """Read table ``name`` under ``root`` with its declared schema; a loaded table comes first."""
+    loaded = read_kept(spark, f"{root.rstrip('/')}/{name}", schemas.TABLES[name])
+    if loaded is not None:
+        return loaded
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 

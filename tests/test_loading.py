@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gridspark import schemas
+from gridspark import reports, schemas
 from gridspark.plans import feeders, jobs, loading, readings, registry
 from gridspark.sources.kept import log_run, read_days, read_kept, replace_days, write_run
 from gridspark.sources.tables import SchemaMismatch, read_table
@@ -225,3 +225,15 @@ def test_a_merge_that_stops_before_its_log_entry_changes_nothing(spark, scratch_
     assert rows(read_days(spark, target, old.schema, "day_key").collect()) == rows(old.collect())
     replace_days(new, target, "day_key")
     assert sorted(r.kwh_import for r in read_days(spark, target, old.schema, "day_key").collect()) == [1.0, 3.0]
+
+
+def test_reports_read_only_the_days_they_need_from_loaded_tables(spark, scratch_dir):
+    source = data_dir("sf0.01")
+    lake = os.path.join(scratch_dir, "lake")
+    loading.load_block_reads(spark, os.path.join(source, "lp_reads.parquet"), f"{lake}/lp_reads", f"{lake}/lp_rejected")
+    for name in ("meter_master", "hes_vendor"):
+        read_table(spark, source, name).write.parquet(f"{lake}/{name}.parquet")
+    loaded = reports.block_validity_by_vendor(spark, lake)
+    assert rows(loaded.collect()) == rows(reports.block_validity_by_vendor(spark, source).collect())
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert any("PartitionFilters" in line and "day_key" in line.split("PartitionFilters")[1].split("]")[0] for line in plan.splitlines())
