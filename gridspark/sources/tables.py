@@ -9,6 +9,7 @@ the same column types whatever the files were written with.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,11 +26,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema; a loaded table comes first."""
-    loaded = read_kept(spark, f"{root.rstrip('/')}/{name}", schemas.TABLES[name])
-    if loaded is not None:
+    """Read table ``name`` under ``root`` with its declared schema; without its files, the loaded table."""
+    try:
+        return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    except AnalysisException:
+        loaded = read_kept(spark, f"{root.rstrip('/')}/{name}", schemas.TABLES[name])
+        if loaded is None:
+            raise
         return loaded
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
 def _plain(t: T.DataType) -> str:
