@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.dates import as_date, calendar, day_keys_between, key_to_date, on_days
+from gridspark.functions.dates import as_date, calendar, day_keys_between, key_of, key_to_date, on_days
+from gridspark.operators.best import asc_nulls_last, best_per_key
 
 STOPPED = "BS"
 
@@ -158,8 +159,107 @@ def prepaid_duplicate_bills(prepaid_bills: DataFrame) -> DataFrame:
 
 
 
+def prepaid_billed_vs_metered(prepaid_accounts, prepaid_bills, ed_reads, start, end) -> DataFrame:
+    """Per prepaid meter: bills and energy billed in the period against the advance of its register.
+
+    The register is read at the midnights that start and end the period; without both
+    readings there is no advance.  A bill issued twice counts twice.
+    """
+    s, e = as_date(start), as_date(end)
+    closing = e + dt.timedelta(days=1)
+    billed = prepaid_bills.where(on_days("blissue_dt", s, e)).groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("bills"), F.sum("units_kwh").alias("billed_kwh"))
+    readings = ed_reads.where(
+        F.col("bill_date").isin(key_of(s), key_of(closing)) & (F.col("vee_flag") == "V")
+        & (F.col("record_status") == 1) & (F.col("d_type") == 1) & F.col("kwh_cum").isNotNull())
+    best = best_per_key(readings, ["meter_id", "bill_date"], asc_nulls_last("received_ts"), ["kwh_cum"])
+
+    def register(day: dt.date):
+        return F.max(F.when(F.col("bill_date") == key_of(day), F.col("kwh_cum")))
+
+    advance = best.groupBy("meter_id").agg((register(closing) - register(s)).alias("metered_kwh"))
+    return (
+        prepaid_accounts.select("meter_id").distinct()
+        .join(billed, "meter_id", "left").join(advance, "meter_id", "left")
+        .select(
+            "meter_id", F.coalesce("bills", F.lit(0)).cast("long").alias("bills"),
+            F.coalesce("billed_kwh", F.lit(0.0)).alias("billed_kwh"), "metered_kwh")
+        .withColumn("gap_kwh", F.round(F.col("billed_kwh") - F.col("metered_kwh"), 2))
+    )
+
+
+def prepaid_unbilled_causes(prepaid_accounts, prepaid_bills, ed_reads, ingest_log, start, end) -> DataFrame:
+    """For each live prepaid meter and day without a bill: where its daily reading got stuck.
+
+    The reading of a day is taken at the midnight that ends it.  How far it came is the
+    furthest stage with a trace of it: accepted readings, full staging, the head-end.
+    """
+    s, e = as_date(start), as_date(end)
+    meters = prepaid_accounts.groupBy("meter_id").agg(
+        F.to_date(F.min("create_date")).alias("since"),
+        F.max(F.coalesce(F.col("billing_status") == STOPPED, F.lit(False))).alias("stopped"))
+    live = meters.where(~F.col("stopped") & (F.col("since") <= F.lit(e)) & F.lit(s <= e)).select(
+        "meter_id", F.explode(F.sequence(F.greatest("since", F.lit(s)), F.lit(e))).alias("day"))
+    bills = prepaid_bills.where(
+        on_days("blissue_dt", s, e) & (F.col("blissue_dt") == F.to_date("blissue_dt").cast("timestamp_ntz"))
+    ).select("meter_id", F.to_date("blissue_dt").alias("day"))
+
+    first, last = s + dt.timedelta(days=1), e + dt.timedelta(days=1)
+    accepted = ed_reads.where((F.col("vee_flag") == "V") & day_keys_between("bill_date", first, last)).select(
+        "meter_id", key_to_date("bill_date").alias("taken"), F.lit(3).alias("stage"))
+    success = F.col("status") == "Success"
+    stage = F.when((F.col("stage") == "MDMS") & success & (F.col("status_message") == "Successfully Completed"), 2).when(
+        (F.col("stage") == "HES") & success, 1)
+    received = ingest_log.where((F.col("profile") == "ED") & on_days("meter_time", first, last)).select(
+        "meter_id", F.to_date("meter_time").alias("taken"), stage.alias("stage")).where(F.col("stage").isNotNull())
+    reached = accepted.unionByName(received).groupBy("meter_id", F.date_sub("taken", 1).alias("day")).agg(
+        F.max("stage").alias("stage"))
+    stuck = F.when(F.col("stage") == 3, "BILLING").when(F.col("stage") == 2, "VALIDATION").when(
+        F.col("stage") == 1, "STAGING").otherwise("HEADEND")
+    return live.join(bills, ["meter_id", "day"], "left_anti").join(reached, ["meter_id", "day"], "left").select(
+        "day", "meter_id", stuck.alias("stuck_at"))
+
+
 # -- reference SQL (DuckDB), each for the report's default parameters --------------------
 
+PREPAID_BILLED_VS_METERED_SQL = """
+WITH reg AS (
+  SELECT meter_id, bill_date, kwh_cum FROM ed_reads
+  WHERE vee_flag = 'V' AND record_status = 1 AND d_type = 1 AND kwh_cum IS NOT NULL AND bill_date IN (20241229, 20250105)
+  QUALIFY row_number() OVER (PARTITION BY meter_id, bill_date ORDER BY received_ts NULLS LAST, kwh_cum) = 1
+), b AS (
+  SELECT meter_id, count(*) AS bills, sum(units_kwh) AS kwh FROM prepaid_bills
+  WHERE CAST(blissue_dt AS DATE) BETWEEN DATE '2024-12-29' AND DATE '2025-01-04' GROUP BY meter_id
+)
+SELECT a.meter_id, coalesce(b.bills, 0) AS bills, coalesce(b.kwh, 0) AS billed_kwh, c.kwh_cum - o.kwh_cum AS metered_kwh,
+       round(coalesce(b.kwh, 0) - (c.kwh_cum - o.kwh_cum), 2) AS gap_kwh
+FROM (SELECT DISTINCT meter_id FROM prepaid_accounts) a
+LEFT JOIN b USING (meter_id)
+LEFT JOIN reg o ON o.meter_id = a.meter_id AND o.bill_date = 20241229
+LEFT JOIN reg c ON c.meter_id = a.meter_id AND c.bill_date = 20250105
+"""
+
+PREPAID_UNBILLED_CAUSES_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM unnest(generate_series(TIMESTAMP '2024-12-29', TIMESTAMP '2025-01-04', INTERVAL 1 DAY)) t(d)
+), live AS (
+  SELECT DISTINCT d.day, a.meter_id FROM days d JOIN prepaid_accounts a ON a.create_date < CAST(d.day + 1 AS TIMESTAMP)
+  WHERE a.meter_id NOT IN (SELECT meter_id FROM prepaid_accounts WHERE billing_status = 'BS')
+)
+SELECT day, meter_id, CASE
+  WHEN EXISTS (SELECT 1 FROM ed_reads r WHERE r.meter_id = live.meter_id AND r.vee_flag = 'V'
+    AND r.bill_date = CAST(strftime(live.day + 1, '%Y%m%d') AS INTEGER)) THEN 'BILLING'
+  WHEN EXISTS (SELECT 1 FROM ingest_log i WHERE i.meter_id = live.meter_id AND i.profile = 'ED' AND i.stage = 'MDMS'
+    AND i.status = 'Success' AND i.status_message = 'Successfully Completed'
+    AND CAST(i.meter_time AS DATE) = live.day + 1) THEN 'VALIDATION'
+  WHEN EXISTS (SELECT 1 FROM ingest_log i WHERE i.meter_id = live.meter_id AND i.profile = 'ED' AND i.stage = 'HES'
+    AND i.status = 'Success' AND CAST(i.meter_time AS DATE) = live.day + 1) THEN 'STAGING'
+  ELSE 'HEADEND' END AS stuck_at
+FROM live
+WHERE NOT EXISTS (SELECT 1 FROM prepaid_bills b WHERE b.meter_id = live.meter_id AND b.blissue_dt = CAST(live.day AS TIMESTAMP))
+"""
+
 _READINGS = """reads AS (
   SELECT DISTINCT meter_id,
          CAST(try_strptime(CAST(bill_date AS VARCHAR), '%Y%m%d') AS TIMESTAMP) AS read_ts

@@ -6,6 +6,8 @@
   commercial loss, or missing data.
 * ``register_vs_block_energy`` -- per meter and day, the advance of the daily
   register against the sum of that day's half-hour blocks.
+* ``feeder_loss_outliers`` -- feeders and days whose loss between the feeder and its
+  own transformers stands far above the week before.
 * ``meter_kind_coverage`` -- per day and meter kind, registered meters against
   those that reported accepted blocks.
 
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.dates import as_date, day_key, day_keys_between, key_to_date
+from gridspark.operators.best import asc_nulls_last, best_per_key
 from gridspark.operators.hierarchy import feeder_above
 from gridspark.operators.joins import broadcast_if_small
 from gridspark.plans.readings import best_block_reads, best_daily_reads
@@ -77,6 +80,51 @@ def feeder_energy_balance(lp_reads: DataFrame, network_hierarchy: DataFrame, sta
 
 _NAMES = {"F": "feeder", "T": "transformer", "C": "consumer"}
 
+#: Days before that make a feeder's usual loss, how many of them are needed, and percentage points above it that stand out.
+USUAL_DAYS, LEAST_DAYS, FAR_ABOVE = 7, 3, 10
+
+
+def feeder_loss_outliers(lp_reads: DataFrame, network_hierarchy: DataFrame, start, end) -> DataFrame:
+    """Feeders and days whose feeder-to-transformer loss is at least ten points above its median of the week before.
+
+    Transformers are those placed directly under the feeder.  Days before ``start``
+    count for the usual loss.
+    """
+    s, e = as_date(start), as_date(end)
+    readings = lp_reads.where(
+        (F.col("vee_flag") == "V") & (F.col("record_status") == 1) & F.col("block_no").between(0, 47)
+        & (F.col("kwh_import") >= 0) & (F.col("kwh_import") < IMPLAUSIBLE_KWH)
+        & day_keys_between("day_key", s - dt.timedelta(days=USUAL_DAYS), e))
+    listed = network_hierarchy.where((F.col("record_status") == 1) & F.col("meter_id").isNotNull())
+    feeders = listed.where(F.col("element_type") == "F").select(F.col("element_code").alias("feeder_code"), "meter_id")
+    transformers = (
+        listed.where(F.col("element_type") == "T").select(F.col("parent_code").alias("feeder_code"), "meter_id")
+        .join(feeders.select("feeder_code").distinct(), "feeder_code", "left_semi"))
+    sides = broadcast_if_small(
+        feeders.withColumn("side", F.lit("F")).unionByName(transformers.withColumn("side", F.lit("T"))).distinct())
+    best = best_per_key(readings, ["meter_id", "day_key", "block_no"], asc_nulls_last("received_ts"), ["kwh_import"])
+    energy = best.groupBy("meter_id", "day_key").agg(F.sum("kwh_import").alias("kwh"))
+
+    def total(side: str) -> Column:
+        return _kwh(F.sum(F.when(F.col("side") == side, F.col("kwh"))))
+
+    losses = (
+        energy.join(sides, "meter_id").groupBy("feeder_code", "day_key")
+        .agg(total("F").alias("feeder_kwh"), total("T").alias("transformer_kwh"))
+        .withColumn("day", key_to_date("day_key"))
+        .where((F.col("feeder_kwh") > 0) & F.col("transformer_kwh").isNotNull() & F.col("day").isNotNull())
+        .withColumn("loss_pct", 100 * (F.col("feeder_kwh") - F.col("transformer_kwh")) / F.col("feeder_kwh"))
+    )
+    week_before = Window.partitionBy("feeder_code").orderBy(F.unix_date("day")).rangeBetween(-USUAL_DAYS, -1)
+    before, n = F.col("before"), F.size("before")  # at most one value for each day of the week
+    middle = (F.get(before, F.floor((n - 1) / 2).cast("int")) + F.get(before, F.floor(n / 2).cast("int"))) / 2
+    return (
+        losses.withColumn("before", F.sort_array(F.collect_list("loss_pct").over(week_before)))
+        .withColumn("usual_loss_pct", F.when(n >= LEAST_DAYS, middle))
+        .where((F.col("day") >= F.lit(s)) & (F.col("loss_pct") - F.col("usual_loss_pct") >= FAR_ABOVE))
+        .select("feeder_code", "day_key", "feeder_kwh", "transformer_kwh", "loss_pct", "usual_loss_pct")
+    )
+
 
 def register_vs_block_energy(lp_reads: DataFrame, ed_reads: DataFrame, start, end) -> DataFrame:
     """Per meter and day: register advance over the day against the sum of its accepted blocks.
@@ -204,6 +252,34 @@ SELECT adv.meter_id, adv.day_key, round(adv.register_kwh, 6) AS register_kwh, ro
 FROM adv JOIN energy e ON e.meter_id = adv.meter_id AND e.day_key = adv.day_key
 """
 
+FEEDER_LOSS_OUTLIERS_SQL = """
+WITH best AS (
+  SELECT meter_id, day_key, kwh_import FROM lp_reads
+  WHERE vee_flag = 'V' AND record_status = 1 AND block_no BETWEEN 0 AND 47 AND kwh_import >= 0 AND kwh_import < 10000
+    AND day_key BETWEEN 20241215 AND 20250111
+  QUALIFY row_number() OVER (PARTITION BY meter_id, day_key, block_no ORDER BY received_ts NULLS LAST, kwh_import) = 1
+), energy AS (SELECT meter_id, day_key, sum(kwh_import) AS kwh FROM best GROUP BY ALL),
+h AS (SELECT * FROM network_hierarchy WHERE record_status = 1 AND meter_id IS NOT NULL),
+f AS (
+  SELECT element_code AS feeder_code, day_key, round(sum(kwh), 6) AS feeder_kwh
+  FROM (SELECT DISTINCT element_code, meter_id FROM h WHERE element_type = 'F') JOIN energy USING (meter_id) GROUP BY ALL
+), t AS (
+  SELECT parent_code AS feeder_code, day_key, round(sum(kwh), 6) AS transformer_kwh
+  FROM (SELECT DISTINCT parent_code, meter_id FROM h WHERE element_type = 'T') JOIN energy USING (meter_id) GROUP BY ALL
+), loss AS (
+  SELECT *, 100 * (feeder_kwh - transformer_kwh) / feeder_kwh AS loss_pct,
+         CAST(strptime(CAST(day_key AS VARCHAR), '%Y%m%d') AS DATE) AS day
+  FROM f JOIN t USING (feeder_code, day_key) WHERE feeder_kwh > 0
+), usual AS (
+  SELECT a.feeder_code, a.day_key, median(b.loss_pct) AS usual_loss_pct
+  FROM loss a JOIN loss b ON b.feeder_code = a.feeder_code AND b.day BETWEEN a.day - 7 AND a.day - 1
+  GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT feeder_code, day_key, feeder_kwh, transformer_kwh, loss_pct, usual_loss_pct
+FROM loss JOIN usual USING (feeder_code, day_key)
+WHERE day_key >= 20241222 AND loss_pct - usual_loss_pct >= 10
+"""
+
 METER_KIND_COVERAGE_SQL = """
 WITH cur AS (
   SELECT meter_id, meter_kind, installed_ts FROM (

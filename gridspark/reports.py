@@ -36,8 +36,8 @@ BACKLOG_AS_OF = dt.datetime(2025, 1, 12, 0, 0, 0)
 STREAM_VERSION = "v2"
 
 
-def _lake(spark: SparkSession, root: str) -> Lake:
-    return Lake(spark, root)
+def _lake(spark: SparkSession, root: str | Lake) -> Lake:
+    return root if isinstance(root, Lake) else Lake(spark, root)
 
 
 def _out(spark: SparkSession, job: str, root: str, table: str) -> str:
@@ -299,6 +299,17 @@ def prepaid_unbilled_meters(spark, root, start=WEEK_START, end=WEEK_END) -> Data
     return billing.prepaid_unbilled_meters(lake.prepaid_accounts, lake.ed_reads, lake.prepaid_bills, start, end)
 
 
+def prepaid_billed_vs_metered(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
+    lake = _lake(spark, root)
+    return billing.prepaid_billed_vs_metered(lake.prepaid_accounts, lake.prepaid_bills, lake.ed_reads, start, end)
+
+
+def prepaid_unbilled_causes(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
+    lake = _lake(spark, root)
+    return billing.prepaid_unbilled_causes(
+        lake.prepaid_accounts, lake.prepaid_bills, lake.ed_reads, lake.ingest_log, start, end)
+
+
 def prepaid_accounts_by_creation_day(spark, root) -> DataFrame:
     return billing.prepaid_accounts_by_creation_day(_lake(spark, root).prepaid_accounts)
 
@@ -331,6 +342,13 @@ def feeder_energy_balance(spark, root, start=WEEK_START, end=WEEK_END) -> DataFr
     return energy.feeder_energy_balance(lake.lp_reads, lake.network_hierarchy, start, end)
 
 
+def feeder_loss_outliers(spark, root, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    from gridspark.plans import energy
+
+    lake = _lake(spark, root)
+    return energy.feeder_loss_outliers(lake.lp_reads, lake.network_hierarchy, start, end)
+
+
 def register_vs_block_energy(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     from gridspark.plans import energy
 
@@ -379,6 +397,17 @@ def meter_registry_current(spark, root) -> DataFrame:
         spark, _lake(spark, root).meter_master, target, registry.meter_registry_current, schemas.METER_MASTER)
 
 
+def meter_registry_history(spark, root) -> DataFrame:
+    """Add the registry extract to the registrations seen so far and write the periods that they make.
+
+    All registrations are kept, so one that arrives late splits the period it falls into.
+    """
+    target = _out(spark, "meter_registry_history", root, "meter_master")
+    seen = loading.upsert_latest(
+        spark, _lake(spark, root).meter_master, f"{target}/registrations", registry.registrations, schemas.METER_MASTER)
+    return replace_table(registry.meter_registry_history(seen), f"{target}/periods")
+
+
 def meters_with_multiple_vendors(spark, root) -> DataFrame:
     return registry.meters_with_multiple_vendors(_lake(spark, root).meter_master)
 
@@ -387,12 +416,16 @@ def event_meters_by_day_and_code(spark, root, start=WEEK_START, end=WEEK_END) ->
     return events.event_meters_by_day_and_code(_lake(spark, root).meter_event_log, start, end)
 
 
+def power_outage_periods(spark, root) -> DataFrame:
+    return events.power_outage_periods(_lake(spark, root).meter_event_log)
+
+
 def event_date_mismatches(spark, root) -> DataFrame:
     return events.event_date_mismatches(_lake(spark, root).meter_event_log)
 
 
 def storage_footprint(spark, root) -> DataFrame:
-    return storage.storage_footprint(spark, root)
+    return storage.storage_footprint(spark, _lake(spark, root).root)
 
 
 def table_storage_breakdown(spark, root) -> DataFrame:
