@@ -140,6 +140,18 @@ def test_leaks_are_found_also_reworded(spark, docs):
     assert leaks.without_leaks(all_docs, benchmark.limit(0)).count() == all_docs.count()
 
 
+def test_long_items_are_found_whole(spark):
+    # Without a sentence end, so that the last sentence is all of the item.
+    item = prose(31, 400).replace(".", "")
+    words = item.split()
+    texts = {
+        1: prose(32, 300) + " " + item + " " + prose(33, 200), 2: item,
+        3: prose(34, 90) + " " + " ".join(words[:180]) + " " + prose(35, 500)}
+    benchmark = spark.createDataFrame([(1, item), (2, prose(36, 20))], "item_id long, text string")
+    found = by_id(leaks.find_leaks(spark.createDataFrame([(i, t, "x") for i, t in texts.items()], DOCS), benchmark), "leaked_items")
+    assert found == {1: ([1],), 2: ([1],), 3: ([],)}
+
+
 def test_common_subsequence():
     assert leaks.common_words([1, 2, 3, 4], [9, 1, 3, 2, 4, 4]) == 3 and leaks.common_words([1], []) == 0
 
