@@ -2,8 +2,8 @@
 
 Each text is the set of its n-grams.  In every run a set samples about one of its
 n-grams, so that similar sets often sample the same one and land in one bucket.
-Buckets that are still large are split again by what their members sampled in
-another run.  Members of a bucket are compared by short sketches; a single run finds
+Large buckets are split by the smallest hash of their members' n-grams, another hash
+in each run, so that no run shares its luck with the others.  Members of a bucket are compared by short sketches; a single run finds
 a pair with a fair chance, and all runs together with near certainty.
 
 Texts that sketches link are gathered in clusters, and in these every pair is
@@ -35,8 +35,7 @@ SIMILARITY = 0.8
 WORDS = 5
 #: Chance to find a pair that is just similar enough.
 RECALL = 0.999
-#: Times that a large bucket is split, and the size from which it is large.
-SPLITS = 1
+#: Size from which a bucket is large.
 LARGE = 1024
 #: Texts of a cluster whose full sets a task holds at a time.
 TOGETHER = 256
@@ -46,12 +45,13 @@ SKETCH = 64
 BITS = 44
 
 
-def runs_needed(recall: float = RECALL, splits: int = SPLITS) -> int:
+def runs_needed(recall: float = RECALL, similarity: float = SIMILARITY) -> int:
     """Runs after which a pair in large buckets is found with the given chance.
 
-    A run samples a shared n-gram with chance 1 - 1/e, and once more for each split.
+    A run samples a shared n-gram with chance 1 - 1/e, and the smallest hashes of two
+    sets are the same as often as the sets are similar.
     """
-    found = (1 - math.exp(-1)) ** (1 + splits)
+    found = (1 - math.exp(-1)) * similarity
     return math.ceil(math.log(1 - recall) / math.log(1 - found))
 
 
@@ -76,7 +76,7 @@ def gram_sets(column: pa.Array, n: int = WORDS) -> tuple[np.ndarray, np.ndarray]
 
 
 def sampled(docs: DataFrame, runs: int, similarity: float, n: int) -> DataFrame:
-    """One row for each distinct text with a word: ``key``, ``sketch`` and the n-grams sampled in each run."""
+    """One row for each distinct text with a word: ``key``, ``sketch``, a smallest hash for each run (``least``) and the n-grams sampled in it."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1, runs + SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -95,38 +95,35 @@ def sampled(docs: DataFrame, runs: int, similarity: float, n: int) -> DataFrame:
                 order = np.argsort(owner, kind="stable")
                 bounds = np.append(0, np.cumsum(np.bincount(owner, minlength=len(first)))).astype(np.int32)
                 short = (gram ^ (gram >> np.uint64(12))).astype(np.uint32)
-                sketch = np.empty((len(first), SKETCH), np.uint8)
+                sketch, smallest = np.empty((len(first), SKETCH), np.uint8), np.empty((len(first), runs), np.uint32)
                 for i, seed in enumerate(seeds[runs:]):
                     least = np.minimum.reduceat(short * np.uint32(seed & np.uint64(0xFFFFFFFF)), first)
+                    if i < runs:
+                        smallest[:, i] = least
                     sketch[:, i] = (least * np.uint32(0x9E3779B1)) >> np.uint32(24)
                 yield pa.RecordBatch.from_arrays([
                     part.column("key").take(pa.array(text[first])),
                     pa.array([row.tobytes() for row in sketch], pa.binary()),
+                    pa.ListArray.from_arrays(np.arange(0, smallest.size + 1, runs, dtype=np.int32), pa.array(smallest.ravel().view(np.int32))),
                     pa.ListArray.from_arrays(bounds, pa.array(run[order].astype(np.int32))),
                     pa.ListArray.from_arrays(bounds, pa.array(gram[picked][order].astype(np.int64))),
-                ], ["key", "sketch", "run", "gram"])
+                ], ["key", "sketch", "least", "run", "gram"])
 
-    rows = docs.select("key", "text").mapInArrow(sample, "key long, sketch binary, run array<int>, gram array<long>")
-    return rows.groupBy("key").agg(*(F.first(c).alias(c) for c in ("sketch", "run", "gram")))
+    rows = docs.select("key", "text").mapInArrow(sample, "key long, sketch binary, least array<int>, run array<int>, gram array<long>")
+    return rows.groupBy("key").agg(*(F.first(c).alias(c) for c in ("sketch", "least", "run", "gram")))
 
 
-def buckets(texts: DataFrame, runs: int) -> DataFrame:
-    """Texts (``key``) in each ``bucket`` of two or more; large buckets are split up to SPLITS times."""
-    picks = cut_lineage(texts.select("key", F.explode(F.arrays_zip("run", "gram")).alias("pick")).select(
-        "key", F.col("pick.run").alias("run"), F.col("pick.gram").alias("gram")))
-    rows = picks.select("key", "run", F.xxhash64("run", "gram").alias("bucket"))
-    done = None
-    for depth in range(SPLITS + 1):
+def buckets(texts: DataFrame) -> DataFrame:
+    """Texts (``key``) in each ``bucket`` of two or more; large buckets are split once."""
+
+    def shared(rows: DataFrame) -> DataFrame:
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        rows = cut_lineage(rows.join(sizes, "bucket"))
-        last = depth == SPLITS
-        ready = rows if last else rows.where(F.col("size") <= LARGE)
-        done = ready.select("bucket", "key") if done is None else done.unionByName(ready.select("bucket", "key"))
-        if not last:
-            again = picks.select("key", ((F.col("run") - depth - 1 + runs) % runs).alias("run"), F.col("gram").alias("next"))
-            rows = rows.where(F.col("size") > LARGE).join(again, ["key", "run"]).select(
-                "key", "run", F.xxhash64("bucket", "next").alias("bucket"))
-    return done
+        return cut_lineage(rows.join(sizes, "bucket"))
+
+    picks = texts.select("key", "least", F.explode(F.arrays_zip("run", "gram")).alias("pick"))
+    rows = shared(picks.select("key", F.xxhash64("pick.run", "pick.gram").alias("bucket"), F.get("least", F.col("pick.run")).alias("least")))
+    split = shared(rows.where(F.col("size") > LARGE).select("key", F.xxhash64("bucket", "least").alias("bucket")))
+    return rows.where(F.col("size") <= LARGE).select("bucket", "key").unionByName(split.select("bucket", "key"))
 
 
 def sketch_links(members: DataFrame, least: float) -> DataFrame:
@@ -199,9 +196,9 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, n: int = WORD
 
     ``docs`` has ``text`` and its ``key``, equal for equal texts.
     """
-    runs = runs_needed(recall)
+    runs = runs_needed(recall, similarity)
     texts = cut_lineage(sampled(docs, runs, similarity, n))
-    members = buckets(texts, runs).join(texts.select("key", "sketch"), "key")
+    members = buckets(texts).join(texts.select("key", "sketch"), "key")
     # Four standard deviations below the similarity asked for: what sketches let through is compared in full.
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / SKETCH)
     clusters = components(sketch_links(members, least))

@@ -97,6 +97,18 @@ def test_a_group_larger_than_a_block_keeps_its_links(spark, monkeypatch):
     assert {r.class_id for r in found} == {0} and sum(r.n_links for r in found) == sum(jaccard_links(set(texts)).values())
 
 
+def test_pairs_in_large_buckets_are_found_as_often_as_stated(spark, monkeypatch):
+    monkeypatch.setattr(similar, "LARGE", 1)
+    n = 4000
+    texts = [prose(i, 44) for i in range(n)]
+    # 32 of 40 n-grams are shared.
+    rows = [(2 * i + j, " ".join(t.split()[: 44 - 8 * j])) for i, t in enumerate(texts) for j in (0, 1)]
+    texts = similar.sampled(spark.createDataFrame(rows, "key long, text string"), similar.runs_needed(), 0.8, 5)
+    found = similar.buckets(texts.localCheckpoint())
+    missed = n - found.select("key").distinct().count() / 2
+    assert missed <= 0.002 * n
+
+
 def test_repeated_windows_against_every_window(docs):
     width, gram = 24, 8
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
