@@ -3,8 +3,12 @@
 Rules decide the urls that they fit.  For all others the host decides: trust flows
 along links from hosts whose pages the rules allow (personalised PageRank), distrust
 flows against them from hosts whose pages they block, since linking to a bad host
-speaks against the one that links.  A host is blocked when distrust outweighs its
-trust and its share of pages that no rule judges.
+speaks against the one that links.  Distrust is shared out by the links of the host that
+receives it, so a bad host speaks against each that links to it, however many these are.
+
+Of the pages that no rule judges, as many count as bad as distrust makes up of what the
+links would bring if every host were bad.  A host is blocked when its bad pages outweigh
+its trust and the other pages that no rule judges.
 
 Pages are reduced to one row for each host, and links to one row for each pair of
 hosts, before anything is joined.  Only built-in column functions are used.
@@ -67,8 +71,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Personalised PageRank of ``seeds`` (host, seed) along ``edges`` (source, target, weight).
 
-    The weights of a source add up to one, so what still moves shrinks by DAMPING
-    each time and the loop ends by itself.
+    The weights add up to one for each source, or for each target.  So what still moves
+    shrinks by DAMPING each time, in all or at most for each host, and the loop ends by itself.
     """
     scores = cut_lineage(seeds.select("host", (F.col("seed") * (1 - DAMPING)).alias("score")))
     moving = scores.where("score > 0")
@@ -91,18 +95,23 @@ def host_verdicts(pages: DataFrame) -> DataFrame:
         F.avg(F.coalesce((F.col("found.verdict") == "block").cast("double"), F.lit(0.0))).alias("denied")))
     links = cut_lineage(host_links(pages))
 
-    def edges(source: str, target: str) -> DataFrame:
-        total = links.groupBy(source).agg(F.sum("links").alias("total"))
-        return cut_lineage(links.join(total, source).select(
-            F.col(source).alias("source"), F.col(target).alias("target"), (F.col("links") / F.col("total")).alias("weight")))
-
-    trust = spread(hosts.select("host", F.col("allowed").alias("seed")), edges("source", "target"))
-    distrust = spread(hosts.select("host", F.col("denied").alias("seed")), edges("target", "source"))
+    total = links.groupBy("source").agg(F.sum("links").alias("total"))
+    edges = cut_lineage(links.join(total, "source").select("source", "target", (F.col("links") / F.col("total")).alias("weight")))
+    against = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
+    trust = spread(hosts.select("host", F.col("allowed").alias("seed")), edges)
+    distrust = spread(hosts.select("host", F.col("denied").alias("seed")), against)
+    every = hosts.select("host").union(edges.select("target")).distinct()
+    most = spread(every.withColumn("seed", F.lit(1.0)), against)
+
+    own, unjudged = 1 - DAMPING, 1 - F.col("allowed") - F.col("denied")
+    # Nothing but rounding is left of a host without links.
+    bad = F.when(F.col("most") - own > 1e-9, (F.col("distrust") - own * F.col("denied")) / (F.col("most") - own)).otherwise(0.0)
     return (
         hosts.join(trust.withColumnRenamed("score", "trust"), "host", "left")
         .join(distrust.withColumnRenamed("score", "distrust"), "host", "left")
+        .join(most.withColumnRenamed("score", "most"), "host", "left")
         .select("host", "trust", "distrust", (
-            F.col("distrust") > F.col("trust") + (1 - DAMPING) * (1 - F.col("allowed") - F.col("denied"))).alias("blocked"))
+            own * (F.col("denied") + unjudged * bad) > F.col("trust") + own * unjudged * (1 - bad)).alias("blocked"))
     )
 
 

@@ -220,7 +220,16 @@ def test_trust_and_distrust_follow_links(spark):
     found = links.host_verdicts(table.withColumn("found", links.fitting_rule(F.col("host"), F.col("path"))))
     scores = {r.host: r for r in found.collect()}
     assert scores["friend.org"].trust > scores["alone.org"].trust == 0 and scores["ring.org"].distrust > 0
-    assert {h for h, r in scores.items() if r.blocked} == {"bad.net"} and "" not in scores
+    assert {h for h, r in scores.items() if r.blocked} == {"bad.net", "ring.org"} and "" not in scores
+
+
+def test_a_link_farm_of_any_size_is_blocked(spark):
+    farm = [(f"farm{i}.org", '<a href="http://bad.net/">', None) for i in range(50)]
+    mixed = "".join(f'<a href="http://other{i}.org/">' for i in range(9)) + '<a href="http://bad.net/">'
+    rows = [*farm, ("bad.net", "", ("block", "")), ("mixed.org", mixed, None), ("other1.org", "", None)]
+    pages_of = spark.createDataFrame(rows, "host string, html string, found struct<verdict:string,rule:string>")
+    blocked = {r.host for r in links.host_verdicts(pages_of).where("blocked").collect()}
+    assert blocked == {"bad.net", *(host for host, _, _ in farm)}
 
 
 def test_token_ids_are_those_of_the_whole_text():
