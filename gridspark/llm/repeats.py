@@ -5,9 +5,9 @@ capitals; a cut with only a few words up to the next one is passed over.  What s
 around a unit has no say in where it is cut, so a passage yields the same units
 wherever it was pasted.  Units are compared by hashes of their words in small letters.
 
-The first occurrence by ``doc_id`` and place is kept.  Later ones go if, with the
-repeated units next to them, they come to at least ``least_words`` words: headings and
-licence lines are too short to be worth a hole in a text.
+The first occurrence by ``doc_id`` and place is kept and every later one goes, whole lines
+of any length too.  Only a short beginning of a line ("The", before a name) is no passage
+of its own: it goes together with what follows it.
 
 Only digests and positions are grouped; the removed stretches are reported as offsets
 (code points) into the original text.  Null texts count as empty.  Rows equal in id and
@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from gridspark.llm.text import lowered, prefix_sums, slices, span_hashes, text_bytes, word_spans
 
-LEAST_WORDS = 15
 #: Words that a unit has at least, unless its text or line ends.
 UNIT = 6
+#: Characters from which the beginning of a line is a passage of its own, whatever its words.
+BEGINNING = 30
 
 
-def cuts(raw: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The words with which units begin."""
+def cuts(raw: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words with which units begin, and whether a line begins there too."""
     lines = np.cumsum(raw == 10)
     text = np.searchsorted(starts, begin, side="right") - 1
     # A word in small letters differs from itself where it begins with a capital.
@@ -44,11 +45,15 @@ def cuts(raw: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray
     soft[1:] |= np.isin(raw[end[:-1] - 1], [ord(c) for c in ".!?"])
     at = np.flatnonzero(hard | soft)
     room = np.diff(np.append(at, len(begin))) >= UNIT
-    return at[hard[at] | room]
+    at = at[hard[at] | room]
+    return at, hard[at]
 
 
 def units(docs: DataFrame) -> DataFrame:
-    """Units of every text: ``digest``, ``place`` in the text, ``start`` and ``end`` in code points, ``words``."""
+    """Units of every text: ``digest``, ``place`` in the text, ``start`` and ``end`` in code points.
+
+    ``opens`` tells short beginnings of lines that go on.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,35 +62,38 @@ def units(docs: DataFrame) -> DataFrame:
                 begin, end = word_spans(raw)
                 if not len(begin):
                     continue
-                first = cuts(raw, starts, begin, end)
+                first, line = cuts(raw, starts, begin, end)
                 after = np.append(first[1:], len(begin))
                 digest = span_hashes(prefix_sums(span_hashes(prefix_sums(lowered(raw)), begin, end)), first, after)
                 text = np.searchsorted(starts, begin[first], side="right") - 1
                 points = np.append(0, np.cumsum((raw & 0xC0) != 0x80))
+                start, stop = points[begin[first]], points[end[after - 1]]
+                opens = line & ~np.append(line[1:], True) & (after - first < UNIT) & (stop - start < BEGINNING)
                 place = np.arange(len(first)) - np.searchsorted(text, text)
                 keys = part.select(["doc_id", "key"]).take(pa.array(text))
                 yield pa.RecordBatch.from_arrays([
                     *keys.columns, pa.array(digest.view(np.int64)), pa.array(place.astype(np.int32)),
-                    pa.array((points[begin[first]] - points[starts[text]]).astype(np.int32)),
-                    pa.array((points[end[after - 1]] - points[starts[text]]).astype(np.int32)),
-                    pa.array((after - first).astype(np.int32)),
-                ], ["doc_id", "key", "digest", "place", "start", "end", "words"])
+                    pa.array((start - points[starts[text]]).astype(np.int32)),
+                    pa.array((stop - points[starts[text]]).astype(np.int32)),
+                    pa.array(opens),
+                ], ["doc_id", "key", "digest", "place", "start", "end", "opens"])
 
     return docs.select("doc_id", "key", "text").mapInArrow(
-        cut, "doc_id long, key long, digest long, place int, start int, end int, words int")
+        cut, "doc_id long, key long, digest long, place int, start int, end int, opens boolean")
 
 
-def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_spans(docs: DataFrame) -> DataFrame:
     """``key`` and ``spans`` (start, end) to remove, for documents (``doc_id``, ``key``, ``text``) that repeat something."""
     found = units(docs)
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "key", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = found.join(first, "digest").where(~F.struct("doc_id", "key", "place").eqNullSafe(F.col("first")))
-    # Neighbours have the same difference between their place and their rank among the repeated units of the text.
     by_place = Window.partitionBy("key").orderBy("place")
-    runs = later.select("key", "place", "start", "end", "words").distinct().withColumn("run", F.col("place") - F.row_number().over(by_place))
+    later = later.select("key", "place", "start", "end", "opens").distinct().withColumn("next", F.lead("place").over(by_place))
+    later = later.where(~F.col("opens") | F.col("next").eqNullSafe(F.col("place") + 1))
+    # Neighbours have the same difference between their place and their rank among the repeated units of the text.
+    runs = later.withColumn("run", F.col("place") - F.row_number().over(by_place))
     return (
-        runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .where(F.col("words") >= least_words)
+        runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
@@ -98,12 +106,12 @@ def without(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(before, ""), rest))
 
 
-def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, the remaining ``text`` and the removed ``spans`` of every document."""
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = keyed.withColumn("key", F.xxhash64("doc_id", "text"))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return keyed.join(repeated_spans(keyed, least_words), "key", "left").withColumn("spans", F.coalesce("spans", none)).select(
+    return keyed.join(repeated_spans(keyed), "key", "left").withColumn("spans", F.coalesce("spans", none)).select(
         "doc_id", without(F.col("text"), F.col("spans")).alias("text"), "spans")
 
 

@@ -141,6 +141,13 @@ def test_later_copies_of_a_passage_go(docs):
         assert text == "".join(texts[doc_id][a:b] for a, b in zip(at[::2], at[1::2]))
 
 
+def test_later_copies_of_short_lines_go(spark):
+    rest = ["Northern lights were seen from every hill", "Southern winds have been rather weak this year"]
+    texts = {1: f"Share this page\n这是一个重复的段落。\nThe {rest[0]}", 2: f"Own words\nShare this page\n这是一个重复的段落。\nThe {rest[1]}"}
+    found = by_id(repeats.remove_repeats(spark.createDataFrame([(i, t, "x") for i, t in texts.items()], DOCS)), "text")
+    assert found[1] == (texts[1],) and found[2][0].split("\n") == ["Own words", "", f"The {rest[1]}"]
+
+
 def test_leaks_are_found_also_reworded(spark, docs):
     item = prose(21, 30)
     reworded = " ".join("other" if i % 8 == 3 else w for i, w in enumerate(item.split()))
