@@ -4,9 +4,9 @@ The standard library's streaming parser turns a page into lines: one for each ru
 of text between block-level tags.  Article text has many characters for each tag,
 menus and footers few, so the text-to-tag ratio of the lines, smoothed with a
 Gaussian so that a short paragraph among long ones counts with them, is cut at a
-threshold into content and the rest.  The content lines then name the region of
-the page (its article, main part or block) that holds the text, and the region's
-lines are kept in page order, short ones too.  What the markup itself declares to
+threshold into content and the rest.  The smallest block of the page that holds all
+content is its text, and all lines in it are kept in page order, short ones too.  Where
+the markup names articles or a main part, these are the text, all of them.  What the markup itself declares to
 be something else - menus, footers, forms, adverts, comments - never takes part.
 
 A null or empty page has an empty text.  Broken markup is read as far as it goes.
@@ -58,6 +58,7 @@ class Lines(HTMLParser):
         self.tags: list[int] = []
         self.regions: list[int] = []
         self.region_is_article: list[bool] = [False]
+        self.around: list[int] = [0]  # the region in which each one stands
         self._open: list[tuple[str, int, bool]] = []  # name, region, skipped
         self._region, self._skipped = 0, False
         self._parts: list[str] = []
@@ -86,6 +87,7 @@ class Lines(HTMLParser):
             for name, value in attrs) and tag not in ARTICLES
         self._open.append((tag, self._region, self._skipped))
         if tag in REGIONS and not in_article:
+            self.around.append(self._region)
             self._region = len(self.region_is_article)
             self.region_is_article.append(tag in ARTICLES)
         self._skipped = skipped
@@ -125,18 +127,19 @@ def main_text(page: str | None) -> str:
     parser.end_line()
     if not parser.texts:
         return ""
-    lengths = np.array([len(t) for t in parser.texts], float)
-    ratios = smoothed(lengths / np.maximum(parser.tags, 1))
-    content = ratios >= min(ratios.std(), ratios.max())
-    regions = np.array(parser.regions)
-    article = np.array(parser.region_is_article)[regions]
-    if article.any():
-        content &= article
-        if not content.any():
-            content = article
-    held = np.bincount(regions, weights=lengths * content)
-    # Regions with little content beside the largest are teasers and leftovers.
-    kept = held >= 0.2 * held.max()
+    kept = parser.region_is_article
+    if not any(kept[region] for region in parser.regions):
+        lengths = np.array([len(t) for t in parser.texts], float)
+        ratios = smoothed(lengths / np.maximum(parser.tags, 1))
+        content = ratios >= min(ratios.std(), ratios.max())
+        held = np.bincount(parser.regions, weights=content, minlength=len(kept))
+        # A region has a higher number than those around it.
+        for region in range(len(held) - 1, 0, -1):
+            held[parser.around[region]] += held[region]
+        smallest = int(np.flatnonzero(held == content.sum())[-1])
+        kept = [region == smallest for region in range(len(held))]
+        for region in range(smallest + 1, len(held)):
+            kept[region] = kept[parser.around[region]]
     return "\n\n".join(t for t, region in zip(parser.texts, parser.regions) if kept[region])
 
 

@@ -219,6 +219,14 @@ def test_page_text():
     assert pages.main_text(None) == pages.main_text("<p></p>") == pages.main_text("<nav>menu</nav>") == ""
 
 
+def test_short_sections_of_a_page_stay():
+    long = prose(41, 200)
+    sections = ["A short introduction.", long, "Closing words."]
+    page = "<body><div>Menu</div><div>" + "".join(f"<div><p>{s}</p></div>" for s in sections) + "</div></body>"
+    assert pages.main_text(page) == "\n\n".join(sections)
+    assert pages.main_text("".join(f"<article><p>{s}</p></article>" for s in sections)) == "\n\n".join(sections)
+
+
 def test_trust_and_distrust_follow_links(spark):
     rows = [("http://good.com/a", '<a href="http://friend.org/">'), ("http://friend.org/", ""), ("http://bad.net/es/x", ""),
             ("http://ring.org/", '<a href="//bad.net/es/x">'), ("http://alone.org/", None), (None, None)]
