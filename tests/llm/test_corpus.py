@@ -171,6 +171,16 @@ def test_long_items_are_found_whole(spark):
     assert found == {1: ([1],), 2: ([1],), 3: ([],)}
 
 
+def test_items_without_their_rarest_words_are_found(spark):
+    words = prose(37, 60).replace(".", "").split()
+    reworded = " ".join("other" if i % 6 == 0 else w for i, w in enumerate(words))
+    rest = " ".join(w for i, w in enumerate(words) if i % 6)
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    texts = [prose(38, 70) + " " + reworded, rest, prose(39, 300)]
+    found = by_id(leaks.find_leaks(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS), benchmark), "leaked_items")
+    assert found == {0: ([1],), 1: ([1],), 2: ([],)}
+
+
 def test_common_subsequence():
     assert leaks.common_words([1, 2, 3, 4], [9, 1, 3, 2, 4, 4]) == 3 and leaks.common_words([1], []) == 0
 
