@@ -61,7 +61,7 @@ def _audited(nfms_audit_log: DataFrame, profile_name: str, start, end) -> DataFr
     ).select(day_key("meter_time").alias("day_key"), "feeder_code")
 
 
-def _reconcile(source: DataFrame, delivered: DataFrame, audited: DataFrame) -> DataFrame:
+def reconcile(source: DataFrame, delivered: DataFrame, audited: DataFrame) -> DataFrame:
     """Per source day: the three distinct counts; downstream NULL where a day has none."""
     src = source.groupBy("day_key").agg(F.count_distinct("meter_id").alias("source_meters"))
     dlv = delivered.groupBy("day_key").agg(F.count_distinct("meter_id").alias("delivered_meters"))
@@ -76,21 +76,21 @@ def _reconcile(source: DataFrame, delivered: DataFrame, audited: DataFrame) -> D
 def feeder_block_reconciliation(lp_reads, network_hierarchy, nfms_feed, nfms_audit_log, start, end) -> DataFrame:
     """Per day: feeder meters with accepted blocks, meters delivered, feeders audited for block load."""
     source = _feeder_block_days(lp_reads, network_hierarchy, day_keys_between("day_key", start, end))
-    return _reconcile(source, _delivered_by_lp_date(nfms_feed, "BLOCK", start, end),
+    return reconcile(source, _delivered_by_lp_date(nfms_feed, "BLOCK", start, end),
                       _audited(nfms_audit_log, "BlockLoad", start, end))
 
 
 def feeder_daily_reconciliation(ed_reads, network_hierarchy, nfms_feed, nfms_audit_log, start, end) -> DataFrame:
     """Per day: feeder meters with a regular accepted daily reading, delivered, audited."""
     source = _feeder_daily_days(ed_reads, network_hierarchy, day_keys_between("bill_date", start, end))
-    return _reconcile(source, _delivered_by_lp_date(nfms_feed, "DAILY", start, end),
+    return reconcile(source, _delivered_by_lp_date(nfms_feed, "DAILY", start, end),
                       _audited(nfms_audit_log, "DailyProfile", start, end))
 
 
 def feeder_event_reconciliation(meter_event_log, network_hierarchy, nfms_feed, nfms_audit_log, start, end) -> DataFrame:
     """Per day: feeder meters with events, meters whose events arrived downstream, feeders audited."""
     source = _feeder_event_days(meter_event_log, network_hierarchy, day_keys_between("event_date", start, end))
-    return _reconcile(source, _delivered_events(nfms_feed, start, end),
+    return reconcile(source, _delivered_events(nfms_feed, start, end),
                       _audited(nfms_audit_log, "DeviceEvent", start, end))
 
 

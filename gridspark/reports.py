@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark import schemas
-from gridspark.plans import billing, events, feeders, ingestion, jobs, loading, readings, registry, storage
+from gridspark.plans import (
+    billing, events, feeders, ingestion, jobs, loading, presence, readings, registry, restatements, service, storage)
 from gridspark.session import checkpoint_root, warehouse_path
 from gridspark.sources.kept import replace_table
 from gridspark.sources.tables import Lake, table_path
@@ -203,6 +204,19 @@ def approx_daily_reporting_meters(spark, root, start=PERIOD_START, end=PERIOD_EN
     return readings.approx_daily_reporting_meters(lake.lp_reads, lake.meter_master, lake.hes_vendor, start, end)
 
 
+def rolling_reporting_meters(spark, root, start=WEEK_START, end=PERIOD_END) -> DataFrame:
+    """Keep which meters reported on each day, then count distinct ones over days, weeks and months."""
+    lake = _lake(spark, root)
+    folder = _out(spark, "reporting_meters", root, "lp_reads")
+    presence.keep_reporting_days(spark, lake.lp_reads, folder)
+    return presence.rolling_reporting_meters(spark, lake.meter_master, lake.hes_vendor, folder, start, end)
+
+
+def vendor_service_level(spark, root, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    lake = _lake(spark, root)
+    return service.vendor_service_level(lake.meter_master, lake.hes_vendor, lake.lp_reads, start, end)
+
+
 def approx_arrival_latency_quantiles(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
     return readings.approx_arrival_latency_quantiles(lake.lp_reads, lake.meter_master, lake.hes_vendor, start, end)
@@ -271,6 +285,16 @@ def nfms_block_coverage(spark, root, start=WEEK_START, end=WEEK_END) -> DataFram
     return feeders.nfms_block_coverage(lake.lp_reads, lake.network_hierarchy, lake.nfms_feed, start, end)
 
 
+def feeder_report_restatements(
+    spark, root, previous_run=dt.datetime(2025, 1, 5, 6), this_run=dt.datetime(2025, 1, 6, 6),
+) -> DataFrame:
+    """Refresh the kept feeder reconciliations and list the days that late data has changed."""
+    lake = _lake(spark, root)
+    return restatements.feeder_report_restatements(
+        spark, {name: lake.table(name) for name in restatements.ARRIVAL}, lake.network_hierarchy,
+        _out(spark, "feeder_reports", root, "lp_reads"), previous_run, this_run)
+
+
 def nfms_delivery_delay(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     return feeders.nfms_delivery_delay(_lake(spark, root).nfms_feed, start, end)
 

@@ -6,7 +6,7 @@ import pytest
 
 from gridspark import reports, schemas
 from gridspark.sources.tables import read_table
-from tests.conftest import data_dir
+from tests.conftest import data_dir, fresh_tables
 from tests.helpers import rows
 
 
@@ -32,7 +32,7 @@ REPEAT_SAFE = [
 @pytest.mark.parametrize("name", REPEAT_SAFE)
 def test_repeating_every_row_changes_nothing(spark, doubled, name):
     fn = getattr(reports, name)
-    base = rows(fn(spark, data_dir("sf0.001")).collect())
+    base = rows(fn(spark, fresh_tables("sf0.001")).collect())
     if name == "ingest_latency_by_vendor":  # counts double, quantiles stay
         base = [(r[0], r[1], r[2] * 2, *r[3:]) for r in base]
     assert rows(fn(spark, doubled).collect()) == base

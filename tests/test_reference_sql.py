@@ -7,12 +7,12 @@ before shuffling and joining.  Both must give the same rows.
 import pytest
 
 from gridspark import reports
-from gridspark.plans import billing, energy, events, feeders, ingestion, jobs, loading, readings, registry
+from gridspark.plans import billing, energy, events, feeders, ingestion, jobs, loading, presence, readings, registry, restatements, service
 from gridspark.streaming import jobs as streams
-from tests.conftest import data_dir
+from tests.conftest import data_dir, fresh_tables
 from tests.helpers import assert_same_as_sql, duck_views
 
-MODULES = [billing, energy, events, feeders, ingestion, jobs, loading, readings, registry, streams]
+MODULES = [billing, energy, events, feeders, ingestion, jobs, loading, presence, readings, registry, restatements, service, streams]
 
 
 def _cases():
@@ -45,5 +45,6 @@ def test_every_report_with_sql_is_callable():
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_sql(spark, name, scale):
-    df = getattr(reports, name)(spark, data_dir(scale))
+    once = name in ("nfms_block_backfill", "resume_pending_vee_jobs")
+    df = getattr(reports, name)(spark, fresh_tables(scale) if once else data_dir(scale))
     assert_same_as_sql(df, _con(scale), CASES[name])
