@@ -5,9 +5,9 @@ of text between block-level tags.  Article text has many characters for each tag
 menus and footers few, so the text-to-tag ratio of the lines, smoothed with a
 Gaussian so that a short paragraph among long ones counts with them, is cut at a
 threshold into content and the rest.  The smallest block of the page that holds all
-content is its text, and all lines in it are kept in page order, short ones too.  Where
-the markup names articles or a main part, these are the text, all of them.  What the markup itself declares to
-be something else - menus, footers, forms, adverts, comments - never takes part.
+content is its text, and all lines in it are kept in page order, short ones too.  What
+the markup itself declares to be something else - menus, footers, forms, adverts,
+comments - never takes part.
 
 A null or empty page has an empty text.  Broken markup is read as far as it goes.
 """
@@ -44,7 +44,18 @@ OTHER = frozenset(
     "modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted recommended related "
     "replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar "
     "widget".split())
+#: Those that an article cannot be the main one with: readers' comments are articles too.
+REMARKS = frozenset("comment comments commentlist discussion disqus replies".split())
 WORD = re.compile(r"[a-z]+")
+#: Which open elements a start tag ends, and the elements that it does not look beyond.
+_CELL, _TERM = frozenset(("td", "th")), frozenset(("dt", "dd"))
+IMPLIED = {
+    "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu"))), "option": (frozenset(("option",)), frozenset(("select", "datalist"))),
+    "dt": (_TERM, frozenset(("dl",))), "dd": (_TERM, frozenset(("dl",))), "td": (_CELL, frozenset(("table",))), "th": (_CELL, frozenset(("table",))),
+    "tr": (_CELL | {"tr"}, frozenset(("table",))),
+} | dict.fromkeys(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
+    "main menu nav ol p pre section table ul".split(), (frozenset(("p",)), _CELL | {"button", "caption", "object", "table"}))
 
 SIGMA = 1.0
 
@@ -73,18 +84,35 @@ class Lines(HTMLParser):
             self.regions.append(self._region)
             self._n_tags = 0
 
+    def end_implied(self, tag: str) -> None:
+        """End the elements whose end tags may be left out before this one."""
+        ended, within = IMPLIED[tag]
+        first = None
+        for i in range(len(self._open) - 1, -1, -1):
+            if self._open[i][0] in within:
+                break
+            if self._open[i][0] in ended:
+                first = i
+        if first is not None:
+            _, self._region, self._skipped = self._open[first]
+            del self._open[first:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
+            if tag in IMPLIED:
+                self.end_implied(tag)
         elif tag == "br":
             self._parts.append(" ")
         self._n_tags += 1
-        if tag in VOID or tag not in REGIONS and tag not in SKIPPED and not attrs and tag not in ("header", "ul", "ol"):
+        if tag in VOID or tag not in REGIONS and tag not in SKIPPED and not attrs and tag not in ("dl", "header", "ol", "table", "ul"):
             return
         in_article = self.region_is_article[self._region]
+        # An article's own header holds its title.
+        other = REMARKS if tag in ARTICLES else OTHER - {"header"} if in_article else OTHER
         skipped = self._skipped or tag in SKIPPED or tag == "header" and not in_article or tag != "body" and any(
-            value and name in ("class", "id", "role") and not OTHER.isdisjoint(WORD.findall(value.lower()))
-            for name, value in attrs) and tag not in ARTICLES
+            value and name in ("class", "id", "role") and not other.isdisjoint(WORD.findall(value.lower()))
+            for name, value in attrs)
         self._open.append((tag, self._region, self._skipped))
         if tag in REGIONS and not in_article:
             self.around.append(self._region)
@@ -127,19 +155,17 @@ def main_text(page: str | None) -> str:
     parser.end_line()
     if not parser.texts:
         return ""
-    kept = parser.region_is_article
-    if not any(kept[region] for region in parser.regions):
-        lengths = np.array([len(t) for t in parser.texts], float)
-        ratios = smoothed(lengths / np.maximum(parser.tags, 1))
-        content = ratios >= min(ratios.std(), ratios.max())
-        held = np.bincount(parser.regions, weights=content, minlength=len(kept))
-        # A region has a higher number than those around it.
-        for region in range(len(held) - 1, 0, -1):
-            held[parser.around[region]] += held[region]
-        smallest = int(np.flatnonzero(held == content.sum())[-1])
-        kept = [region == smallest for region in range(len(held))]
-        for region in range(smallest + 1, len(held)):
-            kept[region] = kept[parser.around[region]]
+    lengths = np.array([len(t) for t in parser.texts], float)
+    ratios = smoothed(lengths / np.maximum(parser.tags, 1))
+    content = ratios >= min(ratios.std(), ratios.max())
+    held = np.bincount(parser.regions, weights=content, minlength=len(parser.around))
+    # A region has a higher number than those around it.
+    for region in range(len(held) - 1, 0, -1):
+        held[parser.around[region]] += held[region]
+    smallest = int(np.flatnonzero(held == content.sum())[-1])
+    kept = [region == smallest for region in range(len(held))]
+    for region in range(smallest + 1, len(held)):
+        kept[region] = kept[parser.around[region]]
     return "\n\n".join(t for t, region in zip(parser.texts, parser.regions) if kept[region])
 
 

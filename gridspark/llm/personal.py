@@ -34,7 +34,8 @@ LABELS = ("other", *KINDS)
 MAIL_NAME = frozenset(ascii_letters + digits + "._%+-")
 MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 NUMBERS = {
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # Begins only where a run of digits does, so that a long run is read once.
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -54,7 +55,7 @@ def luhn(number: str) -> bool:
 def holds(kind: str, found: str) -> bool:
     """Whether what a pattern found is of its kind."""
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in found.split(".")))
     number = re.sub("[^0-9]", "", found)
     return 16 <= len(number) <= 19 and luhn(number) if kind == "card" else 8 <= len(number) <= 15
 
@@ -86,11 +87,14 @@ def pattern_spans(text: str) -> list[Span]:
 
 N_FEATURES = 1 << 13
 CONTEXT = 2
+REPEATED = re.compile(r"((.)\2{19})\2+")
+#: Words, with the padding behind shorter chains, that are decoded at once.
+DECODED = 1 << 16
 
 
 def shape(word: str) -> str:
-    """Each digit as d, each run of letters as a; other characters as they are."""
-    return re.sub("[0-9]", "d", re.sub(r"[^\W\d_]+", "a", word[:40]))
+    """Each digit as d, each run of letters as a; other characters as they are, at most 20 equal signs in a row."""
+    return REPEATED.sub(r"\1", re.sub("[0-9]", "d", re.sub(r"[^\W\d_]+", "a", word)))
 
 
 def features(words: list[str]) -> np.ndarray:
@@ -141,7 +145,10 @@ class Field:
         """The most likely labels of each chain (Viterbi, all chains a step at a time)."""
         order = sorted(range(len(parts)), key=lambda i: len(parts[i]))
         found: list[np.ndarray] = [np.zeros(0, int)] * len(parts)
-        for group in (order[i: i + 1024] for i in range(0, len(order), 1024)):
+        while order:
+            # The longest ones left and as many more as fit beside them.
+            rows = min(1024, DECODED // len(parts[order[-1]]) + 1)
+            group, order = order[-rows:], order[:-rows]
             x, lengths = padded([parts[i] for i in group])
             scores = self.scores(x)
             best, back = scores[:, 0], np.zeros(scores.shape, np.int8)
@@ -215,10 +222,11 @@ def train_from(labelled: Iterable[tuple[str, list[Span]]]) -> Field | None:
 # ---------------------------------------------------------------- on DataFrames
 
 
-def labelled_snippets(docs: DataFrame, most: int = 2000) -> list[tuple[str, list[Span]]]:
+def labelled_snippets(docs: DataFrame, most: int = 2000, longest: int = 1000) -> list[tuple[str, list[Span]]]:
     """A small labelled table: snippets of at most ``most`` documents with the spans of the patterns.
 
-    Taken in the order of the texts' hashes, from texts with a digit or ``@``.
+    Taken in the order of the texts' hashes, from texts with a digit or ``@``.  A snippet is
+    the first such stretch of its text, up to ``longest`` characters.
     """
 
     def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,10 +235,13 @@ def labelled_snippets(docs: DataFrame, most: int = 2000) -> list[tuple[str, list
             for text in batch.column(0).to_pylist():
                 found = next(chains(text), None)
                 if found:
-                    out.append(text[found[0][0]: found[-1][1]][:1000])
+                    out.append(text[found[0][0]: found[-1][1]][:longest])
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], ["snippet"])
 
-    chosen = docs.where(F.col("text").rlike("[0-9@]")).select("text").distinct().orderBy(F.xxhash64("text"), "text").limit(most)
+    telling = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("hash"))
+    # Only hashes are sorted; then the few texts that have them are read.
+    least = F.broadcast(telling.select("hash").distinct().orderBy("hash").limit(most))
+    chosen = telling.join(least, "hash", "left_semi").distinct().orderBy("hash", "text").limit(most).select("text")
     return [(r.snippet, pattern_spans(r.snippet)) for r in chosen.mapInArrow(snippets, "snippet string").collect()]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 
@@ -17,6 +18,9 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
 
+#: White space too long for the pattern's engine, up to its last character: that one belongs to what follows.
+LONG_SPACE = re.compile(r"(\s{1000,})(?=\s\S)|(\s{1000,})$")
+
 #: The mark between documents that the vocabulary knows as a single token.
 END_MARK = {"<|endoftext|>": 50256}
 
@@ -46,7 +50,12 @@ class TokenIds(dict):
         self.marks = list((marks or {}).items())
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), "<u4").tobytes()
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text) if len(text) > 1000 else ():
+            ids += self.coder.encode_ordinary(text[at: space.start()])
+            ids += self.coder._encode_single_piece(space.group())
+            at = space.end()
+        return np.array(ids + self.coder.encode_ordinary(text[at:]), "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
         if not part or part[0].isspace() or part[-1].isspace():

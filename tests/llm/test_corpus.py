@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridspark.llm import leaks, links, packing, pages, personal, quality, repeats, separators, similar, windows
 from gridspark.llm.tokens import TokenIds, default_ranks
+from gridspark.session import cut_lineage
 
 DOCS = "doc_id long, text string, words string"  # the last one clashes with names used inside the operators
 
@@ -104,7 +105,7 @@ def test_pairs_in_large_buckets_are_found_as_often_as_stated(spark, monkeypatch)
     # 32 of 40 n-grams are shared.
     rows = [(2 * i + j, " ".join(t.split()[: 44 - 8 * j])) for i, t in enumerate(texts) for j in (0, 1)]
     texts = similar.sampled(spark.createDataFrame(rows, "key long, text string"), similar.runs_needed(), 0.8, 5)
-    found = similar.buckets(texts.localCheckpoint())
+    found = similar.buckets(cut_lineage(texts))
     missed = n - found.select("key").distinct().count() / 2
     assert missed <= 0.002 * n
 
