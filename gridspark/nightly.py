@@ -16,15 +16,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridspark import reports, schemas
-from gridspark.functions.dates import key_to_date
+from gridspark.functions.dates import as_date, key_to_date
 from gridspark.plans import loading
 from gridspark.session import warehouse_path
-from gridspark.sources.kept import replace_table
+from gridspark.sources.kept import read_days, replace_days, replace_table
 from gridspark.sources.tables import Lake, table_path
 
 LOAD_DAY = "load_day"
+#: Figures are replaced by report and day.
+REPORT_DAY = "report_day"
+FIGURES = T.StructType([
+    T.StructField("report", T.StringType()), T.StructField("day", T.DateType()), T.StructField("figures", T.StringType()),
+    T.StructField(REPORT_DAY, T.StringType())])
 
 
 def day_of(table: str) -> Column:
@@ -42,14 +48,19 @@ LOADED = ("ingest_log", "lp_reads", "ed_reads", "meter_event_log", "nfms_feed")
 
 
 class LoadedLake(Lake):
-    """A lake in which some tables come from the nightly run."""
+    """A lake in which some tables, partitioned by LOAD_DAY, come from the nightly run."""
 
-    def __init__(self, spark: SparkSession, root: str, loaded: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, loaded: dict[str, DataFrame], folder: str):
         super().__init__(spark, root)
-        self.loaded = loaded
+        self.loaded, self.stored_in = loaded, folder
 
     def table(self, name: str) -> DataFrame:
-        return self.loaded[name] if name in self.loaded else super().table(name)
+        return self.loaded[name].drop(LOAD_DAY) if name in self.loaded else super().table(name)
+
+    def between(self, name: str, start, end) -> DataFrame:
+        if name not in self.loaded:
+            return super().between(name, start, end)
+        return self.loaded[name].where(F.col(LOAD_DAY).between(as_date(start), as_date(end))).drop(LOAD_DAY)
 
 
 def load_table(spark: SparkSession, root: str, table: str, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -66,24 +77,44 @@ def load_table(spark: SparkSession, root: str, table: str, folder: str) -> tuple
 def figures(report: DataFrame, name: str) -> DataFrame:
     """Rows of a report as ``report``, ``day`` (null for figures of no single day) and ``figures`` (JSON)."""
     day = next((F.col(c) if t == "date" else key_to_date(c) for c, t in report.dtypes if c in ("day", "day_key")), F.lit(None))
-    return report.select(F.lit(name).alias("report"), day.cast("date").alias("day"), F.to_json(F.struct("*")).alias("figures"))
+    day = day.cast("date")
+    return report.select(
+        F.lit(name).alias("report"), day.alias("day"), F.to_json(F.struct("*")).alias("figures"),
+        F.concat_ws(" ", F.lit(name), day).alias(REPORT_DAY))
+
+
+def refreshed_days(spark: SparkSession, start, end) -> DataFrame:
+    """Each report with the days whose figures a run replaces: those asked for, or that of no single day."""
+    days = [as_date(start) + dt.timedelta(days=n) for n in range((as_date(end) - as_date(start)).days + 1)]
+    names = [f"{name} {day}" for name in reports.menu() for day in (days[:1] if name in reports.DAY_REPORTS else days)]
+    return spark.createDataFrame([(name,) for name in [*names, *reports.menu()]], f"{REPORT_DAY} string")
+
+
+def kept_figures(spark: SparkSession, root: str) -> DataFrame | None:
+    """``report``, ``day`` and ``figures`` of all nightly runs on ``root``, the latest run for each report and day."""
+    found = read_days(spark, f"{nightly_folder(spark, root)}/report_figures", FIGURES, REPORT_DAY)
+    return None if found is None else found.drop(REPORT_DAY)
+
+
+def nightly_folder(spark: SparkSession, root: str) -> str:
+    return warehouse_path(spark, f"nightly/{loading.batch_id(root)}")
 
 
 def nightly_load_and_report(
     spark: SparkSession, root: str, start: dt.date = reports.WEEK_START, end: dt.date = reports.WEEK_END,
 ) -> DataFrame:
     """Load, report and return the load log: loaded and rejected rows per table and day."""
-    folder = warehouse_path(spark, f"nightly/{loading.batch_id(root)}")
+    folder = nightly_folder(spark, root)
     loaded, counts = {}, []
     for table in LOADED:
         accepted, rejected = load_table(spark, root, table, folder)
-        loaded[table] = accepted.drop(LOAD_DAY)
+        loaded[table] = accepted
         for rows, day, good in ((accepted, F.col(LOAD_DAY), 1), (rejected, day_of(table), 0)):
             counts.append(rows.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n")).select(
                 F.lit(table).alias("table_name"), "day", (F.col("n") * good).alias("loaded"), (F.col("n") * (1 - good)).alias("rejected")))
-    lake = LoadedLake(spark, root, loaded)
+    lake = LoadedLake(spark, root, loaded, folder)
     refreshed = [figures(reports.run_report(spark, lake, name, start, end), name) for name in reports.menu()]
-    replace_table(reduce(DataFrame.unionByName, refreshed), f"{folder}/report_figures", ["report"])
+    replace_days(reduce(DataFrame.unionByName, refreshed), f"{folder}/report_figures", REPORT_DAY, refreshed_days(spark, start, end))
     log = reduce(DataFrame.unionByName, counts).groupBy("table_name", "day").agg(
         F.sum("loaded").alias("loaded_rows"), F.sum("rejected").alias("rejected_rows"))
     return replace_table(log, f"{folder}/load_log")

@@ -53,56 +53,56 @@ def _ckpt(spark: SparkSession, job: str, root: str, target: str) -> str:
 # -- staging and head-end ----------------------------------------------------------------
 
 def staged_meter_counts(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
-    return ingestion.staged_meter_counts(_lake(spark, root).ingest_log, start, end)
+    return ingestion.staged_meter_counts(_lake(spark, root).between("ingest_log", start, end), start, end)
 
 
 def staged_file_counts(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
-    return ingestion.staged_file_counts(_lake(spark, root).ingest_log, start, end)
+    return ingestion.staged_file_counts(_lake(spark, root).between("ingest_log", start, end), start, end)
 
 
 def headend_profile_counts(spark, root, day=REPORT_DAY) -> DataFrame:
-    return ingestion.headend_profile_counts(_lake(spark, root).ingest_log, day)
+    return ingestion.headend_profile_counts(_lake(spark, root).between("ingest_log", day, day), day)
 
 
 def headend_profile_counts_range(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
-    return ingestion.headend_profile_counts_range(_lake(spark, root).ingest_log, start, end)
+    return ingestion.headend_profile_counts_range(_lake(spark, root).between("ingest_log", start, end), start, end)
 
 
 def ingestion_stage_funnel(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return ingestion.ingestion_stage_funnel(lake.ingest_log, lake.lp_reads, lake.ed_reads, start, end)
+    return ingestion.ingestion_stage_funnel(*(lake.between(t, start, end) for t in ("ingest_log", "lp_reads", "ed_reads")), start, end)
 
 
 def hes_to_mdms_missing_meters(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
-    return ingestion.hes_to_mdms_missing_meters(_lake(spark, root).ingest_log, start, end)
+    return ingestion.hes_to_mdms_missing_meters(_lake(spark, root).between("ingest_log", start, end), start, end)
 
 
 def stage_failure_reasons(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
-    return ingestion.stage_failure_reasons(_lake(spark, root).ingest_log, start, end)
+    return ingestion.stage_failure_reasons(_lake(spark, root).between("ingest_log", start, end), start, end)
 
 
 def headend_failure_breakdown(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
-    return ingestion.headend_failure_breakdown(_lake(spark, root).ingest_log, start, end)
+    return ingestion.headend_failure_breakdown(_lake(spark, root).between("ingest_log", start, end), start, end)
 
 
 def billing_month_end_capture(spark, root, start=MONTH_END_START, end=MONTH_END_END) -> DataFrame:
     lake = _lake(spark, root)
-    return ingestion.billing_month_end_capture(lake.ingest_log, lake.meter_master, lake.hes_vendor, start, end)
+    return ingestion.billing_month_end_capture(lake.between("ingest_log", start, end), lake.meter_master, lake.hes_vendor, start, end)
 
 
 def ingest_latency_by_vendor(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return ingestion.ingest_latency_by_vendor(lake.ingest_log, lake.meter_master, lake.hes_vendor, start, end)
+    return ingestion.ingest_latency_by_vendor(lake.between("ingest_log", start, end), lake.meter_master, lake.hes_vendor, start, end)
 
 
 def headend_latency_trend(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return ingestion.headend_latency_trend(lake.ingest_log, lake.meter_master, lake.hes_vendor, start, end)
+    return ingestion.headend_latency_trend(lake.between("ingest_log", start, end), lake.meter_master, lake.hes_vendor, start, end)
 
 
 def staging_vendor_mismatch(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return ingestion.staging_vendor_mismatch(lake.ingest_log, lake.meter_master, lake.hes_vendor, start, end)
+    return ingestion.staging_vendor_mismatch(lake.between("ingest_log", start, end), lake.meter_master, lake.hes_vendor, start, end)
 
 
 def malformed_meter_ids(spark, root) -> DataFrame:
@@ -136,22 +136,22 @@ def best_daily_reads(spark, root) -> DataFrame:
 
 def block_validity_by_vendor(spark, root, day=REPORT_DAY) -> DataFrame:
     lake = _lake(spark, root)
-    return readings.block_validity_by_vendor(lake.lp_reads, lake.meter_master, lake.hes_vendor, day)
+    return readings.block_validity_by_vendor(lake.between("lp_reads", day, day), lake.meter_master, lake.hes_vendor, day)
 
 
 def block_validity_by_vendor_range(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return readings.block_validity_by_vendor_range(lake.lp_reads, lake.meter_master, lake.hes_vendor, start, end)
+    return readings.block_validity_by_vendor_range(lake.between("lp_reads", start, end), lake.meter_master, lake.hes_vendor, start, end)
 
 
 def daily_validity_by_vendor(spark, root, day=REPORT_DAY) -> DataFrame:
     lake = _lake(spark, root)
-    return readings.daily_validity_by_vendor(lake.ed_reads, lake.meter_master, lake.hes_vendor, day)
+    return readings.daily_validity_by_vendor(lake.between("ed_reads", day, day), lake.meter_master, lake.hes_vendor, day)
 
 
 def daily_validity_by_vendor_range(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return readings.daily_validity_by_vendor_range(lake.ed_reads, lake.meter_master, lake.hes_vendor, start, end)
+    return readings.daily_validity_by_vendor_range(lake.between("ed_reads", start, end), lake.meter_master, lake.hes_vendor, start, end)
 
 
 def block_completeness_by_vendor(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
@@ -232,39 +232,39 @@ def meter_silence_runs(spark, root, start=PERIOD_START, end=PERIOD_END) -> DataF
 def feeder_block_reconciliation(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
     return feeders.feeder_block_reconciliation(
-        lake.lp_reads, lake.network_hierarchy, lake.nfms_feed, lake.nfms_audit_log, start, end)
+        lake.between("lp_reads", start, end), lake.network_hierarchy, lake.between("nfms_feed", start, end), lake.nfms_audit_log, start, end)
 
 
 def feeder_daily_reconciliation(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
     return feeders.feeder_daily_reconciliation(
-        lake.ed_reads, lake.network_hierarchy, lake.nfms_feed, lake.nfms_audit_log, start, end)
+        lake.between("ed_reads", start, end), lake.network_hierarchy, lake.between("nfms_feed", start, end), lake.nfms_audit_log, start, end)
 
 
 def feeder_event_reconciliation(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
     return feeders.feeder_event_reconciliation(
-        lake.meter_event_log, lake.network_hierarchy, lake.nfms_feed, lake.nfms_audit_log, start, end)
+        lake.between("meter_event_log", start, end), lake.network_hierarchy, lake.between("nfms_feed", start, end), lake.nfms_audit_log, start, end)
 
 
 def nfms_missing_block_meters(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return feeders.nfms_missing_block_meters(lake.lp_reads, lake.network_hierarchy, lake.nfms_feed, start, end)
+    return feeders.nfms_missing_block_meters(lake.lp_reads, lake.network_hierarchy, lake.between("nfms_feed", start, end), start, end)
 
 
 def nfms_missing_daily_meters(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return feeders.nfms_missing_daily_meters(lake.ed_reads, lake.network_hierarchy, lake.nfms_feed, start, end)
+    return feeders.nfms_missing_daily_meters(lake.ed_reads, lake.network_hierarchy, lake.between("nfms_feed", start, end), start, end)
 
 
 def nfms_missing_event_meters(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return feeders.nfms_missing_event_meters(lake.meter_event_log, lake.network_hierarchy, lake.nfms_feed, start, end)
+    return feeders.nfms_missing_event_meters(lake.meter_event_log, lake.network_hierarchy, lake.between("nfms_feed", start, end), start, end)
 
 
 def nfms_unexpected_meters(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return feeders.nfms_unexpected_meters(lake.nfms_feed, lake.network_hierarchy, start, end)
+    return feeders.nfms_unexpected_meters(lake.between("nfms_feed", start, end), lake.network_hierarchy, start, end)
 
 
 def feeder_audit_gaps(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
@@ -315,7 +315,7 @@ def hierarchy_feeder_of_meter(spark, root) -> DataFrame:
 
 def prepaid_billing_reconciliation(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
     lake = _lake(spark, root)
-    return billing.prepaid_billing_reconciliation(lake.prepaid_accounts, lake.ed_reads, lake.prepaid_bills, start, end)
+    return billing.prepaid_billing_reconciliation(lake.prepaid_accounts, lake.between("ed_reads", start, end), lake.prepaid_bills, start, end)
 
 
 def prepaid_unbilled_meters(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
@@ -449,7 +449,7 @@ def event_date_mismatches(spark, root) -> DataFrame:
 
 
 def storage_footprint(spark, root) -> DataFrame:
-    return storage.storage_footprint(spark, _lake(spark, root).root)
+    return storage.storage_footprint(spark, _lake(spark, root).stored_in)
 
 
 def table_storage_breakdown(spark, root) -> DataFrame:

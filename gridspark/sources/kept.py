@@ -49,10 +49,14 @@ def _day_batch(day_col: str) -> Column:
     return F.coalesce(F.col(day_col).cast("string"), F.lit("none"))
 
 
-def replace_days(df: DataFrame, path: str, day_col: str) -> None:
-    """Replace the days of ``df`` (a table already written or checkpointed) in the table at ``path``."""
+def replace_days(df: DataFrame, path: str, day_col: str, days: DataFrame | None = None) -> None:
+    """Replace the days of ``df`` (a table already written or checkpointed) in the table at ``path``.
+
+    ``days`` names the days to replace where there are others than those of ``df``: a day
+    without rows is then emptied.
+    """
     run = write_run(df, path, [day_col])
-    days = df.select(_day_batch(day_col).alias(BATCH)).distinct()
+    days = (df if days is None else days).select(_day_batch(day_col).alias(BATCH)).distinct()
     # A single file, so that all days of the run count from the same moment.
     days.select(BATCH, F.lit(run).alias(RUN), F.current_timestamp().alias("logged_at")).coalesce(1).write.mode(
         "append").parquet(_log_path(path))

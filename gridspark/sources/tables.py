@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark import schemas
+from gridspark.functions.dates import as_date, day_keys_between
 from gridspark.sources.kept import read_kept
 
+#: Day columns that the loaders add and partition by; the other loaded tables are partitioned by a column of their own.
+DAY_PARTITIONS = {"ingest_log": T.StructField("day", T.DateType()), "nfms_feed": T.StructField("day_key", T.IntegerType())}
+
 
 class SchemaMismatch(ValueError):
     """A stored file does not have the declared column types."""
@@ -25,15 +30,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema; without its files, the loaded table."""
+def read_table(spark: SparkSession, root: str, name: str, days: tuple | None = None) -> DataFrame:
+    """Read table ``name`` under ``root`` with its declared schema; without its files, the loaded table.
+
+    ``days``, a first and a last date, tells that rows of other days are not needed.  They are
+    left out only where that spares reading their files: where a loaded table is partitioned by day.
+    """
+    schema = schemas.TABLES[name]
     try:
-        return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+        return spark.read.schema(schema).parquet(table_path(root, name))
     except AnalysisException:
-        loaded = read_kept(spark, f"{root.rstrip('/')}/{name}", schemas.TABLES[name])
+        day = DAY_PARTITIONS.get(name) if days else None
+        loaded = read_kept(spark, f"{root.rstrip('/')}/{name}", T.StructType([*schema.fields, day]) if day else schema)
         if loaded is None:
             raise
-        return loaded
+        if day is None:
+            return loaded
+        wanted = F.col(day.name).between(*map(as_date, days)) if day.dataType == T.DateType() else day_keys_between(day.name, *days)
+        return loaded.where(wanted).drop(day.name)
 
 
 def _plain(t: T.DataType) -> str:
@@ -70,10 +84,16 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        #: The folder whose size is what the tables take.
+        self.stored_in = root
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def between(self, name: str, start, end) -> DataFrame:
+        """The table for a report on the days from ``start`` to ``end``: files of other days are not read where they lie apart."""
+        return read_table(self.spark, self.root, name, (start, end))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
             return self.table(name)
