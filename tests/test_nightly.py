@@ -41,13 +41,15 @@ def test_figures_of_earlier_nights_stay(spark):
 
 
 def test_reports_read_only_their_days_of_loaded_tables(spark, scratch_dir):
-    tables = data_dir("sf0.01")
+    tables, plain, loaded = data_dir("sf0.001"), f"{scratch_dir}/plain", f"{scratch_dir}/loaded"
     for table, load in (("ingest_log", loading.load_ingest_log), ("nfms_feed", loading.load_nfms_feed)):
-        load(spark, table_path(tables, table), f"{scratch_dir}/{table}", f"{scratch_dir}/{table}_rejected")
-    read_table(spark, tables, "network_hierarchy").write.parquet(table_path(scratch_dir, "network_hierarchy"))
+        load(spark, table_path(tables, table), f"{loaded}/{table}", f"{loaded}/{table}_rejected")
+        read_table(spark, tables, table).write.parquet(table_path(plain, table))
+    for root in (plain, loaded):  # without feeders every meter is unexpected
+        read_table(spark, tables, "network_hierarchy").limit(0).write.parquet(table_path(root, "network_hierarchy"))
     for report, column in ((reports.staged_meter_counts, "day"), (reports.nfms_unexpected_meters, "day_key")):
-        got = report(spark, scratch_dir, "2024-12-30", "2024-12-31")
+        got = report(spark, loaded, "2024-12-30", "2024-12-31")
         plan = got._jdf.queryExecution().executedPlan().toString().splitlines()
         scan = next(line for line in plan if "PartitionFilters" in line and "meter_time" in line)
         assert f"({column}#" in scan.split("PartitionFilters")[1].split("PushedFilters")[0]
-        assert rows(got.collect()) == rows(report(spark, tables, "2024-12-30", "2024-12-31").collect()) != []
+        assert rows(got.collect()) == rows(report(spark, plain, "2024-12-30", "2024-12-31").collect()) != []
