@@ -19,7 +19,7 @@ Layout:
   global positions, absence runs, hierarchy walk)
 * ``gridspark.plans``       -- the reports, grouped by subject (ingestion,
   readings, feeders, billing, energy, jobs, registry, events, storage,
-  loading, vee)
+  loading, vee, presence, restatements, service)
 * ``gridspark.streaming``   -- Structured Streaming versions of three reports
 * ``gridspark.reports``     -- every report as a callable of ``(spark, root)``,
   and ``run_report`` to run one by name
