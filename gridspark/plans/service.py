@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.dates import as_date, day_keys_between, day_start, key_to_date
+from gridspark.functions.dates import as_date, day_keys_between, key_to_date
 from gridspark.operators.asof import attach_in_force
 from gridspark.plans.readings import BLOCKS_PER_DAY
 from gridspark.plans.registry import meter_registry_history, registrations
@@ -20,7 +18,7 @@ def vendor_periods(meter_master: DataFrame) -> DataFrame:
     return periods.select("meter_id", "vendor_id", F.when(~first, F.col("valid_from")).alias("begins"), F.col("valid_to").alias("ends"))
 
 
-def _first_day_after(ts: str) -> F.Column:
+def _first_day_after(ts: str) -> Column:
     """The first date whose midnight is not before a time."""
     return F.when(F.col(ts) == F.to_date(ts).cast("timestamp_ntz"), F.to_date(ts)).otherwise(F.date_add(F.to_date(ts), 1))
 
