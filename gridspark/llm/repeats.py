@@ -1,13 +1,13 @@
-"""Removing lines and sentences that repeat across documents.
+"""Removing lines and longer passages that repeat across documents.
 
-A text is cut into units at line ends, after the marks that end sentences and before
-capitals; a cut with only a few words up to the next one is passed over.  What stands
-around a unit has no say in where it is cut, so a passage yields the same units
-wherever it was pasted.  Units are compared by hashes of their words in small letters.
+The first occurrence by ``doc_id`` and place is kept.  Every later copy of a whole line goes,
+however short.  Within lines, sentences go only as part of a repeated stretch of at least
+``STRETCH`` characters: a single sentence that two authors share is no copied passage.
 
-The first occurrence by ``doc_id`` and place is kept and every later one goes, whole lines
-of any length too.  Only a short beginning of a line ("The", before a name) is no passage
-of its own: it goes together with what follows it.
+Lines are cut into sentences after the marks that end them and before capitals; a cut with
+only a few words up to the next one is passed over.  What stands around a sentence has no
+say in where it is cut, so a passage yields the same ones wherever it was pasted.  Lines and
+sentences are compared by 128-bit hashes of their words in small letters.
 
 Only digests and positions are grouped; the removed stretches are reported as offsets
 (code points) into the original text.  Null texts count as empty.  Rows equal in id and
@@ -23,16 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridspark.llm.text import lowered, prefix_sums, slices, span_hashes, text_bytes, word_spans
+from gridspark.llm.text import lowered, mix, prefix_sums, slices, span_hashes, text_bytes, word_spans
 
-#: Words that a unit has at least, unless its text or line ends.
+#: Words that a sentence has at least, unless its text or line ends.
 UNIT = 6
-#: Characters from which the beginning of a line is a passage of its own, whatever its words.
-BEGINNING = 30
+#: Characters from which repeated sentences inside lines are a copied passage.
+STRETCH = 200
+#: Tells the words' second hashes from their first.
+SECOND = np.uint64(0xD1B54A32D192ED03)
 
 
 def cuts(raw: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words with which units begin, and whether a line begins there too."""
+    """The words with which sentences begin, and whether a line begins there too."""
     lines = np.cumsum(raw == 10)
     text = np.searchsorted(starts, begin, side="right") - 1
     # A word in small letters differs from itself where it begins with a capital.
@@ -50,9 +52,10 @@ def cuts(raw: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray
 
 
 def units(docs: DataFrame) -> DataFrame:
-    """Units of every text: ``digest``, ``place`` in the text, ``start`` and ``end`` in code points.
+    """Lines of every text, and the sentences of lines with several.
 
-    ``opens`` tells short beginnings of lines that go on.
+    ``digest`` and ``second`` are their hashes, ``place`` and ``until`` the numbers of the first
+    sentence and of the one after the last, ``start`` and ``end`` their code points.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,38 +65,49 @@ def units(docs: DataFrame) -> DataFrame:
                 begin, end = word_spans(raw)
                 if not len(begin):
                     continue
-                first, line = cuts(raw, starts, begin, end)
-                after = np.append(first[1:], len(begin))
-                digest = span_hashes(prefix_sums(span_hashes(prefix_sums(lowered(raw)), begin, end)), first, after)
+                first, opens = cuts(raw, starts, begin, end)
+                bounds = np.append(first, len(begin))
+                lines = np.flatnonzero(opens)
+                after_lines = np.append(lines[1:], len(first))
+                inside = np.flatnonzero(np.repeat(after_lines - lines > 1, after_lines - lines))
+                low, high = np.append(lines, inside), np.append(after_lines, inside + 1)
+                words = span_hashes(prefix_sums(lowered(raw)), begin, end)
+                digest, second = (span_hashes(prefix_sums(w), bounds[low], bounds[high]) for w in (words, mix(words ^ SECOND)))
                 text = np.searchsorted(starts, begin[first], side="right") - 1
+                number = np.arange(len(first)) - np.searchsorted(text, text)
                 points = np.append(0, np.cumsum((raw & 0xC0) != 0x80))
-                start, stop = points[begin[first]], points[end[after - 1]]
-                opens = line & ~np.append(line[1:], True) & (after - first < UNIT) & (stop - start < BEGINNING)
-                place = np.arange(len(first)) - np.searchsorted(text, text)
-                keys = part.select(["doc_id", "key"]).take(pa.array(text))
+                origin = points[starts[text[low]]]
+                numbers = (number[low], number[low] + high - low, points[begin[bounds[low]]] - origin, points[end[bounds[high] - 1]] - origin)
                 yield pa.RecordBatch.from_arrays([
-                    *keys.columns, pa.array(digest.view(np.int64)), pa.array(place.astype(np.int32)),
-                    pa.array((start - points[starts[text]]).astype(np.int32)),
-                    pa.array((stop - points[starts[text]]).astype(np.int32)),
-                    pa.array(opens),
-                ], ["doc_id", "key", "digest", "place", "start", "end", "opens"])
+                    *part.select(["doc_id", "key"]).take(pa.array(text[low])).columns,
+                    pa.array(digest.view(np.int64)), pa.array(second.view(np.int64)),
+                    *(pa.array(n.astype(np.int32)) for n in numbers), pa.array(np.arange(len(low)) < len(lines)),
+                ], ["doc_id", "key", "digest", "second", "place", "until", "start", "end", "line"])
 
     return docs.select("doc_id", "key", "text").mapInArrow(
-        cut, "doc_id long, key long, digest long, place int, start int, end int, opens boolean")
+        cut, "doc_id long, key long, digest long, second long, place int, until int, start int, end int, line boolean")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``key`` and ``spans`` (start, end) to remove, for documents (``doc_id``, ``key``, ``text``) that repeat something."""
     found = units(docs)
-    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "key", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = found.join(first, "digest").where(~F.struct("doc_id", "key", "place").eqNullSafe(F.col("first")))
-    by_place = Window.partitionBy("key").orderBy("place")
-    later = later.select("key", "place", "start", "end", "opens").distinct().withColumn("next", F.lead("place").over(by_place))
-    later = later.where(~F.col("opens") | F.col("next").eqNullSafe(F.col("place") + 1))
-    # Neighbours have the same difference between their place and their rank among the repeated units of the text.
-    runs = later.withColumn("run", F.col("place") - F.row_number().over(by_place))
+    at = F.struct("doc_id", "key", "place")
+    first = found.groupBy("digest", "second").agg(
+        F.min(at).alias("first"), F.min(F.when(F.col("line"), at)).alias("first_line"), F.count("*").alias("n")).where("n > 1")
+    later = found.join(first, ["digest", "second"]).where(~at.eqNullSafe(F.col("first"))).select(
+        "key", "place", "until", "start", "end", (F.col("line") & ~at.eqNullSafe(F.col("first_line"))).alias("line")).distinct()
+    # Neighbours have the same difference between their place and their rank among the repeated sentences of the text.
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("place"))
+    edges = [F.min("place").alias("place"), F.max("until").alias("until"), F.min("start").alias("start"), F.max("end").alias("end")]
+    passages = later.where("until = place + 1").withColumn("run", F.col("place") - rank).groupBy("key", "run").agg(*edges).drop("run")
+    gone = passages.where(F.col("end") - F.col("start") >= STRETCH).unionByName(later.where("line").drop("line"))
+    # Lines and passages that touch or overlap become one span.
+    in_text = Window.partitionBy("key").orderBy("place", "until")
+    reach = F.max("until").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = gone.withColumn("apart", F.coalesce(F.col("place") > reach, F.lit(True)).cast("int"))
     return (
-        runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        apart.withColumn("span", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 

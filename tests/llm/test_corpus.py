@@ -149,6 +149,41 @@ def test_later_copies_of_short_lines_go(spark):
     assert found[1] == (texts[1],) and found[2][0].split("\n") == ["Own words", "", f"The {rest[1]}"]
 
 
+def test_repeats_are_those_of_a_plain_comparison(spark):
+    """Lines of made-up sentences, some of them shared, against a search line by line and sentence by sentence."""
+    rng = random.Random(5)
+    shared = [" ".join(rng.choices(["alpha", "beta", "gamma", "delta", "omega", "kappa"], k=8)).capitalize() + "." for _ in range(25)]
+    texts = {i: "\n".join(" ".join(rng.choices(shared, k=rng.randint(1, 7))) for _ in range(4)) for i in range(40)}
+    lines, sentences, want = set(), set(), {}
+    for i, text in texts.items():
+        gone, run, at = np.zeros(len(text), bool), [], 0
+        for line in text.split("\n"):
+            if line in lines:
+                gone[at: at + len(line)] = True
+            lines.add(line)
+            for sentence in re.findall(r"[^.]+\.", line):
+                start = at + len(sentence) - len(sentence.lstrip())
+                at += len(sentence)
+                if sentence.strip() in sentences:
+                    run.append((start, at))
+                else:
+                    run = []
+                sentences.add(sentence.strip())
+                if run and run[-1][1] - run[0][0] >= repeats.STRETCH:
+                    gone[run[0][0]: at] = True
+            at += 1
+        want[i] = "".join(c for c, g in zip(text, gone) if not g).split()
+    found = by_id(repeats.remove_repeats(spark.createDataFrame([(i, t, "x") for i, t in texts.items()], DOCS)), "text")
+    assert {i: text.split() for i, (text,) in found.items()} == want
+
+
+def test_a_sentence_shared_inside_lines_stays(spark):
+    shared = "Seven grey geese flew over the frozen lake."
+    texts = {1: f"Winter came early. {shared} Nobody saw them.", 2: f"He looked up from his work. {shared} Then it was dark again outside."}
+    found = by_id(repeats.remove_repeats(spark.createDataFrame([(i, t, "x") for i, t in texts.items()], DOCS)), "text")
+    assert found == {i: (t,) for i, t in texts.items()}
+
+
 def test_leaks_are_found_also_reworded(spark, docs):
     item = prose(21, 30)
     reworded = " ".join("other" if i % 8 == 3 else w for i, w in enumerate(item.split()))
