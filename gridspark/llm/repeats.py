@@ -97,12 +97,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     later = found.join(first, ["digest", "second"]).where(~at.eqNullSafe(F.col("first"))).select(
         "key", "place", "until", "start", "end", (F.col("line") & ~at.eqNullSafe(F.col("first_line"))).alias("line")).distinct()
     # Neighbours have the same difference between their place and their rank among the repeated sentences of the text.
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("place"))
-    edges = [F.min("place").alias("place"), F.max("until").alias("until"), F.min("start").alias("start"), F.max("end").alias("end")]
-    passages = later.where("until = place + 1").withColumn("run", F.col("place") - rank).groupBy("key", "run").agg(*edges).drop("run")
-    gone = passages.where(F.col("end") - F.col("start") >= STRETCH).unionByName(later.where("line").drop("line"))
-    # Lines and passages that touch or overlap become one span.
+    single = F.col("until") == F.col("place") + 1
     in_text = Window.partitionBy("key").orderBy("place", "until")
+    runs = later.withColumn("run", F.when(single, F.col("place") - F.count_if(single).over(in_text)))
+    in_run = Window.partitionBy("key", "run")
+    length = F.max("end").over(in_run) - F.min("start").over(in_run)
+    gone = runs.withColumn("length", length).where(F.col("line") | single & (F.col("length") >= STRETCH))
+    # Lines and passages that touch or overlap become one span.
     reach = F.max("until").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     apart = gone.withColumn("apart", F.coalesce(F.col("place") > reach, F.lit(True)).cast("int"))
     return (
