@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.plans import (
-    billing, events, feeders, ingestion, jobs, loading, presence, readings, registry, restatements, service, storage)
+    billing, events, feeders, handover, ingestion, jobs, loading, presence, readings, registry, reliability, restatements, service,
+    storage, timeline)
 from gridspark.session import checkpoint_root, warehouse_path
 from gridspark.sources.kept import replace_table
 from gridspark.sources.tables import Lake, table_path
@@ -105,6 +106,10 @@ def staging_vendor_mismatch(spark, root, start=WEEK_START, end=WEEK_END) -> Data
     return ingestion.staging_vendor_mismatch(lake.between("ingest_log", start, end), lake.meter_master, lake.hes_vendor, start, end)
 
 
+def file_handover_differences(spark, root) -> DataFrame:
+    return handover.file_handover_differences(_lake(spark, root).ingest_log)
+
+
 def malformed_meter_ids(spark, root) -> DataFrame:
     return ingestion.malformed_meter_ids(_lake(spark, root).ingest_log)
 
@@ -444,6 +449,24 @@ def power_outage_periods(spark, root) -> DataFrame:
     return events.power_outage_periods(_lake(spark, root).meter_event_log)
 
 
+def feeder_reliability_indices(spark, root, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    lake = _lake(spark, root)
+    return reliability.feeder_reliability_indices(lake.meter_event_log, lake.network_hierarchy, start, end)
+
+
+def tamper_consumption_change(spark, root) -> DataFrame:
+    lake = _lake(spark, root)
+    return reliability.tamper_consumption_change(lake.meter_event_log, lake.lp_reads)
+
+
+def meter_timeline(spark, root, meter="QN99000001", start=WEEK_START, end=WEEK_END) -> DataFrame:
+    """Refreshes the kept records of all meters, then looks one up; ``timeline.meter_timeline`` only looks up."""
+    lake = _lake(spark, root)
+    target = _out(spark, "meter_records", root, "lp_reads")
+    timeline.keep_records(spark, {name: lake.table(name) for name in timeline.SOURCES}, target)
+    return timeline.meter_timeline(spark, target, meter, start, end)
+
+
 def event_date_mismatches(spark, root) -> DataFrame:
     return events.event_date_mismatches(_lake(spark, root).meter_event_log)
 

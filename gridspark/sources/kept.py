@@ -31,10 +31,11 @@ def _log_path(path: str) -> str:
     return path.rstrip("/") + "_runs"
 
 
-def write_run(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new run that does not count yet; returns its name."""
+def write_run(df: DataFrame, path: str, partition_by: Sequence[str] = (), order: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new run that does not count yet, each file in ``order``; returns its name."""
     run = uuid.uuid4().hex
     rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows = rows.sortWithinPartitions(*partition_by, *order) if order else rows
     rows.withColumn(RUN, F.lit(run)).write.mode("append").partitionBy(*partition_by, RUN).parquet(path)
     return run
 

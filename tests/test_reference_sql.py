@@ -7,12 +7,16 @@ before shuffling and joining.  Both must give the same rows.
 import pytest
 
 from gridspark import reports
-from gridspark.plans import billing, energy, events, feeders, ingestion, jobs, loading, presence, readings, registry, restatements, service
+from gridspark.plans import (
+    billing, energy, events, feeders, handover, ingestion, jobs, loading, presence, readings, registry, reliability, restatements, service,
+    timeline)
 from gridspark.streaming import jobs as streams
 from tests.conftest import data_dir, fresh_tables
 from tests.helpers import assert_same_as_sql, duck_views
 
-MODULES = [billing, energy, events, feeders, ingestion, jobs, loading, presence, readings, registry, restatements, service, streams]
+MODULES = [
+    billing, energy, events, feeders, handover, ingestion, jobs, loading, presence, readings, registry, reliability, restatements, service,
+    streams, timeline]
 
 
 def _cases():
