@@ -1,10 +1,20 @@
-"""What the head-end handed over against what staging received, file by file."""
+"""What one system handed over against what the next received: files to staging, feeder blocks downstream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from gridspark.functions.dates import calendar, day_key, day_keys_between
+from gridspark.operators.differences import bucket_digests, differing_buckets, one_sided_rows
+from gridspark.operators.feeders import feeder_meters
+from gridspark.session import cut_lineage
+from gridspark.sources.kept import read_days, replace_days
+
+DIGESTS = T.StructType([
+    T.StructField("day_key", T.IntegerType()), T.StructField("bucket", T.IntegerType()), T.StructField("n", T.LongType()),
+    T.StructField("first", T.LongType()), T.StructField("second", T.LongType())])
 RECORD = ["profile", "file_name", "meter_id", "meter_time"]
 
 
@@ -26,6 +36,33 @@ def file_handover_differences(ingest_log: DataFrame) -> DataFrame:
         "profile", "file_name", difference.alias("difference"), "sent_records", "staged_records")
 
 
+def source_blocks(lp_reads: DataFrame, network_hierarchy: DataFrame, start, end) -> DataFrame:
+    """Accepted blocks of feeder meters as ``meter_id``, ``day_key`` and ``block_no``."""
+    good = lp_reads.where(day_keys_between("day_key", start, end) & (F.col("vee_flag") == "V") & F.col("block_no").between(0, 47))
+    return good.join(feeder_meters(network_hierarchy).select("meter_id"), "meter_id", "left_semi").select("meter_id", "day_key", "block_no")
+
+
+def delivered_blocks(nfms_feed: DataFrame, start, end) -> DataFrame:
+    """Blocks delivered downstream, in the columns of ``source_blocks``."""
+    rows = nfms_feed.where((F.col("profile") == "BLOCK") & day_keys_between("lp_date", start, end))
+    return rows.select("meter_id", F.col("lp_date").alias("day_key"), "block_no")
+
+
+def keep_digests(blocks: DataFrame, path: str, start, end) -> None:
+    """Replace the kept digests of the days from ``start`` to ``end``, also of those without blocks; run it on what a load touched."""
+    days = calendar(blocks.sparkSession, start, end).select(day_key("day").alias("day_key"))
+    digests = bucket_digests(blocks.where(day_keys_between("day_key", start, end)), "day_key", "meter_id")
+    replace_days(cut_lineage(digests), path, "day_key", days)
+
+
+def block_handover_differences(spark: SparkSession, sent: DataFrame, received: DataFrame, sent_digests: str, received_digests: str, start, end) -> DataFrame:
+    """Blocks that only one side has, read only in days and meter buckets whose kept digests differ."""
+    kept = [read_days(spark, path, DIGESTS, "day_key") for path in (sent_digests, received_digests)]
+    kept = [(spark.createDataFrame([], DIGESTS) if side is None else side).where(day_keys_between("day_key", start, end)) for side in kept]
+    apart = one_sided_rows(sent, received, cut_lineage(differing_buckets(*kept, "day_key")), "day_key", "meter_id")
+    return apart.select("day_key", "meter_id", "block_no", F.when(F.col("in_left"), "NOT_DELIVERED").otherwise("NOT_AT_SOURCE").alias("difference"))
+
+
 # -- reference SQL (DuckDB): one set for each side, compared by set difference ------------------
 
 FILE_HANDOVER_DIFFERENCES_SQL = """
@@ -45,3 +82,16 @@ SELECT profile, file_name,
        coalesce(ns.n, 0) AS sent_records, coalesce(nr.n, 0) AS staged_records
 FROM d LEFT JOIN ns USING (profile, file_name) LEFT JOIN nr USING (profile, file_name)
 """
+
+BLOCK_HANDOVER_DIFFERENCES_SQL = """
+WITH s AS (
+  SELECT DISTINCT day_key, meter_id, block_no FROM lp_reads
+  WHERE vee_flag = 'V' AND block_no BETWEEN 0 AND 47 AND day_key BETWEEN 20241229 AND 20250104
+    AND meter_id IN (SELECT meter_id FROM network_hierarchy WHERE element_type = 'F' AND record_status = 1)
+), r AS (
+  SELECT DISTINCT lp_date AS day_key, meter_id, block_no FROM nfms_feed
+  WHERE profile = 'BLOCK' AND lp_date BETWEEN 20241229 AND 20250104
+)
+SELECT *, 'NOT_DELIVERED' AS difference FROM (SELECT * FROM s EXCEPT SELECT * FROM r)
+UNION ALL SELECT *, 'NOT_AT_SOURCE' FROM (SELECT * FROM r EXCEPT SELECT * FROM s)
+"""

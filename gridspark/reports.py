@@ -110,6 +110,17 @@ def file_handover_differences(spark, root) -> DataFrame:
     return handover.file_handover_differences(_lake(spark, root).ingest_log)
 
 
+def block_handover_differences(spark, root, start=WEEK_START, end=WEEK_END) -> DataFrame:
+    """Refreshes the digests of both sides, then compares them."""
+    lake = _lake(spark, root)
+    sent = handover.source_blocks(lake.between("lp_reads", start, end), lake.network_hierarchy, start, end)
+    received = handover.delivered_blocks(lake.between("nfms_feed", start, end), start, end)
+    digests = [_out(spark, "block_digests", root, table) for table in ("lp_reads", "nfms_feed")]
+    for side, path in zip((sent, received), digests):
+        handover.keep_digests(side, path, start, end)
+    return handover.block_handover_differences(spark, sent, received, *digests, start, end)
+
+
 def malformed_meter_ids(spark, root) -> DataFrame:
     return ingestion.malformed_meter_ids(_lake(spark, root).ingest_log)
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gridspark import schemas
+from gridspark.operators.differences import bucket_digests, differing_buckets, one_sided_rows
 from gridspark.plans import handover, reliability, timeline
 from gridspark.sources.tables import read_table
 from tests.conftest import data_dir
@@ -78,3 +79,24 @@ def test_tamper_day_is_in_neither_week(spark):
     got = reliability.tamper_consumption_change(log, reads)
     day = dt.date(2025, 1, 8)
     assert rows(got.collect()) == rows([("A", day, 1, 144.0, 72.0, -50.0), ("B", day, 1, None, None, None)])
+
+
+def test_one_missing_row_is_found_in_one_bucket(spark):
+    sent = spark.range(20_000).selectExpr("concat('M', id % 500) as meter_id", "cast(20250101 + id % 4 as int) as day_key", "cast(id % 48 as int) as block_no")
+    gone = sent.first()
+    lacks = (F.col("meter_id") == gone.meter_id) & (F.col("day_key") == gone.day_key) & (F.col("block_no") == gone.block_no)
+    received = sent.where(~lacks).unionAll(sent.where(~lacks).limit(50))  # repeats do not count
+    buckets = differing_buckets(*(bucket_digests(side, "day_key", "meter_id") for side in (sent, received)), "day_key")
+    assert buckets.count() == 1
+    assert rows(one_sided_rows(sent, received, buckets, "day_key", "meter_id").collect()) == [(*gone, True)]
+
+
+def test_kept_digests_follow_a_day_that_lost_its_blocks(spark, scratch_dir):
+    day, paths = "2025-01-01", [scratch_dir + "/sent", scratch_dir + "/received"]
+    blocks = spark.createDataFrame([("A", 20250101, 0), ("A", 20250101, 1)], "meter_id string, day_key int, block_no int")
+    for path in paths:
+        handover.keep_digests(blocks, path, day, day)
+    assert handover.block_handover_differences(spark, blocks, blocks, *paths, day, day).count() == 0
+    handover.keep_digests(blocks.limit(0), paths[1], day, day)
+    found = handover.block_handover_differences(spark, blocks, blocks.limit(0), *paths, day, day)
+    assert rows(found.collect()) == [(20250101, "A", 0, "NOT_DELIVERED"), (20250101, "A", 1, "NOT_DELIVERED")]
