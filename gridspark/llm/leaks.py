@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, also reworded ones, by latent semantic retrieval.
 
 Documents are read as overlapping passages and these as TF-IDF vectors over the words
-of the benchmark.  A randomised singular value decomposition of a sample of the corpus,
-summed up in the tasks that read it, gives the directions in which passages vary.  Passages
+of the benchmark.  A randomised singular value decomposition of the whole corpus, summed
+up in the tasks that read it, gives the directions in which passages vary.  Passages
 count by how much they resemble an item: otherwise the many that have nothing to do
 with the benchmark would take all directions for themselves.  Passages near an
 item in that space are candidates.  They are leaks if the longest common subsequence
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from gridspark.llm.text import lowered, prefix_sums, slices, span_hashes, text_bytes, word_spans
-from gridspark.session import cut_lineage
 
 #: Words of half a passage; passages overlap by half.
 HALF = 32
@@ -37,8 +36,8 @@ HALF = 32
 SLICE = 1 << 18
 #: Parts of items searched at a time.
 ITEMS = 512
-#: Documents, about, from which the directions are fitted; word frequencies and the search cover all.
-FITTED = 20_000
+#: Half passages of a slice with a word from which its products are made densely.
+OFTEN = 4
 #: Directions beyond one for each part.
 MORE = 24
 #: Least cosine of a candidate, and least length of its vector along the item's, as a share of that.
@@ -169,82 +168,75 @@ def item_matrix(items: Items, weight: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return matrix / np.maximum(length, 1e-9), length
 
 
-@dataclass
-class Passages:
-    """Passages with words of the items: the entries (passage, word, value) of their normalised vectors,
-    the half passage that each begins with, and the lengths of the vectors."""
+def add_rows(row: np.ndarray, column: np.ndarray, value: np.ndarray, matrix: np.ndarray, total: np.ndarray) -> None:
+    """Add to ``total`` the product of a sparse matrix, sorted by row and with few entries in each, and ``matrix``."""
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    size = np.diff(np.append(first, len(row)))
+    for i in range(size.max(initial=0)):
+        at = first[size > i] + i
+        total[row[at]] += matrix[column[at]] * value[at, None]
 
-    row: np.ndarray
-    column: np.ndarray
-    value: np.ndarray
-    half: np.ndarray
-    length: np.ndarray
 
-    @classmethod
-    def of(cls, words: Words, items: Items, weight: np.ndarray) -> Passages:
-        column = items.columns(words.value)
-        known = np.flatnonzero(column >= 0)
-        half, column = words.halves()[known], column[known]
-        # A half passage belongs to the passage that begins with it and to the one before.
-        half, column = np.concatenate([half, half - 1]), np.concatenate([column, column])
-        size = len(weight)
-        entry, times = np.unique((half + 1) * size + column, return_counts=True)
-        half, column = entry // size - 1, entry % size
-        starts, row = np.unique(half, return_inverse=True)
-        value = weight[column] * times
-        length = np.sqrt(np.bincount(row, value * value))
-        return cls(row, column, (value / length[row]).astype(np.float32), starts, length)
-
-    def where(self, kept: np.ndarray) -> Passages:
-        row = np.cumsum(kept) - 1
-        entry = kept[self.row]
-        return Passages(row[self.row[entry]], self.column[entry], self.value[entry], self.half[kept], self.length[kept])
+class Passages:
+    """Normalised vectors of all passages of a batch, their lengths before and their numbers of different words.
+
+    Passage ``i`` is the sum of the half passages ``i - 1`` and ``i``, so only halves are
+    multiplied, each once.  Words that several of them hold make a dense matrix, the
+    others a sparse one.
+    """
+
+    def __init__(self, words: Words, items: Items, weight: np.ndarray) -> None:
+        column, half = items.columns(words.value), words.halves()
+        known, size, n = column >= 0, len(weight), int(half[-1]) + 2
+        entry, times = np.unique((half[known] + 1) * size + column[known], return_counts=True)
+        place, column = entry // size, entry % size
+        value = (weight[column] * times).astype(np.float32)
+        after = np.searchsorted(entry, entry + size)
+        again = np.append(entry, -1)[after] == entry + size  # words that stand in the next half too
+        square, held = np.bincount(place, value.astype(float) ** 2, n + 1), np.bincount(place, minlength=n + 1)
+        shared = np.bincount(place[again], value[again].astype(float) * value[after[again]], n)
+        self.length = np.sqrt(square[:-1] + square[1:] + 2 * shared)
+        self.words = held[:-1] + held[1:] - np.bincount(place[again], minlength=n)
+        self.often = np.bincount(column, minlength=size) >= OFTEN
+        many = self.often[column]
+        self.dense = np.zeros((n + 1, int(self.often.sum())), np.float32)
+        self.dense[place[many], (np.cumsum(self.often) - 1)[column[many]]] = value[many]
+        self.place, self.column, self.value = place[~many], column[~many], value[~many]
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """Product with a matrix: the first words of all passages are added at once, then the second ones, and so on."""
-        first = np.flatnonzero(np.diff(self.row, prepend=-1))
-        size = np.diff(np.append(first, len(self.row)))
-        order = np.argsort(-size, kind="stable")
-        first, size = first[order], size[order]
-        total = np.zeros((len(first), matrix.shape[1]), np.float32)
-        for i in range(size[0]):
-            at = first[: np.searchsorted(-size, -i)] + i  # of the passages with more than i words
-            total[: len(at)] += matrix[self.column[at]] * self.value[at, None]
-        out = np.empty_like(total)
-        out[order] = total
-        return out
-
-    def back(self, matrix: np.ndarray, size: int) -> np.ndarray:
-        """Transposed product: what each word gathers from its passages."""
+        """Product with a matrix."""
+        total = self.dense @ matrix[self.often]
+        add_rows(self.place, self.column, self.value, matrix, total)
+        return (total[:-1] + total[1:]) / np.maximum(self.length, 1e-9).astype(np.float32)[:, None]
+
+    def add_back(self, matrix: np.ndarray, total: np.ndarray) -> None:
+        """Add the transposed product to ``total``: what each word gathers from its passages."""
+        matrix = np.pad(matrix / np.maximum(self.length, 1e-9).astype(np.float32)[:, None], ((1, 1), (0, 0)))
+        matrix = matrix[:-1] + matrix[1:]
+        total[self.often] += self.dense.T @ matrix
         order = np.argsort(self.column, kind="stable")
-        column = self.column[order]
-        first = np.flatnonzero(np.diff(column, prepend=-1))
-        out = np.zeros((size, matrix.shape[1]))
-        out[column[first]] = np.add.reduceat(matrix[self.row[order]] * self.value[order, None], first)
-        return out
+        add_rows(self.column[order], self.place[order], self.value[order], matrix, total)
 
 
 def directions(docs: DataFrame, items: Items, weight: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the corpus passages together with the items (one in each column)."""
     known, _ = item_matrix(items, weight)
-    k = min(len(items.parts) + MORE, len(items.vocabulary))
-    start = np.random.default_rng(1).standard_normal((len(items.vocabulary), k)).astype(np.float32)
+    # Starting from the items themselves gives their likeness to each passage along the way.
+    more = np.random.default_rng(1).standard_normal((len(items.vocabulary), MORE)).astype(np.float32)
+    start = np.hstack([known, more / np.linalg.norm(more, axis=0)])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(items.vocabulary), k))
-        both = np.hstack([known, start])
+        total = np.zeros(start.shape)
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 words = Words.of(part.column("text"))
                 if not len(words.value):
                     continue
-                passages = Passages.of(words, items, weight)
+                passages = Passages(words, items, weight)
+                seen = passages.times(start)
                 # A single word tells nothing about which go together.
-                passages = passages.where(np.bincount(passages.row, minlength=len(passages.half)) > 1)
-                if len(passages.row):
-                    seen = passages.times(both)
-                    alike = seen[:, : known.shape[1]].max(axis=1)
-                    total += passages.back(seen[:, known.shape[1]:] * alike[:, None] ** 4, len(total))
+                alike = np.where(passages.words > 1, seen[:, : known.shape[1]].max(axis=1), 0)
+                passages.add_back(seen * (alike[:, None] ** 4).astype(np.float32), total)
         yield in_parts(total)
 
     sums = summed(docs.select("text").mapInArrow(gather, "part int, values binary"))
@@ -292,10 +284,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if parts:
         every = Items([], [], np.unique(np.concatenate([items.vocabulary for items in parts])))
         weight_of = weights(docs, every)
-        sample = cut_lineage(docs.select("text").sample(min(1.0, FITTED / max(docs.count(), 1)), seed=1))
     for items in parts:
         weight = weight_of[every.columns(items.vocabulary)]
-        basis = directions(sample, items, weight)
+        basis = directions(docs, items, weight)
         known, length = item_matrix(items, weight)
         known = basis.T @ known
         blocks.append((items, weight, basis, known / np.maximum(np.linalg.norm(known, axis=0), 1e-9), length))
@@ -309,16 +300,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 halves = words.halves()
                 bounds = np.searchsorted(words.text, np.arange(part.num_rows + 1))
                 for items, weight, basis, known, length in shared.value if len(halves) else ():
-                    passages = Passages.of(words, items, weight)
-                    passages = passages.where(passages.length >= ENOUGH * length.min())  # shorter than any item asks for
-                    if not len(passages.row):
-                        continue
-                    latent = passages.times(basis)
+                    passages = Passages(words, items, weight)
+                    long = np.flatnonzero(passages.length >= ENOUGH * length.min())  # others are shorter than any item asks for
+                    latent = passages.times(basis)[long]
                     latent /= np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
                     cosine = latent @ known
                     compared: dict[tuple[int, Item], int] = {}  # up to which word
-                    for at, column in np.argwhere((cosine >= NEAR) & (cosine * passages.length[:, None] >= ENOUGH * length)):
-                        item, half = items.whole[column], passages.half[at]
+                    for at, column in np.argwhere((cosine >= NEAR) & (cosine * passages.length[long, None] >= ENOUGH * length)):
+                        item, half = items.whole[column], long[at] - 1
                         a, b = np.searchsorted(halves, [half, half + 2])
                         for text in {int(words.text[a]), int(words.text[b - 1])}:
                             # The passage with room for the whole item on either side, within its text.

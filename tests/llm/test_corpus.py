@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from gridspark.llm import leaks, links, packing, pages, personal, quality, repeats, separators, similar, windows
@@ -217,6 +218,36 @@ def test_items_without_their_rarest_words_are_found(spark):
     assert found == {0: ([1],), 1: ([1],), 2: ([],)}
 
 
+def test_products_of_passages():
+    texts = [prose(i, 90) for i in range(5)]
+    items = leaks.Items.blocks([Row(item_id=i, text=t) for i, t in enumerate(texts[:3])])[0]
+    size = len(items.vocabulary)
+    rng = np.random.default_rng(1)
+    weight, start = rng.uniform(1, 2, size).astype(np.float32), rng.standard_normal((size, 7)).astype(np.float32)
+    words = leaks.Words.of(pa.array([" ".join(texts + ["often"] + texts[1:])]))
+    column = items.columns(words.value)
+    plain = np.zeros((-(-len(column) // leaks.HALF) + 1, size))
+    for i, passage in enumerate(plain):
+        inside = column[max(i - 1, 0) * leaks.HALF: (i + 1) * leaks.HALF]
+        np.add.at(passage, inside[inside >= 0], weight[inside[inside >= 0]])
+    length = np.linalg.norm(plain, axis=1)
+    passages = leaks.Passages(words, items, weight)
+    assert np.allclose(passages.length, length, atol=1e-3) and (passages.words == np.count_nonzero(plain, axis=1)).all()
+    plain /= np.maximum(length, 1e-9)[:, None]
+    assert np.allclose(passages.times(start), plain @ start, atol=1e-3)
+    back = np.zeros(start.shape)
+    passages.add_back((plain @ start).astype(np.float32), back)
+    assert np.allclose(back, plain.T @ (plain @ start), atol=1e-3)
+
+
+def test_directions_are_fitted_on_all_documents(spark, monkeypatch):
+    fitted, directions = [], leaks.directions
+    monkeypatch.setattr(leaks, "directions", lambda docs, *rest: fitted.append(docs.count()) or directions(docs, *rest))
+    docs = spark.range(30_000).select(F.lit("a short text").alias("text"))
+    assert leaks.find_leaks(docs, spark.createDataFrame([(1, prose(21, 30))], "item_id long, text string")).count() == 30_000
+    assert fitted == [30_000]
+
+
 def test_common_subsequence():
     assert leaks.common_words([1, 2, 3, 4], [9, 1, 3, 2, 4, 4]) == 3 and leaks.common_words([1], []) == 0
 
