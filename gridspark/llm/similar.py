@@ -37,6 +37,8 @@ WORDS = 5
 RECALL = 0.999
 #: Size from which a bucket is large.
 LARGE = 1024
+#: Members of a bucket up to which all pairs of several buckets are compared at once.
+FEW = 32
 #: Texts of a cluster whose full sets a task holds at a time.
 TOGETHER = 256
 #: Bytes of a sketch, each the low bits of one smallest hash.
@@ -126,6 +128,22 @@ def buckets(texts: DataFrame) -> DataFrame:
     return rows.where(F.col("size") <= LARGE).select("bucket", "key").unionByName(split.select("bucket", "key"))
 
 
+def alike_groups(sketches: np.ndarray, least: float) -> np.ndarray:
+    """For each sketch the first one of those that it is connected with by sketches agreeing in a share of ``least``.
+
+    What is found leaves the search, so a group of near copies takes few comparisons.
+    """
+    root, left, found = np.arange(len(sketches)), np.arange(len(sketches)), []
+    while len(left):
+        if not found:
+            first, found, left = left[0], [left[0]], left[1:]
+        alike = np.count_nonzero(sketches[left] == sketches[found.pop()], axis=1) >= least * SKETCH
+        root[left[alike]] = first
+        found.extend(left[alike])
+        left = left[~alike]
+    return root
+
+
 def sketch_links(members: DataFrame, least: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all members of a bucket whose sketches agree in a share of ``least``."""
 
@@ -135,7 +153,12 @@ def sketch_links(members: DataFrame, least: float) -> DataFrame:
             sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
             group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
             a, b = [np.zeros(0, int)], [np.zeros(0, int)]
-            for step in range(1, int(np.diff(starts).max())):
+            size = np.diff(starts)
+            for start, end in zip(starts[:-1][size > FEW], starts[1:][size > FEW]):
+                a.append(np.arange(start, end))
+                b.append(start + alike_groups(sketches[start:end], least))
+            group[np.repeat(size > FEW, size)] = -1 - np.arange(size[size > FEW].sum())  # done
+            for step in range(1, min(int(size.max()), FEW)):
                 row = np.flatnonzero(group[step:] == group[:-step])
                 alike = (sketches[row] == sketches[row + step]).sum(axis=1) >= least * SKETCH
                 a.append(row[alike])

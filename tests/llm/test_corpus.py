@@ -218,6 +218,18 @@ def test_items_without_their_rarest_words_are_found(spark):
     assert found == {0: ([1],), 1: ([1],), 2: ([],)}
 
 
+def test_near_copies_are_grouped_with_few_comparisons(monkeypatch):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 256, (3, similar.SKETCH), np.uint8)
+    sketches = np.repeat(base, [700, 1, 300], axis=0)
+    changed = rng.random(sketches.shape) < 0.1
+    sketches[changed] = rng.integers(0, 256, changed.sum(), np.uint8)
+    compared, count = [], np.count_nonzero
+    monkeypatch.setattr(np, "count_nonzero", lambda a, **options: compared.append(len(a)) or count(a, **options))
+    assert similar.alike_groups(sketches, 0.6).tolist() == [0] * 700 + [700] + [701] * 300
+    assert sum(compared) < 1000 * 1000 / 2
+
+
 def test_products_of_passages():
     texts = [prose(i, 90) for i in range(5)]
     items = leaks.Items.blocks([Row(item_id=i, text=t) for i, t in enumerate(texts[:3])])[0]
