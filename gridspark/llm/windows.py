@@ -157,12 +157,14 @@ def repeated_runs(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> Data
     rows = cut_lineage(rows.join(shared, "anchor"))
     kinds = rows.groupBy("anchor", "whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "start")).alias("first"))
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    rows = cut_lineage(rows.join(kinds.join(several, "anchor"), ["anchor", "whole"]))
-    # One row of each kind is enough to compare the others with.
-    edges = rows.where((F.col("kinds") > 1) & F.struct("key", "start").eqNullSafe(F.col("first"))).groupBy("key").agg(
+    # One row of each kind is enough to compare the others with; only it keeps the number of kinds.
+    one = (F.col("kinds") > 1) & F.struct("key", "start").eqNullSafe(F.col("first"))
+    rows = cut_lineage(rows.join(kinds.join(several, "anchor"), ["anchor", "whole"]).select(
+        "key", "start", "n", "anchor", F.when(one, F.col("kinds")).alias("kinds"), (F.col("times") > 1).alias("repeated")))
+    edges = rows.where("kinds is not null").groupBy("key").agg(
         F.collect_set(F.struct("start", "n", "anchor", "kinds")).alias("runs"))
     edges = cut_lineage(with_pieces(shrunk(docs.select("key", "text")).join(edges, "key").dropDuplicates(["key"]), width))
-    return rows.where("times > 1").select("key", "start", "n").unionByName(compared(edges, width)).distinct()
+    return rows.where("repeated").select("key", "start", "n").unionByName(compared(edges, width)).distinct()
 
 
 def remove_repeated(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -> DataFrame:
