@@ -256,8 +256,9 @@ def test_directions_are_fitted_on_all_documents(spark, monkeypatch):
     fitted, directions = [], leaks.directions
     monkeypatch.setattr(leaks, "directions", lambda docs, *rest: fitted.append(docs.count()) or directions(docs, *rest))
     docs = spark.range(30_000).select(F.lit("a short text").alias("text"))
-    assert leaks.find_leaks(docs, spark.createDataFrame([(1, prose(21, 30))], "item_id long, text string")).count() == 30_000
-    assert fitted == [30_000]
+    benchmark = spark.createDataFrame([(1, prose(21, 30))], "item_id long, text string")
+    assert leaks.find_leaks(docs, benchmark).count() == leaks.without_leaks(docs, benchmark).count() == 30_000
+    assert fitted == [30_000, 30_000]
 
 
 def test_common_subsequence():
